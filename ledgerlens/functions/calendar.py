@@ -16,4 +16,4 @@ def minutes_between(start: Column, end: Column) -> Column:
     ``TIMESTAMP_NTZ`` cannot be cast to a number, so the difference is taken
     in microseconds.
     """
-    return F.timestampdiff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
+    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)

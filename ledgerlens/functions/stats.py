@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _upper_gamma_regularized(a: float, x: float) -> float:
@@ -62,8 +63,7 @@ def chi2_sf(statistic: float, df: float) -> float:
     return _upper_gamma_regularized(df / 2.0, max(statistic, 0.0) / 2.0)
 
 
-@F.pandas_udf("double")
-def _chi2_sf_udf(statistic: pd.Series, df: pd.Series) -> pd.Series:
+def _chi2_sf_batch(statistic: pd.Series, df: pd.Series) -> pd.Series:
     out = [
         None if (pd.isna(s) or pd.isna(d) or d <= 0) else chi2_sf(float(s), float(d))
         for s, d in zip(statistic, df)
@@ -75,7 +75,8 @@ def chi2_upper_tail(statistic: Column | str, df: Column | str) -> Column:
     """Column of chi-square upper-tail probabilities; null where undefined."""
     s = F.col(statistic) if isinstance(statistic, str) else statistic
     d = F.col(df) if isinstance(df, str) else df
-    return _chi2_sf_udf(s.cast("double"), d.cast("double"))
+    udf = F.pandas_udf(_chi2_sf_batch, T.DoubleType())
+    return udf(s.cast("double"), d.cast("double"))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

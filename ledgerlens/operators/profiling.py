@@ -55,10 +55,14 @@ def field_profile(
     )
     basic = stats.select("_rows", F.inline(per_field))
     # Distinct values: unpivot to (Field, value), group by both, then count per field.
+    def as_text(c: str):
+        # Floating zeros compare equal whatever their sign; their text does not.
+        if df.schema[c].dataType.typeName() in ("double", "float"):
+            return F.when(F.col(c) == 0, F.lit("0.0")).otherwise(F.col(c).cast("string"))
+        return F.col(c).cast("string")
+
     values = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("Field"), F.col(c).cast("string").alias("v")) for c in columns])).alias(
-            "_p"
-        )
+        F.explode(F.array(*[F.struct(F.lit(c).alias("Field"), as_text(c).alias("v")) for c in columns])).alias("_p")
     ).select("_p.Field", "_p.v")
     unique = (
         values.where(F.col("v").isNotNull())

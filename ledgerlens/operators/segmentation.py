@@ -262,9 +262,14 @@ def _final_assignment(points: DataFrame, centers: np.ndarray, offsets, ks, names
     return points.select("CustomerID", *FEATURES).mapInPandas(label, schema)
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Hash-partition points over the cluster's task slots for the repeated NumPy passes."""
+    return points.repartition(points.sparkSession.sparkContext.defaultParallelism, "CustomerID")
+
+
 def _best_configs(points: DataFrame, ks_wanted: list[int], starts: int, seed: int, max_iter: int):
     configs = [(k, s) for k in ks_wanted for s in range(starts)]
-    centers, offsets, ks = _lloyd(points, configs, seed, max_iter, tol=1e-12)
+    centers, offsets, ks = _lloyd(points, configs, seed, max_iter, tol=1e-9)
     names = [f"c{i}" for i in range(len(configs))]
     labelled = _final_assignment(points, centers, offsets, ks, names)
     agg = labelled.agg(
@@ -287,7 +292,7 @@ def kmeans_segments(
     Segments are numbered by ascending median Recency, ties by descending
     mean Monetary. Inertia is the within-segment sum of squares.
     """
-    points = features.select("CustomerID", *FEATURES).cache()
+    points = _spread(features.select("CustomerID", *FEATURES)).cache()
     labelled, best = _best_configs(points, [k], starts, seed, max_iter)
     name, inertia = best[k]
     labels = labelled.select("CustomerID", F.col(f"label_{name}").alias("_raw"))
@@ -380,8 +385,12 @@ def _block_sums(labelled: DataFrame, label_cols: list[str], block_size: int) ->
                 )
         return pd.concat(frames, ignore_index=True)
 
+    # Each block pair is CPU-bound NumPy work: give the pairs their own tasks
+    # rather than letting adaptive execution merge the small shuffle.
+    parts = max(1, min(blocks * blocks, labelled.sparkSession.sparkContext.defaultParallelism * 4))
     return (
-        both.groupBy("_bi", "_bj")
+        both.repartition(parts, "_bi", "_bj")
+        .groupBy("_bi", "_bj")
         .applyInPandas(pair_sums, out_schema)
         .groupBy("CustomerID", "labelling", "label")
         .agg(F.sum("cnt").alias("cnt"), F.sum("dist").alias("dist"))
@@ -447,7 +456,7 @@ def kmeans_sweep(
     All (k, start) configurations share each Lloyd pass, and all chosen
     labellings share one blocked silhouette pass.
     """
-    points = features.select("CustomerID", *FEATURES).cache()
+    points = _spread(features.select("CustomerID", *FEATURES)).cache()
     labelled, best = _best_configs(points, list(ks), starts, seed, max_iter)
     label_cols = [f"label_{best[k][0]}" for k in ks]
     chosen = labelled.select("CustomerID", *label_cols).join(points, "CustomerID").cache()

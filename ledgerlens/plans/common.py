@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.text import STRIP_PATTERN
 from ledgerlens.operators.cleaning import clean_transactions
+from ledgerlens.schema import CLEAN_COLUMNS
 from ledgerlens.sources.tables import read_invoice_lines
 
 
@@ -15,6 +16,9 @@ def clean_lines(spark: SparkSession, root: str) -> DataFrame:
     return clean_transactions(read_invoice_lines(spark, root))
 
 
+# Every clean column, for grouping by whole rows.
+ALL_CLEAN_COLUMNS = ", ".join(CLEAN_COLUMNS)
+
 # The clean table in DuckDB SQL: distinct raw rows, stripped text, flags,
 # type, amount and calendar parts. Queries below start with this CTE.
 CLEAN_LINES_CTE = f"""

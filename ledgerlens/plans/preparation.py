@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import checks, cleaning
-from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, raw_lines
+from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, raw_lines
 from ledgerlens.session import run_folder
 from ledgerlens.sources import store
 
@@ -139,7 +139,7 @@ CLEAN_LINES_SQL = CLEAN_LINES_CTE + "SELECT * FROM clean"
 CHECK_CLEAN_LINES_SQL = (
     CLEAN_LINES_CTE
     + """
-, copies AS (SELECT count(*) AS n FROM clean GROUP BY ALL),
+, copies AS (SELECT count(*) AS n FROM clean GROUP BY {ALL_CLEAN_COLUMNS}),
 stats AS (
   SELECT
     (SELECT count(*) FROM clean) AS clean_rows,
@@ -159,7 +159,7 @@ SELECT "Check", Violations, Violations = 0 AS Passed FROM (
   UNION ALL SELECT 'cancellation_flag_recomputes', CAST(cancel_bad AS BIGINT) FROM stats
 ) t
 """
-)
+).replace("{ALL_CLEAN_COLUMNS}", ALL_CLEAN_COLUMNS)
 
 CHECK_STORED_TABLE_SQL = (
     CLEAN_LINES_CTE

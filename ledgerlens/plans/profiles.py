@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import baskets, checks, profiling, segmentation
-from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines
+from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines
 from ledgerlens.schema import CLEAN_LINES
 
 
@@ -231,7 +231,7 @@ SELECT
 EDA_PROFILE_REPORT_SQL = (
     CLEAN_LINES_CTE
     + """
-, copies AS (SELECT count(*) AS n FROM clean GROUP BY ALL)
+, copies AS (SELECT count(*) AS n FROM clean GROUP BY {ALL_CLEAN_COLUMNS})
 SELECT count(*) AS Rows, 22 AS Columns, count(DISTINCT InvoiceNo) AS Invoices, count(DISTINCT StockCode) AS Products,
   count(DISTINCT CustomerID) AS Customers, count(DISTINCT Date) AS Dates,
   min(InvoiceDate) AS FirstInvoice, max(InvoiceDate) AS LastInvoice,
@@ -243,4 +243,4 @@ SELECT count(*) AS Rows, 22 AS Columns, count(DISTINCT InvoiceNo) AS Invoices, c
   min(TotalAmount) AS MinLineAmount, max(TotalAmount) AS MaxLineAmount
 FROM clean
 """
-)
+).replace("{ALL_CLEAN_COLUMNS}", ALL_CLEAN_COLUMNS)

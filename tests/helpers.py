@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -60,7 +61,9 @@ def _close(a, b, rel=1e-7, abs_=1e-6):
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19]
+        if type(a) is datetime.date or type(b) is datetime.date:
+            return str(a)[:10] == str(b)[:10]
+        return str(a)[:26] == str(b)[:26]
     return a == b
 
 
