@@ -179,6 +179,7 @@ def fit_candidate(y: np.ndarray, order, seasonal, horizon: int, max_iter: int =
         "AIC": aic,
         "BIC": bic,
         "Converged": bool(converged),
+        "params": [float(v) for v in x],
         "forecast": np.array(yy[len(y) :]),
         "residuals": residuals,
     }
