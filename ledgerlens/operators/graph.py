@@ -137,42 +137,56 @@ def pagerank(
     rounds: int | None = None,
     tol: float = 1e-6,
     max_iter: int = 100,
-    checkpoint_every: int = 10,
+    batch: int = 5,
 ) -> DataFrame:
     """Weighted PageRank of an undirected graph: (StockCode, PageRank, Rank).
 
     Each edge is followed both ways in proportion to its weight; teleport and
     start are uniform. With ``rounds`` exactly that many updates are made;
-    otherwise updates stop when the L1 change falls below N × ``tol``.
+    otherwise updates stop at the first one whose L1 change falls below
+    N × ``tol`` (at most ``max_iter``).
+
+    ``batch`` updates are chained as columns of one table and materialised
+    together; one aggregate then gives the L1 change of each of them, so the
+    stopping point is exact while the number of Spark jobs drops by the batch
+    size.
     """
     spark = edges.sparkSession
     d = _directed(edges, [])
     out_w = d.groupBy("src").agg(F.sum("w").alias("wsum"))
-    trans = d.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("p"))
-    trans = cut_lineage(trans)
+    trans = cut_lineage(d.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("p")))
     nodes = cut_lineage(out_w.select(F.col("src").alias("node")))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "StockCode string, PageRank double, Rank int")
-    pr = nodes.select("node", F.lit(1.0 / n).alias("pr"))
-    iterations = rounds if rounds is not None else max_iter
-    for i in range(iterations):
-        contrib = trans.join(pr.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("pr") * F.col("p")).alias("c")
-        )
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("pr")
-        )
-        new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        done = False
+    total = rounds if rounds is not None else max_iter
+    current = nodes.select("node", F.lit(1.0 / n).alias("pr"))
+    done = 0
+    while done < total:
+        steps = min(batch, total - done)
+        wide = current.select("node", F.col("pr").alias("p0"))
+        for j in range(1, steps + 1):
+            contrib = (
+                trans.join(wide.select(F.col("node").alias("src"), F.col(f"p{j - 1}").alias("_x")), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("_x") * F.col("p")).alias("_c"))
+            )
+            wide = wide.join(contrib, "node", "left").select(
+                *wide.columns,
+                (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias(f"p{j}"),
+            )
+        wide = cut_lineage(wide)
+        stop_at = steps
         if rounds is None:
-            err = new.join(pr.withColumnRenamed("pr", "old"), "node").agg(F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
-            done = err is not None and err < n * tol
-        pr.unpersist()
-        pr = new
-        if done:
+            errs = wide.agg(*[F.sum(F.abs(F.col(f"p{j}") - F.col(f"p{j - 1}"))).alias(f"e{j}") for j in range(1, steps + 1)]).first()
+            hits = [j for j in range(1, steps + 1) if errs[f"e{j}"] is not None and errs[f"e{j}"] < n * tol]
+            if hits:
+                stop_at = hits[0]
+        current = wide.select("node", F.col(f"p{stop_at}").alias("pr"))
+        done += stop_at
+        if stop_at < steps or (rounds is None and done >= total):
             break
-    return pr.select(
+    return current.select(
         F.col("node").alias("StockCode"),
         F.col("pr").alias("PageRank"),
         F.row_number().over(Window.orderBy(F.col("pr").desc(), F.col("node").asc())).cast("int").alias("Rank"),
@@ -355,15 +369,21 @@ def modularity(edges: DataFrame, membership: DataFrame) -> DataFrame:
     )
 
 
-def _quality(dir_edges: DataFrame, member: DataFrame, two_m: float) -> float:
-    """Modularity of the current level's membership (node, c) on directed weighted edges (i, j, w)."""
+def _quality_expr(dir_edges: DataFrame, member: DataFrame, two_m: float) -> DataFrame:
+    """One-row frame with the modularity of a membership (node, c) on directed weighted edges (i, j, w)."""
     e = dir_edges.join(member.select(F.col("node").alias("i"), F.col("c").alias("ci")), "i").join(
         member.select(F.col("node").alias("j"), F.col("c").alias("cj")), "j"
     )
-    inside = e.agg(F.sum(F.when(F.col("ci") == F.col("cj"), F.col("w")).otherwise(F.lit(0.0)))).first()[0] or 0.0
+    inside = e.agg(F.sum(F.when(F.col("ci") == F.col("cj"), F.col("w")).otherwise(F.lit(0.0))).alias("_in"))
     deg = dir_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")).join(member, "node")
-    tot = deg.groupBy("c").agg(F.sum("k").alias("t")).agg(F.sum(F.col("t") * F.col("t"))).first()[0] or 0.0
-    return inside / two_m - tot / (two_m * two_m)
+    tot = deg.groupBy("c").agg(F.sum("k").alias("t")).agg(F.sum(F.col("t") * F.col("t")).alias("_tt"))
+    return inside.crossJoin(tot).select(
+        (F.coalesce("_in", F.lit(0.0)) / F.lit(two_m) - F.coalesce("_tt", F.lit(0.0)) / F.lit(two_m * two_m)).alias("q")
+    )
+
+
+def _quality(dir_edges: DataFrame, member: DataFrame, two_m: float) -> float:
+    return _quality_expr(dir_edges, member, two_m).first()["q"]
 
 
 def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds: int = 60) -> DataFrame:
@@ -390,7 +410,7 @@ def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds:
         member = cut_lineage(level_edges.select(F.col("i").alias("node")).distinct().withColumn("c", F.col("node")))
         k = cut_lineage(level_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")))
         q = _quality(level_edges, member, two_m)
-        share = 1.0
+        share = 0.5
         moved_any = False
         for rnd in range(max_rounds):
             tot = member.join(k, "node").groupBy("c").agg(F.sum("k").alias("tot"))
@@ -421,20 +441,24 @@ def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds:
                 .agg(F.min(F.struct((-F.col("g")).alias("ng"), F.col("to_c").alias("to_c"))).alias("b"))
                 .select("i", F.col("b.to_c").alias("to_c"))
             )
-            best = cut_lineage(best)
-            if best.limit(1).count() == 0:
-                break
             pick = F.pmod(F.xxhash64(F.col("i"), F.lit(seed), F.lit(level), F.lit(rnd)), F.lit(1_000_000)) < F.lit(
                 int(share * 1_000_000)
             )
-            movers = best.where(pick)
+            best = best.withColumn("_pick", pick)
+            movers = best.where("_pick").select("i", "to_c")
             trial = member.join(movers.withColumnRenamed("i", "node"), "node", "left").select(
                 "node", F.coalesce("to_c", "c").alias("c")
             )
-            trial = cut_lineage(trial)
-            q_new = _quality(level_edges, trial, two_m)
-            if q_new > q + 1e-12:
-                member, q, moved_any = trial, q_new, True
+            # One job: how many nodes could move, how many were picked, and the trial's modularity.
+            stats = (
+                best.agg(F.count(F.lit(1)).alias("_want"), F.sum(F.col("_pick").cast("int")).alias("_moved"))
+                .crossJoin(_quality_expr(level_edges, trial, two_m))
+                .first()
+            )
+            if stats["_want"] == 0:
+                break
+            if (stats["_moved"] or 0) > 0 and stats["q"] > q + 1e-12:
+                member, q, moved_any = cut_lineage(trial), stats["q"], True
                 share = min(1.0, share * 2.0)
             else:
                 share /= 2.0

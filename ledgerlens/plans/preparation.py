@@ -41,24 +41,27 @@ def _stored_clean(spark: SparkSession, root: str, name: str) -> tuple[DataFrame,
     return store.read_table(spark, path), path, expected
 
 
-def clean_store_lines(spark: SparkSession, root: str) -> DataFrame:
+def clean_store_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Audit, clean, validate and store the lines; returns the stored clean table.
 
-    Raises :class:`~ledgerlens.operators.checks.ValidationError` if the clean
-    table or the stored copy fails a check.
+    The table is written to ``output`` (replacing what is there) or to a new
+    folder of this run. Raises
+    :class:`~ledgerlens.operators.checks.ValidationError` if the clean table
+    or the stored copy fails a check; rows that only became equal through
+    trimming are reported by the duplicate check but do not fail the job.
     """
     raw = raw_lines(spark, root)
-    cleaning.quality_audit(raw).collect()
+    audit = cleaning.quality_audit(raw).first()
+    expected = audit["RawRows"] - audit["ExactDuplicates"]
     clean = cleaning.clean_transactions(raw)
     validation = checks.check_clean(raw, clean)
     failed = validation.where(~F.col("Passed") & (F.col("Check") != "no_duplicates")).collect()
     if failed:
         raise checks.ValidationError(f"clean table failed: {[r['Check'] for r in failed]}")
-    path = run_folder(spark, "clean_store_lines")
-    store.write_clustered(clean, path)
-    store.write_clustered(clean, path, replace=True)
+    path = output or run_folder(spark, "clean_store_lines")
+    store.write_clustered(clean, path, replace=output is not None)
     stored = store.read_table(spark, path)
-    checks.raise_on_failure(checks.check_stored(stored, clean.count()))
+    checks.raise_on_failure(checks.check_stored(stored, expected))
     return stored
 
 
