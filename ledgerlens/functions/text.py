@@ -13,6 +13,14 @@ BLANK_CLASS = (
 )
 STRIP_PATTERN = f"^{BLANK_CLASS}+|{BLANK_CLASS}+$"
 
+# The same characters as a plain set, for Spark's btrim, which removes any of
+# them from both ends without a regular expression.
+BLANK_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def strip_blank(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; nulls stay null.
@@ -21,4 +29,4 @@ def strip_blank(col: Column | str) -> Column:
     spaces would survive it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(BLANK_CHARS))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import strip_blank
+from ledgerlens.session import cut_lineage
 
 # Codes that are postage, fees or manual adjustments rather than products.
 NON_PRODUCT_CODES = ["POST", "DOT", "M", "C2", "23444", "AMAZONFEE", "S", "B"]
@@ -44,16 +45,16 @@ def top_products(clean: DataFrame, n: int = 15) -> DataFrame:
     return top.select("Rank", "StockCode", "Invoices")
 
 
-def _pairs_in(sorted_codes: Column) -> Column:
-    """All pairs (a, b), a before b, of a sorted array of distinct codes."""
-    return F.flatten(
-        F.transform(
-            sorted_codes,
-            lambda a, i: F.transform(
-                F.slice(sorted_codes, i + 2, F.greatest(F.size(sorted_codes), F.lit(1))),
-                lambda b: F.struct(a.alias("ProductA"), b.alias("ProductB")),
-            ),
-        )
+def _explode_pairs(df: DataFrame, codes: str, keep: list[str] | None = None) -> DataFrame:
+    """All pairs (ProductA, ProductB), A before B, of a sorted array column of distinct codes.
+
+    Built from ``posexplode`` and ``slice`` rather than lambda functions, so the
+    generation runs in generated code.
+    """
+    keep = keep or []
+    first = df.select(*keep, F.posexplode(codes).alias("_i", "ProductA"), F.col(codes).alias("_codes"))
+    return first.select(
+        *keep, "ProductA", F.explode(F.slice("_codes", F.col("_i") + 2, F.size("_codes"))).alias("ProductB")
     )
 
 
@@ -68,11 +69,7 @@ def top_cooccurrence_matrix(clean: DataFrame, n: int = 15) -> DataFrame:
         .distinct()
     )
     baskets = items.groupBy("InvoiceNo").agg(F.sort_array(F.collect_list("StockCode")).alias("_b"))
-    pairs = (
-        baskets.select(F.explode(_pairs_in(F.col("_b"))).alias("_p"))
-        .groupBy("_p.ProductA", "_p.ProductB")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    pairs = _explode_pairs(baskets, "_b").groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("n"))
     both = pairs.unionByName(
         pairs.select(F.col("ProductB").alias("ProductA"), F.col("ProductA").alias("ProductB"), "n")
     )
@@ -120,14 +117,27 @@ def basket_incidence(baskets: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(baskets: DataFrame, block: int = 512, min_product_invoices: int = 1) -> DataFrame:
+def pair_counts(
+    baskets: DataFrame,
+    block: int = 512,
+    min_product_invoices: int = 1,
+    max_broadcast_invoices: int = 1_000_000,
+) -> DataFrame:
     """Invoices shared by each unordered pair of different products, ProductA < ProductB.
 
     ``min_product_invoices`` drops products seen on fewer invoices before
     pairing; a pair can never weigh more than either product's invoice count,
     so with a weight threshold t, passing t loses nothing and prunes work.
+
+    The distinct (invoice, product) items are materialised once. Baskets of at
+    most ``block`` products become one sorted array each and emit their pairs
+    in place. Larger baskets, if any, are split into hashed blocks and every
+    pair of blocks becomes its own row keyed by (invoice, block, block), so a
+    huge invoice is spread over many tasks instead of one. The list of large
+    invoices is broadcast only when it has at most ``max_broadcast_invoices``
+    entries, and joined normally otherwise.
     """
-    items = baskets.select("InvoiceNo", "StockCode").distinct()
+    items = cut_lineage(baskets.select("InvoiceNo", "StockCode").distinct())
     if min_product_invoices > 1:
         frequent = (
             items.groupBy("StockCode")
@@ -139,15 +149,23 @@ def pair_counts(baskets: DataFrame, block: int = 512, min_product_invoices: int
     # Sizes by aggregation (partial counts on the map side), not by a window,
     # which would gather each invoice's items in one task.
     sizes = items.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("_size"))
-    sized = items.join(sizes, "InvoiceNo")
-    small = (
-        sized.where(F.col("_size") <= block)
-        .groupBy("InvoiceNo")
-        .agg(F.sort_array(F.collect_list("StockCode")).alias("_b"))
-        .select(F.explode(_pairs_in(F.col("_b"))).alias("_p"))
-        .select("_p.ProductA", "_p.ProductB")
-    )
-    large_items = sized.where(F.col("_size") > block).withColumn(
+    large_ids = sizes.where(F.col("_size") > block)
+    n_large = large_ids.count()
+    small_items = items
+    if n_large:
+        large_side = F.broadcast(large_ids) if n_large <= max_broadcast_invoices else large_ids
+        small_items = items.join(large_side.select("InvoiceNo"), "InvoiceNo", "left_anti")
+    pairs = _explode_pairs(
+        small_items.groupBy("InvoiceNo").agg(F.sort_array(F.collect_list("StockCode")).alias("_b")), "_b"
+    )
+    if n_large:
+        pairs = pairs.unionByName(_large_basket_pairs(items, large_side, block))
+    return pairs.groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).cast("bigint").alias("Weight"))
+
+
+def _large_basket_pairs(items: DataFrame, large_ids: DataFrame, block: int) -> DataFrame:
+    """Pairs of baskets larger than ``block``, generated per pair of hashed blocks."""
+    large_items = items.join(large_ids, "InvoiceNo").withColumn(
         "_blocks", F.ceil(F.col("_size") / F.lit(block)).cast("int")
     )
     chunks = (
@@ -167,24 +185,15 @@ def pair_counts(baskets: DataFrame, block: int = 512, min_product_invoices: int
         F.col("_blk").alias("_bj"),
         F.col("_codes").alias("_c"),
     )
-    cross_pairs = F.flatten(
-        F.transform(
-            "_a",
-            lambda a: F.transform(
-                "_c", lambda c: F.struct(F.least(a, c).alias("ProductA"), F.greatest(a, c).alias("ProductB"))
-            ),
-        )
-    )
-    large = (
-        left.join(right, ["InvoiceNo", "_bi", "_bj"])
-        .select(F.explode(F.when(F.col("_bi") == F.col("_bj"), _pairs_in(F.col("_a"))).otherwise(cross_pairs)).alias("_p"))
-        .select("_p.ProductA", "_p.ProductB")
-    )
-    return (
-        small.unionByName(large)
-        .groupBy("ProductA", "ProductB")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("Weight"))
+    block_pairs = left.join(right, ["InvoiceNo", "_bi", "_bj"])
+    within = _explode_pairs(block_pairs.where(F.col("_bi") == F.col("_bj")), "_a")
+    across = (
+        block_pairs.where(F.col("_bi") < F.col("_bj"))
+        .select(F.explode("_a").alias("_x"), "_c")
+        .select("_x", F.explode("_c").alias("_y"))
+        .select(F.least("_x", "_y").alias("ProductA"), F.greatest("_x", "_y").alias("ProductB"))
     )
+    return within.unionByName(across)
 
 
 def both_orders(pairs: DataFrame) -> DataFrame:

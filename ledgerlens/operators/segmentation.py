@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.money import exact_sum
+from ledgerlens.session import cut_lineage
 
 FEATURES = ["ScaledRecency", "ScaledFrequency", "ScaledMonetary"]
 
@@ -45,7 +46,8 @@ def sale_rfm(identified: DataFrame) -> DataFrame:
     Recency counts days from the customer's latest sale date to one day after
     the latest sale date of all customers, so it is at least 1.
     """
-    per_customer = _per_customer(identified)
+    # Materialised once: both the rows and their anchor date read it.
+    per_customer = cut_lineage(_per_customer(identified))
     anchor = per_customer.agg(F.date_add(F.to_date(F.max("_last")), 1).alias("_anchor"))
     return per_customer.crossJoin(F.broadcast(anchor)).select(
         "CustomerID",

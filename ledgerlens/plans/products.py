@@ -14,7 +14,8 @@ DEFAULT_THRESHOLD = 100
 
 
 def _baskets(spark: SparkSession, root: str) -> DataFrame:
-    return baskets.merchandise_baskets(clean_lines(spark, root))
+    """Merchandise baskets, materialised once: most product jobs read them more than once."""
+    return cut_lineage(baskets.merchandise_baskets(clean_lines(spark, root)))
 
 
 def _pairs(spark: SparkSession, root: str, min_weight: int = 1) -> DataFrame:
@@ -144,7 +145,7 @@ def laplacian_spectrum(spark: SparkSession, root: str) -> DataFrame:
 
 def product_graph_report(spark: SparkSession, root: str, threshold: int = DEFAULT_THRESHOLD) -> dict[str, DataFrame]:
     """The full product-graph job: checks, sweep, strongest pairs, summary, centralities, communities, spectrum."""
-    b = cut_lineage(_baskets(spark, root))
+    b = _baskets(spark, root)
     pairs = cut_lineage(baskets.pair_counts(b))
     labels = cut_lineage(baskets.product_labels(b))
     validation = checks.raise_on_failure(checks.check_cooccurrence(b, baskets.both_orders(pairs)))

@@ -37,13 +37,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and restart its lineage.
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
 
-    Used between rounds of iterative algorithms, so a lost executor costs one
-    round and the plan does not grow with the number of rounds.
+    Used between rounds of iterative algorithms and before a result is read
+    twice: a lost executor costs at most that step, and the plan does not
+    grow with the number of rounds. The Dataset is cached while the
+    checkpoint is written, since writing an uncached one computes it twice.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def local_path(path: str) -> str:

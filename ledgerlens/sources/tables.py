@@ -16,8 +16,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root}{sep}{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    A table stored as a handful of large files scans in a handful of tasks,
+    which would leave the CPU-bound steps right after the scan (trimming,
+    parsing, partial aggregation) on a few cores. Large inputs already have
+    more splits than slots and are left alone, so this never adds a shuffle
+    at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
 
 
 def read_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
