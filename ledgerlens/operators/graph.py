@@ -18,6 +18,19 @@ from pyspark.sql import functions as F
 from ledgerlens.session import cut_lineage
 
 
+# Node tables (labels, ranks, memberships) are broadcast into the per-round
+# joins only when the graph has at most this many nodes; the count is taken
+# first, and larger graphs use shuffle joins.
+MAX_BROADCAST_NODES = 1_000_000
+
+
+def _node_side(n_nodes: int):
+    """Broadcast hint for node-sized tables when their size allows it."""
+    if n_nodes <= MAX_BROADCAST_NODES:
+        return F.broadcast
+    return lambda df: df
+
+
 def threshold_edges(pairs: DataFrame, threshold: int) -> DataFrame:
     """Edges whose weight reaches ``threshold``."""
     return pairs.where(F.col("Weight") >= threshold).select("ProductA", "ProductB", "Weight")
@@ -52,9 +65,10 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, max_ro
     und = cut_lineage(und)
     labels = und.groupBy(*keys, "src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
     labels = cut_lineage(labels)
+    side = _node_side(labels.count())
     for _ in range(max_rounds):
         nbr = (
-            und.join(labels.select(*keys, F.col("src").alias("dst"), F.col("label").alias("nl")), [*keys, "dst"])
+            und.join(side(labels.select(*keys, F.col("src").alias("dst"), F.col("label").alias("nl"))), [*keys, "dst"])
             .groupBy(*keys, "src")
             .agg(F.min("nl").alias("nmin"))
         )
@@ -62,7 +76,7 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, max_ro
             *keys, "src", F.least("label", F.coalesce("nmin", "label")).alias("label")
         )
         jump = step.join(
-            step.select(*keys, F.col("src").alias("label"), F.col("label").alias("ll")), [*keys, "label"], "left"
+            side(step.select(*keys, F.col("src").alias("label"), F.col("label").alias("ll"))), [*keys, "label"], "left"
         ).select(*keys, "src", F.least("label", F.coalesce("ll", "label")).alias("label"))
         new = cut_lineage(jump)
         changed = (
@@ -160,6 +174,7 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "StockCode string, PageRank double, Rank int")
     total = rounds if rounds is not None else max_iter
+    side = _node_side(n)
     current = nodes.select("node", F.lit(1.0 / n).alias("pr"))
     done = 0
     while done < total:
@@ -167,11 +182,11 @@ def pagerank(
         wide = current.select("node", F.col("pr").alias("p0"))
         for j in range(1, steps + 1):
             contrib = (
-                trans.join(wide.select(F.col("node").alias("src"), F.col(f"p{j - 1}").alias("_x")), "src")
+                trans.join(side(wide.select(F.col("node").alias("src"), F.col(f"p{j - 1}").alias("_x"))), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("_x") * F.col("p")).alias("_c"))
             )
-            wide = wide.join(contrib, "node", "left").select(
+            wide = wide.join(side(contrib), "node", "left").select(
                 *wide.columns,
                 (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias(f"p{j}"),
             )
@@ -369,13 +384,13 @@ def modularity(edges: DataFrame, membership: DataFrame) -> DataFrame:
     )
 
 
-def _quality_expr(dir_edges: DataFrame, member: DataFrame, two_m: float) -> DataFrame:
+def _quality_expr(dir_edges: DataFrame, member: DataFrame, two_m: float, side=lambda d: d) -> DataFrame:
     """One-row frame with the modularity of a membership (node, c) on directed weighted edges (i, j, w)."""
-    e = dir_edges.join(member.select(F.col("node").alias("i"), F.col("c").alias("ci")), "i").join(
-        member.select(F.col("node").alias("j"), F.col("c").alias("cj")), "j"
+    e = dir_edges.join(side(member.select(F.col("node").alias("i"), F.col("c").alias("ci"))), "i").join(
+        side(member.select(F.col("node").alias("j"), F.col("c").alias("cj"))), "j"
     )
     inside = e.agg(F.sum(F.when(F.col("ci") == F.col("cj"), F.col("w")).otherwise(F.lit(0.0))).alias("_in"))
-    deg = dir_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")).join(member, "node")
+    deg = dir_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")).join(side(member), "node")
     tot = deg.groupBy("c").agg(F.sum("k").alias("t")).agg(F.sum(F.col("t") * F.col("t")).alias("_tt"))
     return inside.crossJoin(tot).select(
         (F.coalesce("_in", F.lit(0.0)) / F.lit(two_m) - F.coalesce("_tt", F.lit(0.0)) / F.lit(two_m * two_m)).alias("q")
@@ -409,26 +424,27 @@ def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds:
     for level in range(max_levels):
         member = cut_lineage(level_edges.select(F.col("i").alias("node")).distinct().withColumn("c", F.col("node")))
         k = cut_lineage(level_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")))
+        side = _node_side(k.count())
         q = _quality(level_edges, member, two_m)
         share = 0.5
         moved_any = False
         for rnd in range(max_rounds):
-            tot = member.join(k, "node").groupBy("c").agg(F.sum("k").alias("tot"))
+            tot = member.join(side(k), "node").groupBy("c").agg(F.sum("k").alias("tot"))
             links = (
                 level_edges.where(F.col("i") != F.col("j"))
-                .join(member.select(F.col("node").alias("j"), F.col("c").alias("to_c")), "j")
+                .join(side(member.select(F.col("node").alias("j"), F.col("c").alias("to_c"))), "j")
                 .groupBy("i", "to_c")
                 .agg(F.sum("w").alias("kin"))
             )
             me = member.select(F.col("node").alias("i"), F.col("c").alias("from_c")).join(
-                k.select(F.col("node").alias("i"), "k"), "i"
+                side(k.select(F.col("node").alias("i"), "k")), "i"
             )
-            own = links.join(me, "i").where(F.col("to_c") == F.col("from_c")).select("i", F.col("kin").alias("kin_a"))
+            own = links.join(side(me), "i").where(F.col("to_c") == F.col("from_c")).select("i", F.col("kin").alias("kin_a"))
             cand = (
-                links.join(me, "i")
+                links.join(side(me), "i")
                 .where(F.col("to_c") != F.col("from_c"))
-                .join(tot.select(F.col("c").alias("to_c"), "tot"), "to_c")
-                .join(tot.select(F.col("c").alias("from_c"), F.col("tot").alias("tot_a")), "from_c")
+                .join(side(tot.select(F.col("c").alias("to_c"), "tot")), "to_c")
+                .join(side(tot.select(F.col("c").alias("from_c"), F.col("tot").alias("tot_a"))), "from_c")
                 .join(own, "i", "left")
             )
             gain = (F.col("kin") - F.coalesce("kin_a", F.lit(0.0))) / F.lit(two_m / 2.0) - F.col("k") * (
@@ -452,7 +468,7 @@ def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds:
             # One job: how many nodes could move, how many were picked, and the trial's modularity.
             stats = (
                 best.agg(F.count(F.lit(1)).alias("_want"), F.sum(F.col("_pick").cast("int")).alias("_moved"))
-                .crossJoin(_quality_expr(level_edges, trial, two_m))
+                .crossJoin(_quality_expr(level_edges, trial, two_m, side))
                 .first()
             )
             if stats["_want"] == 0:
