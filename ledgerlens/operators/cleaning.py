@@ -20,6 +20,11 @@ def is_cancellation(invoice_no) -> F.Column:
     return F.coalesce(F.col(invoice_no).startswith("C"), F.lit(False))
 
 
+def copies(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with their number of copies in column ``count`` (one shuffle)."""
+    return raw.groupBy(*RAW_COLUMNS).count()
+
+
 def quality_audit(raw: DataFrame) -> DataFrame:
     """Nine data-quality counts of raw lines, as one row.
 
@@ -27,7 +32,11 @@ def quality_audit(raw: DataFrame) -> DataFrame:
     count); every other count is a weighted sum over those groups, so the raw
     table is scanned once.
     """
-    groups = raw.groupBy(*RAW_COLUMNS).count()
+    return audit_copies(copies(raw))
+
+
+def audit_copies(groups: DataFrame) -> DataFrame:
+    """The nine audit counts from distinct raw rows and their copy counts."""
     n = F.col("count")
     cancel = is_cancellation("InvoiceNo")
     negative_qty = F.col("Quantity") < 0
@@ -115,8 +124,13 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
     Nothing is dropped except extra copies of identical raw rows.
     """
+    return clean_distinct(drop_exact_duplicates(raw))
+
+
+def clean_distinct(distinct_raw: DataFrame) -> DataFrame:
+    """The clean table from raw rows that are already distinct."""
     return (
-        drop_exact_duplicates(raw)
+        distinct_raw.select(*RAW_COLUMNS)
         .transform(normalize_fields)
         .transform(quality_flags)
         .transform(classify_transactions)

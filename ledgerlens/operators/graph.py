@@ -249,15 +249,13 @@ def betweenness(edges: DataFrame, max_broadcast_edges: int = 20_000_000, tasks:
 
     The adjacency is broadcast once (its size is checked first) and the
     single-source searches are spread over tasks; each task returns its
-    partial sums per node and Spark adds them up.
+    partial sums per node and Spark adds them up. A graph with more than
+    ``max_broadcast_edges`` edges takes :func:`betweenness_by_joins` instead.
     """
     spark = edges.sparkSession
     m = edges.count()
     if m > max_broadcast_edges:
-        raise ValueError(
-            f"graph has {m} edges, more than the {max_broadcast_edges} that are broadcast for betweenness; "
-            "raise the threshold or the limit"
-        )
+        return betweenness_by_joins(edges)
     pairs = edges.select("ProductA", "ProductB").collect()
     names = sorted({p[0] for p in pairs} | {p[1] for p in pairs})
     n = len(names)
@@ -294,6 +292,73 @@ def betweenness(edges: DataFrame, max_broadcast_edges: int = 20_000_000, tasks:
     )
 
 
+def betweenness_by_joins(edges: DataFrame, sources_per_batch: int = 4096) -> DataFrame:
+    """Exact unweighted betweenness with Brandes' algorithm expressed as joins.
+
+    For a batch of sources, breadth-first search advances one level per round
+    over (source, node, distance, path count) rows; dependencies are then
+    accumulated from the deepest level back. Nothing is broadcast, so it
+    serves graphs whose adjacency does not fit in an executor. Normalised by
+    (N − 1)(N − 2) like :func:`betweenness`.
+    """
+    spark = edges.sparkSession
+    adj = cut_lineage(_directed(edges, []).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    nodes = cut_lineage(
+        adj.select(F.col("u").alias("StockCode")).distinct().withColumn(
+            "_idx", F.row_number().over(Window.orderBy("StockCode")) - 1
+        )
+    )
+    n = nodes.count()
+    totals = None
+    for start in range(0, n, sources_per_batch):
+        batch = nodes.where((F.col("_idx") >= start) & (F.col("_idx") < start + sources_per_batch))
+        visited = cut_lineage(
+            batch.select(F.col("StockCode").alias("s"), F.col("StockCode").alias("node"), F.lit(0).alias("d"), F.lit(1.0).alias("sigma"))
+        )
+        frontier = visited
+        depth = 0
+        while True:
+            reached = (
+                frontier.join(adj, frontier["node"] == adj["u"])
+                .groupBy("s", F.col("v").alias("node"))
+                .agg(F.sum("sigma").alias("sigma"))
+                .join(visited.select("s", "node"), ["s", "node"], "left_anti")
+                .withColumn("d", F.lit(depth + 1))
+            )
+            reached = cut_lineage(reached)
+            if reached.limit(1).count() == 0:
+                break
+            visited = cut_lineage(visited.unionByName(reached.select("s", "node", "d", "sigma")))
+            frontier = reached
+            depth += 1
+        # delta(s, u) = sum over successors v of sigma(u) / sigma(v) * (1 + delta(s, v)).
+        delta = spark.createDataFrame([], "s string, node string, delta double")
+        for d in range(depth - 1, -1, -1):
+            upper = visited.where(F.col("d") == d + 1).join(delta, ["s", "node"], "left").select(
+                "s", F.col("node").alias("v"), F.col("sigma").alias("sv"), F.coalesce("delta", F.lit(0.0)).alias("dv")
+            )
+            lower = visited.where(F.col("d") == d).select("s", F.col("node").alias("u"), F.col("sigma").alias("su"))
+            step = (
+                lower.join(adj, "u")
+                .join(upper, ["s", "v"])
+                .groupBy("s", F.col("u").alias("node"))
+                .agg(F.sum(F.col("su") / F.col("sv") * (1.0 + F.col("dv"))).alias("delta"))
+            )
+            delta = cut_lineage(delta.unionByName(step))
+        partial = delta.join(visited.where(F.col("d") == 0).select("s", F.col("node").alias("_src")), "s").where(
+            F.col("node") != F.col("_src")
+        )
+        partial = partial.groupBy("node").agg(F.sum("delta").alias("bc"))
+        totals = partial if totals is None else cut_lineage(totals.unionByName(partial).groupBy("node").agg(F.sum("bc").alias("bc")))
+    scale = 1.0 / ((n - 1) * (n - 2)) if n > 2 else 0.0
+    result = nodes.select(F.col("StockCode").alias("node"))
+    if totals is not None:
+        result = result.join(totals, "node", "left")
+    else:
+        result = result.withColumn("bc", F.lit(None).cast("double"))
+    return result.select(F.col("node").alias("StockCode"), (F.coalesce("bc", F.lit(0.0)) * F.lit(scale)).alias("Betweenness"))
+
+
 def triangles(edges: DataFrame) -> DataFrame:
     """Triangles through every node, by the degree-ordered wedge join: (StockCode, Triangles).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import checks, cleaning
 from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, raw_lines
-from ledgerlens.session import run_folder
+from ledgerlens.session import cut_lineage, run_folder
 from ledgerlens.sources import store
 
 
@@ -51,10 +51,13 @@ def clean_store_lines(spark: SparkSession, root: str, output: str | None = None)
     trimming are reported by the duplicate check but do not fail the job.
     """
     raw = raw_lines(spark, root)
-    audit = cleaning.quality_audit(raw).first()
+    # Group identical raw rows once; the audit, the deduplication and the
+    # conservation check all read this table.
+    groups = cut_lineage(cleaning.copies(raw))
+    audit = cleaning.audit_copies(groups).first()
     expected = audit["RawRows"] - audit["ExactDuplicates"]
-    clean = cleaning.clean_transactions(raw)
-    validation = checks.check_clean(raw, clean)
+    clean = cleaning.clean_distinct(groups)
+    validation = checks.check_clean(raw, clean, raw_distinct=expected)
     failed = validation.where(~F.col("Passed") & (F.col("Check") != "no_duplicates")).collect()
     if failed:
         raise checks.ValidationError(f"clean table failed: {[r['Check'] for r in failed]}")

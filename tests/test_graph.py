@@ -100,6 +100,20 @@ def test_pair_counts_split_large_baskets_like_brute_force(spark):
         assert got == expected
 
 
+def test_betweenness_by_joins_matches_the_broadcast_path(spark, bridge):
+    rng = np.random.default_rng(4)
+    n = 10
+    edges = sorted({tuple(sorted((int(a), int(b)))) for a, b in rng.integers(0, n, size=(22, 2)) if a != b})
+    df = spark.createDataFrame([(f"v{a:02d}", f"v{b:02d}", 1) for a, b in edges], "ProductA string, ProductB string, Weight bigint")
+    broadcast = by_code(graph.betweenness(df), "Betweenness")
+    joined = by_code(graph.betweenness(df, max_broadcast_edges=0), "Betweenness")
+    assert joined.keys() == broadcast.keys()
+    for k in broadcast:
+        assert joined[k] == pytest.approx(broadcast[k], abs=1e-12)
+    small_batches = by_code(graph.betweenness_by_joins(bridge, sources_per_batch=4), "Betweenness")
+    assert small_batches["c"] == pytest.approx(0.6) and small_batches["a"] == pytest.approx(0.0)
+
+
 def test_betweenness_matches_brute_force_on_a_random_graph(spark):
     rng = np.random.default_rng(3)
     n = 12
