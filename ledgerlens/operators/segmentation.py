@@ -475,19 +475,34 @@ def kmeans_sweep(
 
 
 def cluster_profile(rfm: DataFrame, labels: DataFrame, label_col: str = "Segment") -> DataFrame:
-    """Size, share, and exact median and mean of raw R, F and M per segment."""
-    joined = rfm.join(labels.select("CustomerID", F.col(label_col).alias("Segment")), "CustomerID")
+    """Size, share, and exact median and mean of raw R, F and M per segment.
+
+    Medians use the distributed exact percentile, so a segment holding most
+    customers is not gathered into one task.
+    """
+    from ledgerlens.operators.profiling import exact_percentiles
+
+    joined = cut_lineage(rfm.join(labels.select("CustomerID", F.col(label_col).alias("Segment")), "CustomerID"))
     total = joined.agg(F.count(F.lit(1)).alias("_all"))
     per = joined.groupBy("Segment").agg(
         F.count(F.lit(1)).alias("Customers"),
-        F.median(F.col("Recency").cast("double")).alias("MedianRecency"),
         F.avg("Recency").alias("MeanRecency"),
-        F.median(F.col("Frequency").cast("double")).alias("MedianFrequency"),
         F.avg("Frequency").alias("MeanFrequency"),
-        F.median("Monetary").alias("MedianMonetary"),
         F.avg("Monetary").alias("MeanMonetary"),
     )
-    return per.crossJoin(F.broadcast(total)).select(
+    long = joined.select(
+        "Segment",
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("x")) for c in ("Recency", "Frequency", "Monetary")]
+            )
+        ).alias("_v"),
+    ).select("Segment", "_v.f", "_v.x")
+    medians = exact_percentiles(long, "x", ["Segment", "f"], [0.5], ["_median"])
+    wide = medians.groupBy("Segment").agg(
+        *[F.max(F.when(F.col("f") == c, F.col("_median"))).alias(f"Median{c}") for c in ("Recency", "Frequency", "Monetary")]
+    )
+    return per.join(wide, "Segment", "left").crossJoin(F.broadcast(total)).select(
         F.col("Segment").cast("int"),
         F.col("Customers").cast("bigint"),
         (F.lit(100.0) * F.col("Customers") / F.col("_all")).alias("SharePct"),

@@ -166,3 +166,17 @@ def test_sarima_candidate_criteria_and_recovery():
     const, phi, seasonal_phi = res["params"]
     assert phi == pytest.approx(0.6, abs=0.1)
     assert seasonal_phi == pytest.approx(0.0, abs=0.12)
+
+
+def test_exact_percentiles_span_partitions(spark):
+    rng = np.random.default_rng(9)
+    big = rng.exponential(50.0, 5000).round(2)
+    small = np.array([3.0, 1.0, 2.0])
+    rows = [("big", float(x)) for x in big] + [("small", float(x)) for x in small]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+    out = {r["g"]: r for r in profiling.exact_percentiles(df, "x", ["g"], probs, [f"q{i}" for i in range(6)]).collect()}
+    for name, values in (("big", big), ("small", small)):
+        expected = np.percentile(values, [p * 100 for p in probs])
+        got = [out[name][f"q{i}"] for i in range(6)]
+        assert got == pytest.approx(list(expected), abs=1e-9)
