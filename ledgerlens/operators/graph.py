@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ranking import global_row_number
 from ledgerlens.session import cut_lineage
 
 
@@ -201,10 +202,9 @@ def pagerank(
         done += stop_at
         if stop_at < steps or (rounds is None and done >= total):
             break
-    return current.select(
-        F.col("node").alias("StockCode"),
-        F.col("pr").alias("PageRank"),
-        F.row_number().over(Window.orderBy(F.col("pr").desc(), F.col("node").asc())).cast("int").alias("Rank"),
+    ranked = global_row_number(current, [F.col("pr").desc(), F.col("node").asc()], "Rank")
+    return ranked.select(
+        F.col("node").alias("StockCode"), F.col("pr").alias("PageRank"), F.col("Rank").cast("int").alias("Rank")
     )
 
 
@@ -303,11 +303,7 @@ def betweenness_by_joins(edges: DataFrame, sources_per_batch: int = 4096) -> Dat
     """
     spark = edges.sparkSession
     adj = cut_lineage(_directed(edges, []).select(F.col("src").alias("u"), F.col("dst").alias("v")))
-    nodes = cut_lineage(
-        adj.select(F.col("u").alias("StockCode")).distinct().withColumn(
-            "_idx", F.row_number().over(Window.orderBy("StockCode")) - 1
-        )
-    )
+    nodes = global_row_number(adj.select(F.col("u").alias("StockCode")).distinct(), [F.col("StockCode")], "_idx", 0)
     n = nodes.count()
     totals = None
     for start in range(0, n, sources_per_batch):
@@ -582,9 +578,8 @@ def _number_communities(membership: DataFrame) -> DataFrame:
     sizes = membership.groupBy("Community").agg(
         F.count(F.lit(1)).alias("_size"), F.min("StockCode").alias("_first")
     )
-    numbered = sizes.select(
-        "Community",
-        F.row_number().over(Window.orderBy(F.col("_size").desc(), F.col("_first").asc())).cast("int").alias("_num"),
+    numbered = global_row_number(sizes, [F.col("_size").desc(), F.col("_first").asc()], "_num").select(
+        "Community", F.col("_num").cast("int").alias("_num")
     )
     return membership.join(numbered, "Community").select("StockCode", F.col("_num").alias("Community"))
 
@@ -686,8 +681,7 @@ def laplacian_spectrum(laplacian: DataFrame, k: int = 6) -> DataFrame:
 
     spark = laplacian.sparkSession
     codes = laplacian.select(F.col("RowCode").alias("code")).distinct()
-    index = codes.select("code", (F.row_number().over(Window.orderBy("code")) - 1).cast("long").alias("idx"))
-    index = cut_lineage(index)
+    index = global_row_number(codes, [F.col("code")], "idx", 0)
     n = index.count()
     if n == 0:
         return spark.createDataFrame([], "Position int, Eigenvalue double")
