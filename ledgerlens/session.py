@@ -55,6 +55,36 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}ledgerlens/{name}/{uuid.uuid4().hex}"
 
 
+class Workspace:
+    """Tables that one run of a job writes and reads again, in a shared folder of its own.
+
+    A written table cuts the lineage, survives lost executors, is read with
+    column pruning, and its size is known to Spark before the next join is
+    planned. Every folder is removed when the Spark application ends, or
+    sooner by :meth:`drop`.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = run_folder(spark, name)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = self._path(self.folder)
+        self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files.mkdirs(root)
+        self._files.deleteOnExit(root)
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Store ``df`` as table ``name`` and return the stored table."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path, partitionBy=partition_by)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this workspace wrote and that nothing reads any more."""
+        for name in names:
+            self._files.delete(self._path(f"{self.folder}/{name}"), True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
 
