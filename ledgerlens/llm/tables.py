@@ -2,10 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import ship_package
-
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` below ``root``, which may lie in any store that Spark reads."""
-    ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
