@@ -6,4 +6,11 @@ statistics, a Markov activity model and daily forecasts. Every operator takes
 and returns Spark DataFrames and leaves the physical plan to Catalyst.
 """
 
-__all__ = ["schema"]
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that Spark runs in Python workers travel by value, so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+

@@ -13,25 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of ``spark``.
-
-    Pandas UDFs and ``applyInPandas`` functions defined here are pickled by
-    reference, so every executor's Python worker must import the package.
-    The package folder is added to the files Spark distributes; workers put
-    that folder on their import path. Done once per application.
-    """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    spark.sparkContext.addFile(package_dir, recursive=True)
-    _SHIPPED.add(app)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set on the SparkContext as well."""
     root = spark.conf.get("spark.checkpoint.dir", None)

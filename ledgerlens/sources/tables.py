@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import RAW_LINES
-from ledgerlens.session import ship_package
 
 
 def table_path(root: str, name: str) -> str:
@@ -33,7 +32,6 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    ship_package(spark)
     return spread(spark.read.parquet(table_path(root, name)))
 
 
