@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import mixing, sharding, url_rules
+from ledgerlens.llm import mixing, packing, sharding, url_rules
 from ledgerlens.llm.tables import read
 
 #: Domains and sections that the crawl keeps or leaves out.
@@ -39,3 +39,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_documents(read(spark, root, "documents"), SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "virtual_slot"
     )
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document's tokens in the training sequences."""
+    return packing.pack_documents(read(spark, root, "documents"), packing.vocabulary_file())
