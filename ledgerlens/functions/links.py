@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def smallest_reachable(links: DataFrame, space: Workspace, keys: list[str] | Non
     minima, which are combined before they are shuffled.
     """
     keys = list(keys or [])
-    name = f"links_{id(links)}"
+    name = f"links_{uuid.uuid4().hex[:8]}"
     larger, smaller = F.greatest("a", "b"), F.least("a", "b")
     edges = links.where(F.col("a") != F.col("b")).select(*keys, larger.alias("u"), smaller.alias("v")).distinct()
     edges, before, turn = space.write(f"{name}_0", edges), None, 0
