@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import mixing, packing, sharding, url_rules
+from ledgerlens.llm import mixing, near_copies, packing, sharding, url_rules
 from ledgerlens.llm.tables import read
 
 #: Domains and sections that the crawl keeps or leaves out.
@@ -44,3 +44,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in the training sequences."""
     return packing.pack_documents(read(spark, root, "documents"), packing.vocabulary_file())
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with mostly the same wording."""
+    return near_copies.near_copies(read(spark, root, "documents")).drop("row_key")
