@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import mixing, near_copies, packing, sharding, url_rules
+from ledgerlens.llm import mixing, near_copies, packing, repeated_passages, sharding, url_rules
 from ledgerlens.llm.tables import read
 
 #: Domains and sections that the crawl keeps or leaves out.
@@ -49,3 +49,8 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with mostly the same wording."""
     return near_copies.near_copies(read(spark, root, "documents")).drop("row_key")
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier one."""
+    return repeated_passages.remove_repeated_passages(read(spark, root, "documents"))
