@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import mixing, near_copies, packing, repeated_passages, sharding, url_rules
+from ledgerlens.llm import (
+    mixing,
+    near_copies,
+    near_vectors,
+    nearest_vectors,
+    packing,
+    repeated_passages,
+    sharding,
+    url_rules,
+)
 from ledgerlens.llm.tables import read
 
 #: Domains and sections that the crawl keeps or leaves out.
@@ -20,6 +29,8 @@ URL_RULES = """
 SOURCE_WEIGHTS = [5, 2, 1]
 MAX_EPOCHS = 3
 SHARDS = 40
+LEAST_COSINE = 0.93
+NEIGHBOURS = 10
 
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +65,14 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that stand in an earlier one."""
     return repeated_passages.remove_repeated_passages(read(spark, root, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return near_vectors.near_vectors(read(spark, root, "embeddings"), LEAST_COSINE)
+
+
+def neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest embeddings of every hundredth vector."""
+    vectors = read(spark, root, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), NEIGHBOURS)
