@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import (
+    licenses,
     mixing,
     near_copies,
     near_vectors,
     nearest_vectors,
     packing,
+    quality,
     repeated_passages,
     sharding,
     url_rules,
@@ -59,7 +61,7 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with mostly the same wording."""
-    return near_copies.near_copies(read(spark, root, "documents")).drop("row_key")
+    return near_copies.near_copies(read(spark, root, "documents"))
 
 
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +78,13 @@ def neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Nearest embeddings of every hundredth vector."""
     vectors = read(spark, root, "embeddings")
     return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), NEIGHBOURS)
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are fit for training. A source is a host, its languages are its paths."""
+    return quality.judge_documents(read(spark, root, "documents"), read(spark, root, "labels"), "source", "lang")
+
+
+def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Passages on licensing in all documents, with the license that they name."""
+    return licenses.find_licenses(read(spark, root, "documents"))

@@ -7,9 +7,10 @@ hash, and an empty bin borrows from a bin that a fixed random walk finds
 rows of a band of the signature share a bucket.
 
 Within a bucket every set is compared with one hub only, so the number of pairs
-grows with the number of sets and not with its square. Whoever is not yet in the
-hub's group may still be linked to someone else there, so buckets that hold more
-than one group go on without their hub until no pair is left to compare.
+grows with the number of sets and not with its square. That joins nearly all
+groups. Where a bucket still holds several, the sets outside its largest group
+are compared with all others there, in blocks of bounded size that return one
+link for each group that a set joins.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.links import smallest_reachable
+from ledgerlens.llm.blocks import met_in_blocks
 from ledgerlens.session import Workspace
 
 SHINGLE_WORDS = 5
@@ -30,11 +32,11 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 75
 #: Two sets at the least similarity share none of these bands once in 4 million times.
 BANDS, BAND_ROWS = 40, 4
-#: Once this many pairs for each set are left at most, they are compared in one go.
-PAIRS_PER_SET = 4
+BLOCK_SETS = 2_000
 
 SIGNATURE_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, set_id binary, bands array<bigint>"
 SET_SCHEMA = "set_id binary, shingles array<bigint>"
+LINK_SCHEMA = "a binary, b binary"
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -137,11 +139,44 @@ def similar_size(one: str, other: str):
     return F.least(one, other) * 100 >= F.greatest(one, other) * LEAST_SIMILARITY
 
 
-def _groups(members: DataFrame, links: DataFrame, space: Workspace, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Components of the links so far, and the members with theirs."""
-    components = space.write(f"components_{turn}", smallest_reachable(links, space))
-    grouped = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return components, grouped.withColumn("component", F.coalesce("component", "set_id"))
+def links_between_groups(members: DataFrame) -> DataFrame:
+    """One link from every ``stray`` set to each group that it has one to in its bucket.
+
+    ``members`` has ``bucket, set_id, component, bands, shingles, stray``. Two
+    sets that share several buckets are compared in the first of them.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        own, met = rows[rows["own"]], rows[~rows["own"]]
+        found: list[tuple[bytes, bytes]] = []
+        if len(own) and len(met):
+            one, other = np.stack(own["bands"].to_numpy()), np.stack(met["bands"].to_numpy())
+            groups = pd.factorize(pd.concat([own["component"], met["component"]]))[0]
+            of_own, of_met = groups[: len(own)], groups[len(own) :]
+            sizes = met["shingles"].map(len).to_numpy()
+            own_sizes = own["shingles"].map(len).to_numpy()
+            todo = of_own[:, None] != of_met
+            todo &= np.minimum.outer(own_sizes, sizes) * 100 >= np.maximum.outer(own_sizes, sizes) * LEAST_SIMILARITY
+            for band in range(int(np.argmax(one[0] == rows["bucket"].iloc[0]))):
+                todo &= one[:, band, None] != other[:, band]
+            numbers = np.unique(np.concatenate([*own["shingles"], *met["shingles"]]), return_inverse=True)[1]
+            parts = np.split(numbers, np.cumsum([*own_sizes, *sizes])[:-1])
+            own_parts, met_parts = parts[: len(own)], parts[len(own) :]
+            held = np.zeros(numbers.max() + 1, bool)
+            own_ids, met_ids = own["set_id"].to_numpy(), met["set_id"].to_numpy()
+            for i in np.flatnonzero(todo.any(axis=1)):
+                others = np.flatnonzero(todo[i])
+                held[own_parts[i]] = True
+                starts = np.cumsum(sizes[others]) - sizes[others]
+                common = np.add.reduceat(held[np.concatenate([met_parts[k] for k in others])], starts, dtype=np.int64)
+                held[own_parts[i]] = False
+                linked = others[common * 100 >= (own_sizes[i] + sizes[others] - common) * LEAST_SIMILARITY]
+                for k in linked[np.unique(of_met[linked], return_index=True)[1]]:
+                    found.append((own_ids[i], met_ids[k]))
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    pairs = met_in_blocks(members, ["bucket"], "set_id", "stray", BLOCK_SETS)
+    return pairs.groupBy("bucket", "own_block", "met_block").applyInPandas(compare, LINK_SCHEMA)
 
 
 def linked_sets(documents: DataFrame, signed: DataFrame, space: Workspace) -> DataFrame:
@@ -149,52 +184,42 @@ def linked_sets(documents: DataFrame, signed: DataFrame, space: Workspace) -> Da
     sets = signed.where(F.col("set_id").isNotNull()).dropDuplicates(["set_id"])
     in_buckets = space.write("buckets", sets.select("set_id", "n_shingles", F.explode("bands").alias("bucket")))
     shared = in_buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    members = space.write("members_0", in_buckets.join(shared, "bucket"))
+    members = space.write("members", in_buckets.join(shared, "bucket"))
     space.drop("buckets")
     full = space.write("sets", shingle_sets(documents, signed, members.select("set_id").distinct(), space))
 
     # Sets in many full buckets lie in the middle of their group, so they link most of it at once.
     middle = members.groupBy("set_id").agg(F.sum("held").alias("weight"))
-    members = space.write("members_1", members.join(middle, "set_id").drop("held"))
-    links, turn = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), 1
-    while True:
-        hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", "set_id", "n_shingles")).alias("hub"))
-        compared = members.join(hubs, "bucket").where(F.col("set_id") != F.col("hub.set_id"))
-        pairs = compared.where(similar_size("n_shingles", "hub.n_shingles")).select(
-            F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")
-        )
-        links = links.unionByName(space.write(f"links_{turn}", confirmed(pairs.distinct(), full)))
-        components, grouped = _groups(compared.drop("hub"), links, space, turn)
-
-        # What is left to compare lies in buckets that still hold several groups.
-        sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("number"))
-        mixed = sizes.groupBy("bucket").agg(
-            F.max(F.struct("number", "component")).alias("main"), F.sum("number").alias("held"), F.count(F.lit(1)).alias("groups")
-        )
-        mixed = mixed.where("groups > 1").select("bucket", F.col("main.component").alias("main"), "held", F.col("main.number").alias("number"))
-        members = space.write(f"members_{turn + 1}", grouped.join(mixed, "bucket"))
-        space.drop(f"members_{turn}")
-        left = members.agg(
-            F.count(F.lit(1)).alias("members"),
-            F.coalesce(F.sum(F.when(F.col("component") != F.col("main"), F.col("held"))), F.lit(0)).alias("pairs"),
-        ).first()
-        if left["members"] == 0:
-            return components
-        if left["pairs"] <= PAIRS_PER_SET * full.count():
-            break
-        turn += 1
-        members = members.select("bucket", "set_id", "n_shingles", "weight")
-
-    # Members outside their bucket's main group, against all of other groups there.
-    others = members.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "n_shingles", "component")])
-    pairs = (
-        members.where(F.col("component") != F.col("main"))
-        .join(others, "bucket")
-        .where((F.col("component") != F.col("other_component")) & similar_size("n_shingles", "other_n_shingles"))
-        .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
+    hubs = members.join(middle, "set_id").groupBy("bucket").agg(F.max(F.struct("weight", "set_id", "n_shingles")).alias("hub"))
+    pairs = members.join(hubs, "bucket").where(F.col("set_id") != F.col("hub.set_id"))
+    pairs = pairs.where(similar_size("n_shingles", "hub.n_shingles")).select(
+        F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")
     )
-    links = links.unionByName(space.write("links_rest", confirmed(pairs.distinct(), full)))
-    return space.write("components", smallest_reachable(links, space))
+    links = space.write("hub_links", confirmed(pairs.distinct(), full))
+    components = space.write("hub_components", smallest_reachable(links, space))
+
+    grouped = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = space.write("grouped", grouped.withColumn("component", F.coalesce("component", "set_id")))
+    sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("number"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("number", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
+    mixed = mixed.where("groups > 1").select("bucket", F.col("main.component").alias("main"))
+    open_members = (
+        grouped.join(mixed, "bucket")
+        .withColumn("stray", F.col("component") != F.col("main"))
+        .select("bucket", "set_id", "component", "stray")
+        .join(sets.select("set_id", "bands"), "set_id")
+        .join(full, "set_id")
+    )
+    rest = space.write("other_links", links_between_groups(open_members))
+    return space.write("components", smallest_reachable(links.unionByName(rest), space))
+
+
+def grouped_documents(documents: DataFrame, space: Workspace) -> DataFrame:
+    """Every document with its group: ``doc_id, row_key, n_shingles, component``, the last null without words."""
+    signed = space.write("signatures", signatures(documents))
+    components = linked_sets(documents, signed, space).withColumnRenamed("node", "set_id")
+    named = signed.select("doc_id", "row_key", "n_shingles", "set_id").join(components, "set_id", "left")
+    return space.write("named", named.withColumn("component", F.coalesce("component", "set_id")).drop("set_id"))
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -202,27 +227,35 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Documents whose
     sets of five-word runs have a similarity (common runs by all runs) of 0.75
-    or more are linked. Returns ``doc_id, row_key, n_shingles, component_id,
-    kept``: the size of the set, the smallest doc_id that links lead to, and
-    whether that is the document's own. ``row_key`` tells documents with one
-    doc_id and different texts apart.
+    or more are linked. Returns ``doc_id, n_shingles, component_id, kept``: the
+    size of the set, the smallest doc_id that links lead to, and whether that
+    is the document's own.
 
     Equal sets are one node, so copies cost no pairs. Texts without words are
     linked with nothing. A null doc_id never names a group that has another
     id. Repeated rows get equal results. An empty table gives no rows.
     """
-    space = Workspace(documents.sparkSession, "near_copies")
-    signed = space.write("signatures", signatures(documents))
-    components = linked_sets(documents, signed, space)
-    named = signed.select("doc_id", "row_key", "n_shingles", "set_id").join(
-        components.withColumnRenamed("node", "set_id"), "set_id", "left"
-    )
-    grouped = space.write("grouped", named.withColumn("component", F.coalesce("component", "set_id")).drop("set_id"))
+    grouped = grouped_documents(documents, Workspace(documents.sparkSession, "near_copies"))
     smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(
         F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("copies")
     )
     return (
         grouped.join(smallest.where("copies > 1"), "component", "left")
         .withColumn("component_id", F.coalesce("smallest", "doc_id"))
-        .select("doc_id", "row_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+
+
+def without_near_copies(documents: DataFrame) -> DataFrame:
+    """One document of each group that :func:`near_copies` finds, columns as they were.
+
+    The smallest doc_id stays, a null one only if the group has no other. Rows
+    that repeat both doc_id and text are one document.
+    """
+    grouped = grouped_documents(documents, Workspace(documents.sparkSession, "near_copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    chosen = grouped.where("component IS NOT NULL").groupBy("component").agg(first).select("first.row_key")
+    chosen = chosen.unionByName(grouped.where("component IS NULL").select("row_key"))
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
+    kept = rows.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.select(*[F.col("document")[c].alias(c) for c in documents.columns])

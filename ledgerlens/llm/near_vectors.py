@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.links import smallest_reachable
+from ledgerlens.llm.blocks import met_in_blocks
 from ledgerlens.llm.vectors import comparable, matrix, seeded_sample, unit_rows
 from ledgerlens.session import Workspace
 
@@ -60,19 +61,8 @@ def visits(classes: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
     return classes.mapInPandas(assign, VISIT_SCHEMA)
 
 
-def block_pairs(visiting: DataFrame) -> DataFrame:
-    """Deal every cell's vectors into blocks: own vectors of one block meet all of another."""
-    cell = ["label", "dimensions", "cell"]
-    blocks = visiting.groupBy(cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    dealt = visiting.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = dealt.where("home").select("*", F.col("block").alias("own_block"), every.alias("met_block"), F.lit(True).alias("own"))
-    met = dealt.select("*", every.alias("own_block"), F.col("block").alias("met_block"), F.lit(False).alias("own"))
-    return own.unionByName(met)
-
-
-def joined_blocks(pairs: DataFrame, least: float) -> DataFrame:
-    """Links between the two sides of each pair of blocks.
+def joined_blocks(visiting: DataFrame, least: float) -> DataFrame:
+    """Links between the vectors of each cell and all that visit it.
 
     For each own vector: how many vectors it is linked to there, copies
     counted, and the smallest class that links lead to within the two blocks.
@@ -103,8 +93,9 @@ def joined_blocks(pairs: DataFrame, least: float) -> DataFrame:
             }
         )
 
-    groups = pairs.groupBy("label", "dimensions", "cell", "own_block", "met_block")
-    return groups.applyInPandas(join, FOUND_SCHEMA)
+    cell = ["label", "dimensions", "cell"]
+    pairs = met_in_blocks(visiting, cell, "class_id", "home", BLOCK_VECTORS)
+    return pairs.groupBy(*cell, "own_block", "met_block").applyInPandas(join, FOUND_SCHEMA)
 
 
 def near_vectors(vectors: DataFrame, least: float) -> DataFrame:
@@ -138,7 +129,7 @@ def near_vectors(vectors: DataFrame, least: float) -> DataFrame:
     pivots = np.unique(unit_rows(pivots), axis=0) if len(pivots) else pivots
     reach = float(np.sqrt(2 - 2 * least))
     visiting = space.write("visits", visits(classes.drop("print_1", "print_2"), pivots, reach))
-    found = space.write("found", joined_blocks(block_pairs(visiting), least))
+    found = space.write("found", joined_blocks(visiting, least))
     links = found.select(F.col("class_id").alias("a"), F.col("reached").alias("b"))
     components = smallest_reachable(links, space).withColumnRenamed("node", "class_id")
     counts = found.groupBy("class_id").agg(F.sum("linked").alias("linked"))

@@ -56,5 +56,16 @@ def test_groups_match_comparing_every_two(spark, edits):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in out)
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(5, text), (5, text), (3, text + " end"), (None, text), (5, "other words"), (9, None), (8, ""), (None, "lone")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component string")
+    kept = near_copies.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    expected = [(3, text + " end"), (5, "other words"), (9, None), (8, ""), (None, "lone")]
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(spark):
-    assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert near_copies.near_copies(docs).collect() == near_copies.without_near_copies(docs).collect() == []
