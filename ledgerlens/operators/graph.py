@@ -10,26 +10,16 @@ checkpoint folder so a lost executor costs at most one round.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.links import smallest_reachable
 from ledgerlens.functions.ranking import global_row_number
-from ledgerlens.session import cut_lineage
-
-
-# Node tables (labels, ranks, memberships) are broadcast into the per-round
-# joins only when the graph has at most this many nodes; the count is taken
-# first, and larger graphs use shuffle joins.
-MAX_BROADCAST_NODES = 1_000_000
-
-
-def _node_side(n_nodes: int):
-    """Broadcast hint for node-sized tables when their size allows it."""
-    if n_nodes <= MAX_BROADCAST_NODES:
-        return F.broadcast
-    return lambda df: df
+from ledgerlens.session import Workspace, cut_lineage
 
 
 def threshold_edges(pairs: DataFrame, threshold: int) -> DataFrame:
@@ -52,44 +42,16 @@ def _directed(edges: DataFrame, keys: list[str]) -> DataFrame:
     return a.unionByName(b)
 
 
-def connected_components(edges: DataFrame, keys: list[str] | None = None, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Component of every node: (keys..., StockCode, Component), Component the smallest code.
 
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the smallest label among its neighbours and then the label of its label,
-    which roughly halves the remaining distance to the component minimum.
-    With ``keys`` many graphs (for example one per threshold) run in the
-    same jobs.
+    With ``keys`` many graphs (for example one per threshold) run in the same
+    jobs.
     """
     keys = list(keys or [])
-    und = _directed(edges, keys).select(*keys, "src", "dst")
-    und = cut_lineage(und)
-    labels = und.groupBy(*keys, "src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    labels = cut_lineage(labels)
-    side = _node_side(labels.count())
-    for _ in range(max_rounds):
-        nbr = (
-            und.join(side(labels.select(*keys, F.col("src").alias("dst"), F.col("label").alias("nl"))), [*keys, "dst"])
-            .groupBy(*keys, "src")
-            .agg(F.min("nl").alias("nmin"))
-        )
-        step = labels.join(nbr, [*keys, "src"], "left").select(
-            *keys, "src", F.least("label", F.coalesce("nmin", "label")).alias("label")
-        )
-        jump = step.join(
-            side(step.select(*keys, F.col("src").alias("label"), F.col("label").alias("ll"))), [*keys, "label"], "left"
-        ).select(*keys, "src", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = cut_lineage(jump)
-        changed = (
-            new.join(labels.select(*keys, "src", F.col("label").alias("old")), [*keys, "src"])
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(*keys, F.col("src").alias("StockCode"), F.col("label").alias("Component"))
+    links = edges.select(*keys, F.col("ProductA").alias("a"), F.col("ProductB").alias("b"))
+    found = smallest_reachable(links, Workspace(edges.sparkSession, "components"), keys)
+    return found.select(*keys, F.col("node").alias("StockCode"), F.col("component").alias("Component"))
 
 
 def component_table(edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -175,7 +137,6 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "StockCode string, PageRank double, Rank int")
     total = rounds if rounds is not None else max_iter
-    side = _node_side(n)
     current = nodes.select("node", F.lit(1.0 / n).alias("pr"))
     done = 0
     while done < total:
@@ -183,24 +144,24 @@ def pagerank(
         wide = current.select("node", F.col("pr").alias("p0"))
         for j in range(1, steps + 1):
             contrib = (
-                trans.join(side(wide.select(F.col("node").alias("src"), F.col(f"p{j - 1}").alias("_x"))), "src")
+                trans.join(wide.select(F.col("node").alias("src"), F.col(f"p{j - 1}").alias("_x")), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("_x") * F.col("p")).alias("_c"))
             )
-            wide = wide.join(side(contrib), "node", "left").select(
+            wide = wide.join(contrib, "node", "left").select(
                 *wide.columns,
                 (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias(f"p{j}"),
             )
         wide = cut_lineage(wide)
-        stop_at = steps
+        stop_at, settled = steps, False
         if rounds is None:
             errs = wide.agg(*[F.sum(F.abs(F.col(f"p{j}") - F.col(f"p{j - 1}"))).alias(f"e{j}") for j in range(1, steps + 1)]).first()
             hits = [j for j in range(1, steps + 1) if errs[f"e{j}"] is not None and errs[f"e{j}"] < n * tol]
             if hits:
-                stop_at = hits[0]
+                stop_at, settled = hits[0], True
         current = wide.select("node", F.col(f"p{stop_at}").alias("pr"))
         done += stop_at
-        if stop_at < steps or (rounds is None and done >= total):
+        if settled:
             break
     ranked = global_row_number(current, [F.col("pr").desc(), F.col("node").asc()], "Rank")
     return ranked.select(
@@ -244,26 +205,22 @@ def _brandes(sources: np.ndarray, indptr: np.ndarray, indices: np.ndarray, n: in
     return bc
 
 
-def betweenness(edges: DataFrame, max_broadcast_edges: int = 20_000_000, tasks: int | None = None) -> DataFrame:
+def betweenness(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Exact unweighted betweenness, normalised by (N − 1)(N − 2): (StockCode, Betweenness).
 
-    The adjacency is broadcast once (its size is checked first) and the
-    single-source searches are spread over tasks; each task returns its
-    partial sums per node and Spark adds them up. A graph with more than
-    ``max_broadcast_edges`` edges takes :func:`betweenness_by_joins` instead.
+    For graphs over a catalogue, whose edges every task can hold: they are
+    broadcast once and the single-source searches are spread over tasks; each
+    task returns its partial sums per node and Spark adds them up. For graphs
+    whose nodes grow with the data, call :func:`betweenness_by_joins`.
     """
     spark = edges.sparkSession
-    m = edges.count()
-    if m > max_broadcast_edges:
-        return betweenness_by_joins(edges)
-    pairs = edges.select("ProductA", "ProductB").collect()
-    names = sorted({p[0] for p in pairs} | {p[1] for p in pairs})
+    pairs = edges.select("ProductA", "ProductB").toPandas()
+    names = sorted({*pairs["ProductA"], *pairs["ProductB"]})
     n = len(names)
     if n == 0:
         return spark.createDataFrame([], "StockCode string, Betweenness double")
     index = {name: i for i, name in enumerate(names)}
-    a = np.array([index[p[0]] for p in pairs], dtype=np.int64)
-    b = np.array([index[p[1]] for p in pairs], dtype=np.int64)
+    a, b = (pairs[c].map(index).to_numpy(np.int64) for c in ("ProductA", "ProductB"))
     src = np.concatenate([a, b])
     dst = np.concatenate([b, a])
     order = np.argsort(src, kind="stable")
@@ -445,13 +402,13 @@ def modularity(edges: DataFrame, membership: DataFrame) -> DataFrame:
     )
 
 
-def _quality_expr(dir_edges: DataFrame, member: DataFrame, two_m: float, side=lambda d: d) -> DataFrame:
+def _quality_expr(dir_edges: DataFrame, member: DataFrame, two_m: float) -> DataFrame:
     """One-row frame with the modularity of a membership (node, c) on directed weighted edges (i, j, w)."""
-    e = dir_edges.join(side(member.select(F.col("node").alias("i"), F.col("c").alias("ci"))), "i").join(
-        side(member.select(F.col("node").alias("j"), F.col("c").alias("cj"))), "j"
+    e = dir_edges.join(member.select(F.col("node").alias("i"), F.col("c").alias("ci")), "i").join(
+        member.select(F.col("node").alias("j"), F.col("c").alias("cj")), "j"
     )
     inside = e.agg(F.sum(F.when(F.col("ci") == F.col("cj"), F.col("w")).otherwise(F.lit(0.0))).alias("_in"))
-    deg = dir_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")).join(side(member), "node")
+    deg = dir_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")).join(member, "node")
     tot = deg.groupBy("c").agg(F.sum("k").alias("t")).agg(F.sum(F.col("t") * F.col("t")).alias("_tt"))
     return inside.crossJoin(tot).select(
         (F.coalesce("_in", F.lit(0.0)) / F.lit(two_m) - F.coalesce("_tt", F.lit(0.0)) / F.lit(two_m * two_m)).alias("q")
@@ -462,13 +419,13 @@ def _quality(dir_edges: DataFrame, member: DataFrame, two_m: float) -> float:
     return _quality_expr(dir_edges, member, two_m).first()["q"]
 
 
-def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds: int = 60) -> DataFrame:
+def louvain(edges: DataFrame, seed: int = 42) -> DataFrame:
     """Weighted Louvain communities (resolution 1): (StockCode, Community), numbered by size.
 
     Local moving runs in parallel rounds: every node proposes its best move,
     a seeded hash picks a share of the proposers, and the round is kept only
-    if modularity rises (otherwise the share is halved). When no move helps,
-    communities are contracted to nodes and the next level starts. Finally
+    if modularity rises (otherwise the share is halved, down to the single best
+    move, which raises it alone). When no move helps, communities are contracted to nodes and the next level starts. Finally
     each community is split into its connected parts, which can only raise
     modularity, and communities are numbered from 1 by size, descending,
     ties by their smallest code.
@@ -482,30 +439,29 @@ def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds:
     if two_m == 0:
         return _number_communities(assignment.withColumnRenamed("c", "Community"))
     level_edges = base  # directed, may include self loops (i == j) after contraction
-    for level in range(max_levels):
+    for level in itertools.count():
         member = cut_lineage(level_edges.select(F.col("i").alias("node")).distinct().withColumn("c", F.col("node")))
         k = cut_lineage(level_edges.groupBy(F.col("i").alias("node")).agg(F.sum("w").alias("k")))
-        side = _node_side(k.count())
         q = _quality(level_edges, member, two_m)
         share = 0.5
         moved_any = False
-        for rnd in range(max_rounds):
-            tot = member.join(side(k), "node").groupBy("c").agg(F.sum("k").alias("tot"))
+        for rnd in itertools.count():
+            tot = member.join(k, "node").groupBy("c").agg(F.sum("k").alias("tot"))
             links = (
                 level_edges.where(F.col("i") != F.col("j"))
-                .join(side(member.select(F.col("node").alias("j"), F.col("c").alias("to_c"))), "j")
+                .join(member.select(F.col("node").alias("j"), F.col("c").alias("to_c")), "j")
                 .groupBy("i", "to_c")
                 .agg(F.sum("w").alias("kin"))
             )
             me = member.select(F.col("node").alias("i"), F.col("c").alias("from_c")).join(
-                side(k.select(F.col("node").alias("i"), "k")), "i"
+                k.select(F.col("node").alias("i"), "k"), "i"
             )
-            own = links.join(side(me), "i").where(F.col("to_c") == F.col("from_c")).select("i", F.col("kin").alias("kin_a"))
+            own = links.join(me, "i").where(F.col("to_c") == F.col("from_c")).select("i", F.col("kin").alias("kin_a"))
             cand = (
-                links.join(side(me), "i")
+                links.join(me, "i")
                 .where(F.col("to_c") != F.col("from_c"))
-                .join(side(tot.select(F.col("c").alias("to_c"), "tot")), "to_c")
-                .join(side(tot.select(F.col("c").alias("from_c"), F.col("tot").alias("tot_a"))), "from_c")
+                .join(tot.select(F.col("c").alias("to_c"), "tot"), "to_c")
+                .join(tot.select(F.col("c").alias("from_c"), F.col("tot").alias("tot_a")), "from_c")
                 .join(own, "i", "left")
             )
             gain = (F.col("kin") - F.coalesce("kin_a", F.lit(0.0))) / F.lit(two_m / 2.0) - F.col("k") * (
@@ -516,12 +472,16 @@ def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds:
                 .where(F.col("g") > 1e-12)
                 .groupBy("i")
                 .agg(F.min(F.struct((-F.col("g")).alias("ng"), F.col("to_c").alias("to_c"))).alias("b"))
-                .select("i", F.col("b.to_c").alias("to_c"))
+                .select("i", F.col("b.to_c").alias("to_c"), F.col("b.ng").alias("ng"))
             )
             pick = F.pmod(F.xxhash64(F.col("i"), F.lit(seed), F.lit(level), F.lit(rnd)), F.lit(1_000_000)) < F.lit(
                 int(share * 1_000_000)
             )
-            best = best.withColumn("_pick", pick)
+            if share:
+                best = best.withColumn("_pick", pick)
+            else:
+                first = best.agg(F.min(F.struct("ng", "i")).alias("first"))
+                best = best.crossJoin(F.broadcast(first)).withColumn("_pick", F.col("i") == F.col("first.i"))
             movers = best.where("_pick").select("i", "to_c")
             trial = member.join(movers.withColumnRenamed("i", "node"), "node", "left").select(
                 "node", F.coalesce("to_c", "c").alias("c")
@@ -529,18 +489,18 @@ def louvain(edges: DataFrame, seed: int = 42, max_levels: int = 10, max_rounds:
             # One job: how many nodes could move, how many were picked, and the trial's modularity.
             stats = (
                 best.agg(F.count(F.lit(1)).alias("_want"), F.sum(F.col("_pick").cast("int")).alias("_moved"))
-                .crossJoin(_quality_expr(level_edges, trial, two_m, side))
+                .crossJoin(_quality_expr(level_edges, trial, two_m))
                 .first()
             )
             if stats["_want"] == 0:
                 break
             if (stats["_moved"] or 0) > 0 and stats["q"] > q + 1e-12:
                 member, q, moved_any = cut_lineage(trial), stats["q"], True
-                share = min(1.0, share * 2.0)
+                share = min(1.0, 2.0 * share or 1.0 / stats["_want"])
+            elif share == 0:  # only rounding is left of the best gain
+                break
             else:
-                share /= 2.0
-                if share < 1e-3:
-                    break
+                share = share / 2.0 if share * stats["_want"] > 1 else 0.0
         if not moved_any:
             break
         assignment = cut_lineage(

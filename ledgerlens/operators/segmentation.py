@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.money import exact_sum
-from ledgerlens.session import cut_lineage
+from ledgerlens.session import Workspace, cut_lineage
 
 FEATURES = ["ScaledRecency", "ScaledFrequency", "ScaledMonetary"]
 
@@ -128,178 +128,145 @@ def scaled_rfm_features(rfm: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# K-means: Lloyd iterations for many (k, start) configurations in one pass.
+# K-means: many starts and many k share every pass over the customers.
 # ---------------------------------------------------------------------------
 
+DRAW_SCHEMA = "start int, order double, x double, y double, z double"
+SUM_SCHEMA = "config int, cluster int, number bigint, x double, y double, z double, inertia double"
 
-def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a bounded sample of points."""
-    n = sample.shape[0]
-    centers = [sample[rng.integers(n)]]
-    d2 = ((sample - centers[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            idx = rng.integers(n)
-        else:
-            idx = rng.choice(n, p=d2 / total)
-        centers.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
-    return np.array(centers, dtype="float64")
-
-
-def _assign(x: np.ndarray, centers: np.ndarray, offsets: list[int], ks: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest centre index (within each configuration) and its squared distance."""
-    d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-    labels = np.empty((x.shape[0], len(ks)), dtype="int64")
-    dist = np.empty((x.shape[0], len(ks)), dtype="float64")
-    for c, (off, k) in enumerate(zip(offsets, ks)):
-        block = d2[:, off : off + k]
-        lab = block.argmin(axis=1)
-        labels[:, c] = lab
-        dist[:, c] = block[np.arange(block.shape[0]), lab]
-    return labels, dist
-
-
-def _lloyd(points: DataFrame, configs: list[tuple[int, int]], seed: int, max_iter: int, tol: float):
-    """Run Lloyd's algorithm for every (k, start) in ``configs`` at once.
-
-    Each iteration is one Spark job: every task assigns its points to the
-    nearest centre of each configuration and emits per-(config, cluster)
-    partial sums; Spark aggregates them and the driver keeps only centres.
+
+def _squares(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances by the matrix-product form, a row for each point."""
+    return np.maximum((x**2).sum(axis=1)[:, None] - 2 * x @ centers.T + (centers**2).sum(axis=1), 0)
+
+
+def _uniform(ids: np.ndarray, salt: int) -> np.ndarray:
+    """A number in (0, 1) for each id, fixed by id and salt."""
+    with np.errstate(over="ignore"):
+        h = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt * 0xD1B54A32D192ED03 % 2**64)
+        h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((h ^ (h >> np.uint64(31))) >> np.uint64(11)).astype(float) / 2**53 + 2**-54
+
+
+def _first_centers(points: DataFrame, k: int, starts: int, seed: int) -> np.ndarray:
+    """k-means++ centres drawn from all points: an array (starts, k, features).
+
+    A point is drawn with a chance in proportion to its squared distance from
+    the centres so far: the one with the least −ln(u) / distance² wins, u being
+    its own random number. Each of the k draws is one pass for all starts.
     """
-    spark = points.sparkSession
-    n = points.count()
-    if n == 0:
-        raise ValueError("no points to cluster")
-    fraction = min(1.0, 20_000.0 / n)
-    sample = np.array(points.sample(fraction=fraction, seed=seed).select(*FEATURES).collect(), dtype="float64")
-    if sample.shape[0] == 0:
-        sample = np.array(points.select(*FEATURES).limit(20_000).collect(), dtype="float64")
-    ks = [k for k, _ in configs]
-    offsets = list(np.cumsum([0] + ks[:-1]))
-    centers = np.vstack(
-        [_kmeanspp(sample, k, np.random.default_rng(seed + start)) for k, start in configs]
-    )
-    schema = T.StructType(
-        [
-            T.StructField("cfg", T.IntegerType()),
-            T.StructField("cluster", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("s0", T.DoubleType()),
-            T.StructField("s1", T.DoubleType()),
-            T.StructField("s2", T.DoubleType()),
-            T.StructField("sse", T.DoubleType()),
-        ]
-    )
-    feats = points.select(*FEATURES)
-    active = np.ones(len(configs), dtype=bool)
-    for _ in range(max_iter):
-        bc = spark.sparkContext.broadcast(centers)
-
-        def step(batches, bc=bc):
-            cen = bc.value
-            acc = {}
-            for pdf in batches:
-                x = pdf[FEATURES].to_numpy(dtype="float64")
-                if x.shape[0] == 0:
-                    continue
-                labels, dist = _assign(x, cen, offsets, ks)
-                for c in range(len(ks)):
-                    lab = labels[:, c]
-                    cnt = np.bincount(lab, minlength=ks[c])
-                    sums = np.vstack([np.bincount(lab, weights=x[:, j], minlength=ks[c]) for j in range(3)]).T
-                    sse = np.bincount(lab, weights=dist[:, c], minlength=ks[c])
-                    prev = acc.get(c)
-                    acc[c] = (cnt, sums, sse) if prev is None else (prev[0] + cnt, prev[1] + sums, prev[2] + sse)
-            rows = []
-            for c, (cnt, sums, sse) in acc.items():
-                for j in range(ks[c]):
-                    rows.append((c, j, int(cnt[j]), sums[j, 0], sums[j, 1], sums[j, 2], sse[j]))
-            yield pd.DataFrame(rows, columns=["cfg", "cluster", "n", "s0", "s1", "s2", "sse"])
-
-        stats = (
-            feats.mapInPandas(step, schema)
-            .groupBy("cfg", "cluster")
-            .agg(F.sum("n").alias("n"), F.sum("s0").alias("s0"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
-            .collect()
-        )
-        bc.unpersist()
-        new = centers.copy()
-        for r in stats:
-            if r["n"] > 0:
-                new[offsets[r["cfg"]] + r["cluster"]] = [r["s0"] / r["n"], r["s1"] / r["n"], r["s2"] / r["n"]]
-        shift = np.abs(new - centers).max(axis=1)
-        moved = np.array([shift[off : off + k].max() > tol for off, k in zip(offsets, ks)])
-        centers = new
-        active &= moved
-        if not active.any():
-            break
-    return centers, offsets, ks
-
-
-def _final_assignment(points: DataFrame, centers: np.ndarray, offsets, ks, names: list[str]) -> DataFrame:
-    """Label every point for each configuration and return per-point labels and distances."""
-    bc = points.sparkSession.sparkContext.broadcast(centers)
-    fields = [T.StructField("CustomerID", T.LongType())]
-    for name in names:
-        fields += [T.StructField(f"label_{name}", T.IntegerType()), T.StructField(f"d2_{name}", T.DoubleType())]
-    schema = T.StructType(fields)
+    centers = np.empty((starts, 0, len(FEATURES)))
+    for step in range(k):
+
+        def draw(batches, centers=centers, step=step):
+            best = [(np.inf, None)] * starts
+            for batch in batches:
+                x, ids = batch[FEATURES].to_numpy(float), batch["CustomerID"].to_numpy(np.int64)
+                for s in range(starts if len(x) else 0):
+                    far = _squares(x, centers[s]).min(axis=1) if step else 1.0
+                    order = -np.log(_uniform(ids, seed + 1_000 * s + step)) / np.maximum(far, 1e-300)
+                    at = order.argmin()
+                    if order[at] < best[s][0]:
+                        best[s] = (order[at], x[at])
+            rows = [(s, order, *x) for s, (order, x) in enumerate(best) if x is not None]
+            yield pd.DataFrame(rows, columns=["start", "order", "x", "y", "z"])
+
+        drawn = points.mapInPandas(draw, DRAW_SCHEMA).groupBy("start").agg(F.min(F.struct("order", "x", "y", "z")).alias("d"))
+        found = sorted((r["start"], r["d"]["x"], r["d"]["y"], r["d"]["z"]) for r in drawn.collect())
+        if not found:
+            raise ValueError("no points to cluster")
+        centers = np.concatenate([centers, np.array(found)[:, None, 1:]], axis=1)
+    return centers
+
+
+def _settled_centers(points: DataFrame, configs: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
+    """Lloyd's algorithm from every set of centres until none moves: (inertia, centres) of each.
+
+    Every task adds up its points by nearest centre, Spark adds up the tasks,
+    and the driver holds centres only. Sets that have settled leave the passes.
+    A set that lost a cluster gets infinite inertia.
+    """
+    done: list[tuple[float, np.ndarray] | None] = [None] * len(configs)
+    configs = list(configs)
+    while moving := [c for c, d in enumerate(done) if d is None]:
+        sets = [(c, configs[c]) for c in moving]
+
+        def add_up(batches, sets=sets):
+            sums = {c: np.zeros((len(centers), len(FEATURES) + 2)) for c, centers in sets}
+            for batch in batches:
+                x = batch[FEATURES].to_numpy(float)
+                for c, centers in sets:
+                    squares = _squares(x, centers)
+                    nearest = squares.argmin(axis=1)
+                    for column, weights in enumerate([np.ones(len(x)), *x.T, squares[np.arange(len(x)), nearest]]):
+                        sums[c][:, column] += np.bincount(nearest, weights, len(centers))
+            rows = [(c, j, int(r[0]), *r[1:]) for c, table in sums.items() for j, r in enumerate(table)]
+            yield pd.DataFrame(rows, columns=["config", "cluster", "number", "x", "y", "z", "inertia"])
+
+        totals = points.mapInPandas(add_up, SUM_SCHEMA).groupBy("config", "cluster")
+        totals = totals.agg(*[F.sum(c).alias(c) for c in ("number", "x", "y", "z", "inertia")]).toPandas()
+        for c, table in totals.groupby("config"):
+            table, old = table.sort_values("cluster"), configs[c]
+            number = table["number"].to_numpy()[:, None]
+            new = np.where(number > 0, table[["x", "y", "z"]].to_numpy() / np.maximum(number, 1), old)
+            configs[c] = new
+            if np.abs(new - old).max() <= 1e-9:
+                done[c] = (float(table["inertia"].sum()) if number.all() else np.inf, new)
+    return done
+
+
+def _labelled(points: DataFrame, chosen: dict[str, np.ndarray]) -> DataFrame:
+    """Each customer with the number of its nearest centre, in a column for each set of centres."""
 
     def label(batches):
-        cen = bc.value
-        for pdf in batches:
-            x = pdf[FEATURES].to_numpy(dtype="float64")
-            out = {"CustomerID": pdf["CustomerID"].astype("int64")}
-            if x.shape[0]:
-                labels, dist = _assign(x, cen, offsets, ks)
-            else:
-                labels = np.empty((0, len(ks)), dtype="int64")
-                dist = np.empty((0, len(ks)))
-            for c, name in enumerate(names):
-                out[f"label_{name}"] = labels[:, c].astype("int32")
-                out[f"d2_{name}"] = dist[:, c]
-            yield pd.DataFrame(out)
-
-    return points.select("CustomerID", *FEATURES).mapInPandas(label, schema)
-
-
-def _spread(points: DataFrame) -> DataFrame:
-    """Hash-partition points over the cluster's task slots for the repeated NumPy passes."""
-    return points.repartition(points.sparkSession.sparkContext.defaultParallelism, "CustomerID")
-
-
-def _best_configs(points: DataFrame, ks_wanted: list[int], starts: int, seed: int, max_iter: int):
-    configs = [(k, s) for k in ks_wanted for s in range(starts)]
-    centers, offsets, ks = _lloyd(points, configs, seed, max_iter, tol=1e-9)
-    names = [f"c{i}" for i in range(len(configs))]
-    labelled = _final_assignment(points, centers, offsets, ks, names)
-    agg = labelled.agg(
-        *[F.sum(f"d2_{n}").alias(f"sse_{n}") for n in names],
-        *[F.count_distinct(f"label_{n}").alias(f"used_{n}") for n in names],
-    ).first()
-    best = {}
-    for i, (k, _) in enumerate(configs):
-        key = (agg[f"used_c{i}"] < k, agg[f"sse_c{i}"])
-        if k not in best or key < best[k][0]:
-            best[k] = (key, i)
-    return labelled, {k: (f"c{i}", agg[f"sse_c{i}"]) for k, (_, i) in best.items()}
-
-
-def kmeans_segments(
-    features: DataFrame, rfm: DataFrame, k: int = 2, starts: int = 20, seed: int = 42, max_iter: int = 300
-) -> DataFrame:
+        for batch in batches:
+            out = batch[["CustomerID"]].copy()
+            for name, centers in chosen.items():
+                out[name] = _squares(batch[FEATURES].to_numpy(float), centers).argmin(axis=1).astype(np.int32)
+            yield out
+
+    return points.mapInPandas(label, "CustomerID bigint, " + ", ".join(f"{name} int" for name in chosen))
+
+
+def _best_labels(features: DataFrame, ks: list[int], starts: int, seed: int) -> tuple[DataFrame, DataFrame, dict[int, float]]:
+    """Stored points, labels ``k<k>`` of the best start for each k, and the inertia of each k.
+
+    The draws for the largest k begin with those for any smaller one.
+    """
+    space = Workspace(features.sparkSession, "segments")
+    slots = features.sparkSession.sparkContext.defaultParallelism
+    points = space.write("points", features.select("CustomerID", *FEATURES).repartition(slots, "CustomerID"))
+    first = _first_centers(points, max(ks), starts, seed)
+    configs = [(k, first[s, :k]) for k in ks for s in range(starts)]
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    for (k, _), result in zip(configs, _settled_centers(points, [c for _, c in configs])):
+        if k not in best or result[0] < best[k][0]:
+            best[k] = result
+    labels = _labelled(points, {f"k{k}": centers for k, (_, centers) in best.items()})
+    inertia = _inertia(points, best)
+    return points, space.write("labels", labels), inertia
+
+
+def _inertia(points: DataFrame, best: dict[int, tuple[float, np.ndarray]]) -> dict[int, float]:
+    """Inertia by direct differences, free of the rounding that the passes allow."""
+    wanted = {}
+    for k, (_, centers) in best.items():
+        to_each = [sum((F.col(f) - F.lit(float(v))) ** 2 for f, v in zip(FEATURES, c)) for c in centers]
+        wanted[k] = F.sum(F.least(*to_each) if len(to_each) > 1 else to_each[0]).alias(f"k{k}")
+    row = points.agg(*wanted.values()).first()
+    return {k: row[f"k{k}"] for k in wanted}
+
+
+def kmeans_segments(features: DataFrame, rfm: DataFrame, k: int = 2, starts: int = 20, seed: int = 42) -> DataFrame:
     """K-means segments of customers on the scaled RFM features, best of ``starts`` starts.
 
     Segments are numbered by ascending median Recency, ties by descending
     mean Monetary. Inertia is the within-segment sum of squares.
     """
-    points = _spread(features.select("CustomerID", *FEATURES)).cache()
-    labelled, best = _best_configs(points, [k], starts, seed, max_iter)
-    name, inertia = best[k]
-    labels = labelled.select("CustomerID", F.col(f"label_{name}").alias("_raw"))
-    out = _renumber(labels, rfm).withColumn("Inertia", F.lit(float(inertia)))
-    return out.select("CustomerID", "Segment", "Inertia")
+    _, labels, inertia = _best_labels(features, [k], starts, seed)
+    out = _renumber(labels.withColumnRenamed(f"k{k}", "_raw"), rfm)
+    return out.select("CustomerID", "Segment", F.lit(float(inertia[k])).alias("Inertia"))
 
 
 def _renumber(labels: DataFrame, rfm: DataFrame) -> DataFrame:
@@ -308,8 +275,6 @@ def _renumber(labels: DataFrame, rfm: DataFrame) -> DataFrame:
     order = joined.groupBy("_raw").agg(
         F.median("Recency").alias("_med"), F.avg("Monetary").alias("_mon")
     )
-    from pyspark.sql import Window
-
     ranked = order.withColumn(
         "Segment",
         (F.row_number().over(Window.orderBy(F.col("_med").asc(), F.col("_mon").desc(), F.col("_raw"))) - 1).cast(
@@ -411,8 +376,8 @@ def silhouettes(labelled: DataFrame, label_cols: list[str], block_size: int = 20
     joined = sums.join(own, ["CustomerID", "labelling"])
     per_point = joined.groupBy("CustomerID", "labelling").agg(
         F.max(F.when(F.col("label") == F.col("own"), F.col("cnt"))).alias("own_cnt"),
-        F.max(F.when(F.col("label") == F.col("own"), F.col("dist") / F.col("cnt"))).alias("a"),
-        F.min(F.when((F.col("label") != F.col("own")) & (F.col("cnt") > 0), F.col("dist") / F.col("cnt"))).alias("b"),
+        F.max(F.when(F.col("label") == F.col("own"), F.try_divide("dist", "cnt"))).alias("a"),
+        F.min(F.when(F.col("label") != F.col("own"), F.try_divide("dist", "cnt"))).alias("b"),
     )
     s = (
         F.when(F.col("own_cnt") <= 0, F.lit(0.0))
@@ -450,26 +415,21 @@ def kmeans_sweep(
     ks: tuple[int, ...] = tuple(range(2, 11)),
     starts: int = 20,
     seed: int = 42,
-    max_iter: int = 300,
     block_size: int = 2048,
 ) -> DataFrame:
     """Inertia and silhouette of the best K-means labelling for each k, flagging the best k.
 
-    All (k, start) configurations share each Lloyd pass, and all chosen
-    labellings share one blocked silhouette pass.
+    All starts of all k share each pass, and the chosen labellings share one
+    blocked silhouette pass.
     """
-    points = _spread(features.select("CustomerID", *FEATURES)).cache()
-    labelled, best = _best_configs(points, list(ks), starts, seed, max_iter)
-    label_cols = [f"label_{best[k][0]}" for k in ks]
-    chosen = labelled.select("CustomerID", *label_cols).join(points, "CustomerID").cache()
-    sil = silhouettes(chosen, label_cols, block_size).collect()
-    by_index = {r["labelling"]: r["Silhouette"] for r in sil}
-    rows = [(int(k), float(best[k][1]), by_index.get(i)) for i, k in enumerate(ks)]
+    points, labels, inertia = _best_labels(features, list(ks), starts, seed)
+    scores = silhouettes(labels.join(points, "CustomerID"), [f"k{k}" for k in ks], block_size).collect()
+    by_index = {r["labelling"]: r["Silhouette"] for r in scores}
+    rows = [(int(k), float(inertia[k]), by_index.get(i)) for i, k in enumerate(ks)]
     valid = [(s, -k) for k, _, s in rows if s is not None]
     best_k = -max(valid)[1] if valid else None
-    spark = features.sparkSession
-    return spark.createDataFrame(
-        [(k, inertia, s, k == best_k) for k, inertia, s in rows],
+    return features.sparkSession.createDataFrame(
+        [(k, value, s, k == best_k) for k, value, s in rows],
         "k int, Inertia double, Silhouette double, IsBest boolean",
     )
 

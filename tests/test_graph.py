@@ -106,7 +106,7 @@ def test_betweenness_by_joins_matches_the_broadcast_path(spark, bridge):
     edges = sorted({tuple(sorted((int(a), int(b)))) for a, b in rng.integers(0, n, size=(22, 2)) if a != b})
     df = spark.createDataFrame([(f"v{a:02d}", f"v{b:02d}", 1) for a, b in edges], "ProductA string, ProductB string, Weight bigint")
     broadcast = by_code(graph.betweenness(df), "Betweenness")
-    joined = by_code(graph.betweenness(df, max_broadcast_edges=0), "Betweenness")
+    joined = by_code(graph.betweenness_by_joins(df), "Betweenness")
     assert joined.keys() == broadcast.keys()
     for k in broadcast:
         assert joined[k] == pytest.approx(broadcast[k], abs=1e-12)
