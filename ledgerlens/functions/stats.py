@@ -31,6 +31,8 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * 1e-16:
                 break
+        else:
+            raise ArithmeticError(f"the incomplete gamma series for a = {a}, x = {x} does not converge")
         lower = total * math.exp(-x + a * math.log(x) - gln)
         return max(0.0, 1.0 - lower)
     # Modified Lentz evaluation of the continued fraction.
@@ -51,8 +53,10 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
+    else:
+        raise ArithmeticError(f"the incomplete gamma fraction for a = {a}, x = {x} does not converge")
     return math.exp(-x + a * math.log(x) - gln) * h
 
 

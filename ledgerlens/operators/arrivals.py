@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import minutes_between, weekday_number
 from ledgerlens.functions.stats import safe_ratio
-from ledgerlens.operators.profiling import calendar_frame
+from ledgerlens.operators.profiling import calendar_frame, exact_percentiles
+from ledgerlens.session import cut_lineage
 
 DEFAULT_LAGS = (1, 2, 7, 14, 28)
 
@@ -170,13 +171,15 @@ def _gaps(arrivals: DataFrame, keys: list[str], within_day: bool) -> DataFrame:
 
 
 def _positive_gap_stats(gaps: DataFrame, keys: list[str]) -> DataFrame:
-    pos = gaps.where(F.col("gap") > 0)
-    return pos.groupBy(*keys).agg(
+    """Moments and percentiles of the positive gaps, each of which is one row."""
+    pos = cut_lineage(gaps.where(F.col("gap") > 0))
+    percentiles = exact_percentiles(pos, "gap", keys, [0.5, 0.9], ["MedianMinutes", "P90Minutes"])
+    moments = pos.groupBy(*keys).agg(
         F.avg("gap").alias("MeanMinutes"),
-        F.percentile("gap", F.array(F.lit(0.5), F.lit(0.9))).alias("_p"),
         F.max("gap").alias("_max"),
         F.stddev_samp("gap").alias("_sd"),
     )
+    return moments.join(percentiles, keys, "left") if keys else moments.crossJoin(percentiles)
 
 
 def _gap_counts(gaps: DataFrame, keys: list[str]) -> DataFrame:
@@ -206,9 +209,9 @@ def interarrival_statistics(arrivals: DataFrame, keys: list[str] | None = None)
         F.coalesce("Gaps", F.lit(0)).cast("bigint").alias("Gaps"),
         F.coalesce("ZeroGaps", F.lit(0)).cast("bigint").alias("ZeroGaps"),
         F.coalesce("PositiveGaps", F.lit(0)).cast("bigint").alias("PositiveGaps"),
-        F.col("_p")[0].alias("MedianMinutes"),
+        "MedianMinutes",
         "MeanMinutes",
-        F.col("_p")[1].alias("P90Minutes"),
+        "P90Minutes",
         (F.col("_max") / 60.0).alias("MaxHours"),
     )
 
@@ -227,8 +230,8 @@ def within_day_interarrivals(arrivals: DataFrame, keys: list[str] | None = None)
         F.coalesce("ZeroGaps", F.lit(0)).cast("bigint").alias("ZeroGaps"),
         F.coalesce("PositiveGaps", F.lit(0)).cast("bigint").alias("PositiveGaps"),
         "MeanMinutes",
-        F.col("_p")[0].alias("MedianMinutes"),
-        F.col("_p")[1].alias("P90Minutes"),
+        "MedianMinutes",
+        "P90Minutes",
         safe_ratio(F.col("_sd"), F.col("MeanMinutes")).alias("CoefficientOfVariation"),
     )
 

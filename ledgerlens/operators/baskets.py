@@ -121,7 +121,6 @@ def pair_counts(
     baskets: DataFrame,
     block: int = 512,
     min_product_invoices: int = 1,
-    max_broadcast_invoices: int = 1_000_000,
 ) -> DataFrame:
     """Invoices shared by each unordered pair of different products, ProductA < ProductB.
 
@@ -133,9 +132,7 @@ def pair_counts(
     most ``block`` products become one sorted array each and emit their pairs
     in place. Larger baskets, if any, are split into hashed blocks and every
     pair of blocks becomes its own row keyed by (invoice, block, block), so a
-    huge invoice is spread over many tasks instead of one. The list of large
-    invoices is broadcast only when it has at most ``max_broadcast_invoices``
-    entries, and joined normally otherwise.
+    huge invoice is spread over many tasks instead of one.
     """
     items = cut_lineage(baskets.select("InvoiceNo", "StockCode").distinct())
     if min_product_invoices > 1:
@@ -153,13 +150,12 @@ def pair_counts(
     n_large = large_ids.count()
     small_items = items
     if n_large:
-        large_side = F.broadcast(large_ids) if n_large <= max_broadcast_invoices else large_ids
-        small_items = items.join(large_side.select("InvoiceNo"), "InvoiceNo", "left_anti")
+        small_items = items.join(large_ids.select("InvoiceNo"), "InvoiceNo", "left_anti")
     pairs = _explode_pairs(
         small_items.groupBy("InvoiceNo").agg(F.sort_array(F.collect_list("StockCode")).alias("_b")), "_b"
     )
     if n_large:
-        pairs = pairs.unionByName(_large_basket_pairs(items, large_side, block))
+        pairs = pairs.unionByName(_large_basket_pairs(items, large_ids, block))
     return pairs.groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).cast("bigint").alias("Weight"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY, exact_sum
 from ledgerlens.schema import WEEKDAY_NAMES
-from ledgerlens.session import cut_lineage
+from ledgerlens.session import Workspace, cut_lineage
 
 # Columns whose least and greatest value are reported, and those whose mean is.
 RANGE_COLUMNS = ["Quantity", "UnitPrice", "CustomerID", "TotalAmount", "Year", "Month", "Day", "Hour"]
@@ -237,51 +237,39 @@ DEFAULT_PERCENTILES = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 def exact_percentiles(df: DataFrame, value: str, groups: list[str], probs, names: list[str] | None = None) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per group, without gathering a group in one task.
 
-    Values are range-partitioned by (group, value) and sorted within each
-    partition; a row's rank inside its group is the number of the group's
-    rows in earlier partitions (a small table of per-partition counts) plus
-    its position in its own partition. Only the rows at the wanted ranks,
-    floor(p (n − 1)) and the next one, are kept and interpolated. A group's
-    values may span many partitions, so a group holding a large share of the
-    rows is spread over many tasks.
+    Equal values of a group become one row with a count before anything is
+    ordered, so a value that most rows share is one row too. These rows are
+    range-partitioned by (group, value); the ranks that a row covers follow
+    from running counts in its partition and the totals of earlier partitions.
     """
     names = names or [f"P{round(p * 100)}" for p in probs]
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     base = df.select(*groups, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    ranked = cut_lineage(
-        base.repartitionByRange(parts, *groups, "_x")
-        .sortWithinPartitions(*groups, "_x")
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_pid", F.spark_partition_id())
+    counted = base.groupBy(*groups, "_x").agg(F.count(F.lit(1)).alias("_number"))
+    ranged = Workspace(df.sparkSession, "percentiles").write(
+        "values", counted.repartitionByRange(*groups, "_x").withColumn("_part", F.spark_partition_id())
     )
-    blocks = ranked.groupBy("_pid", *groups).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).withColumn(
-        "_n", F.sum("_cnt").over(Window.partitionBy(*groups))
-    )
-    wanted = blocks.select(*groups, "_n").distinct().select(
-        *groups,
-        "_n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])).alias("_q"),
-    ).select(
+    parts = ranged.groupBy("_part", *groups).agg(F.sum("_number").alias("_held"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "_part",
         *groups,
-        F.col("_q.k").alias("_k"),
-        (F.col("_q.p") * (F.col("_n") - 1)).alias("_pos"),
-        "_n",
-    ).withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.least(F.ceil("_pos").cast("long"), F.col("_n") - 1)})
-    ranks = ranked.join(blocks.select("_pid", *groups, "_first", "_offset"), ["_pid", *groups]).select(
-        *groups, "_x", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("_rank")
-    )
-    needed = wanted.select(*groups, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
-    picked = ranks.join(needed, [*groups, "_rank"])
-    lo = picked.select(*groups, F.col("_rank").alias("_lo"), F.col("_x").alias("_vlo"))
-    hi = picked.select(*groups, F.col("_rank").alias("_hi"), F.col("_x").alias("_vhi"))
-    values = wanted.join(lo, [*groups, "_lo"]).join(hi, [*groups, "_hi"]).select(
-        *groups, "_k", (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias("_v")
+        F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_earlier"),
+        F.sum("_held").over(Window.partitionBy(*groups)).alias("_all"),
     )
-    out = values.groupBy(*groups).agg(*[F.max(F.when(F.col("_k") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)])
-    return out
+    upto = F.sum("_number").over(Window.partitionBy("_part", *groups).orderBy("_x"))
+    placed = ranged.withColumn("_upto", upto).join(parts, ["_part", *groups])
+    end = F.col("_earlier") + F.col("_upto")
+
+    def at(rank):
+        return F.max(F.when((rank < end) & (rank >= end - F.col("_number")), F.col("_x")))
+
+    columns = []
+    for p, name in zip(probs, names):
+        place = F.lit(float(p)) * (F.col("_all") - 1)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        columns.append((low + part * (high - low)).alias(name))
+    return placed.groupBy(*groups).agg(*columns)
 
 
 def describe_numeric(df: DataFrame, columns: list[str], percentiles=DEFAULT_PERCENTILES) -> DataFrame:

@@ -62,16 +62,21 @@ def _lag_polys(params: np.ndarray, p: int, q: int, P: int, Q: int):
 
 
 def _residuals(params: np.ndarray, z: np.ndarray, order) -> tuple[np.ndarray, int]:
-    """One-step errors of the differenced series, conditional on its first values."""
+    """One-step errors of the differenced series, and from where on they count.
+
+    Errors before that depend on values ahead of the series: as many as the
+    longest lag of either polynomial, and one more for moving averages.
+    """
     p, q, P, Q = order
     ar, ma = _lag_polys(params, p, q, P, Q)
     c = params[0]
     ar_terms = [(k, -ar[k]) for k in range(1, len(ar)) if ar[k] != 0.0]
     ma_terms = [(k, ma[k]) for k in range(1, len(ma)) if ma[k] != 0.0]
-    start = len(ar) - 1
+    first = len(ar) - 1
+    start = max(first, len(ma))
     zl = z.tolist()
     e = [0.0] * len(zl)
-    for t in range(start, len(zl)):
+    for t in range(first, len(zl)):
         s = zl[t] - c
         for k, a in ar_terms:
             s -= a * zl[t - k]

@@ -25,7 +25,7 @@ from ledgerlens.session import Workspace, cut_lineage
 FEATURES = ["ScaledRecency", "ScaledFrequency", "ScaledMonetary"]
 
 
-def _per_customer(lines: DataFrame) -> DataFrame:
+def customer_totals(lines: DataFrame) -> DataFrame:
     """Per customer: invoices, exact net amount, latest invoice start."""
     per_invoice = lines.groupBy("CustomerID", "InvoiceNo").agg(
         F.sum(F.col("TotalAmount").cast("decimal(28,4)")).alias("_amount"),
@@ -47,7 +47,7 @@ def sale_rfm(identified: DataFrame) -> DataFrame:
     the latest sale date of all customers, so it is at least 1.
     """
     # Materialised once: both the rows and their anchor date read it.
-    per_customer = cut_lineage(_per_customer(identified))
+    per_customer = cut_lineage(customer_totals(identified))
     anchor = per_customer.agg(F.date_add(F.to_date(F.max("_last")), 1).alias("_anchor"))
     return per_customer.crossJoin(F.broadcast(anchor)).select(
         "CustomerID",
@@ -66,7 +66,7 @@ def net_rfm(clean: DataFrame) -> DataFrame:
     identified = clean.where(F.col("CustomerID").isNotNull()).select(
         "CustomerID", "InvoiceNo", "InvoiceDate", "TotalAmount"
     )
-    per_customer = _per_customer(identified)
+    per_customer = customer_totals(identified)
     anchor = clean.agg(F.to_date(F.max("InvoiceDate")).alias("_anchor"))
     return per_customer.crossJoin(F.broadcast(anchor)).select(
         "CustomerID",

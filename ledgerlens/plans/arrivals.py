@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import arrivals, checks, forecast, markov, sarima
-from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines
+from ledgerlens.plans.common import CLEAN_LINES_CTE, lines_with_copies, stored_report
 from ledgerlens.session import cut_lineage
 
 COUNTRY = ["Country"]
 
 
 def _arrivals(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
-    return arrivals.invoice_arrivals(clean_lines(spark, root), keys)
+    return arrivals.invoice_arrivals(lines_with_copies(spark, root), keys)
 
 
 def _counts(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
@@ -39,9 +39,9 @@ def arrival_process_report(spark: SparkSession, root: str) -> dict[str, DataFram
     }
 
 
-def arrival_process_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """The gap-free daily count series of sale invoices, after validation."""
-    return arrival_process_report(spark, root)["counts"]
+def arrival_process_analysis(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The gap-free daily count series of sale invoices, stored with its check and statistics."""
+    return stored_report(spark, "arrival_process", arrival_process_report(spark, root), "counts", output)
 
 
 def check_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def within_day_interarrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def poisson_arrival_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    log = _arrivals(spark, root)
+    log = cut_lineage(_arrivals(spark, root))
     counts = cut_lineage(arrivals.daily_counts(log))
     return {
         "poisson": arrivals.poisson_fit(counts),
@@ -84,9 +84,9 @@ def poisson_arrival_report(spark: SparkSession, root: str) -> dict[str, DataFram
     }
 
 
-def poisson_arrival_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    """Poisson check of open-day counts against weekday means."""
-    return poisson_arrival_report(spark, root)["poisson"]
+def poisson_arrival_diagnostics(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Poisson check of open-day counts against weekday means, stored with weekday and same-day statistics."""
+    return stored_report(spark, "poisson_arrivals", poisson_arrival_report(spark, root), "poisson", output)
 
 
 def activity_states(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +114,9 @@ def markov_activity_report(spark: SparkSession, root: str) -> dict[str, DataFram
     }
 
 
-def markov_activity_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Transition counts and probabilities between activity states."""
-    return markov_activity_report(spark, root)["matrix"]
+def markov_activity_analysis(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Transition counts and probabilities between activity states, stored with states and statistics."""
+    return stored_report(spark, "markov_activity", markov_activity_report(spark, root), "matrix", output)
 
 
 def transition_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -171,9 +171,9 @@ def daily_forecast_report(spark: SparkSession, root: str, keys: list[str] | None
     }
 
 
-def daily_invoice_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Actual, seasonal naive and SARIMA forecasts of the last 56 days."""
-    return daily_forecast_report(spark, root)["forecasts"]
+def daily_invoice_forecast(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Actual, seasonal naive and SARIMA forecasts of the last 56 days, stored with models, scores and tests."""
+    return stored_report(spark, "daily_forecast", daily_forecast_report(spark, root), "forecasts", output)
 
 
 def sarima_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +197,16 @@ def country_naive_metrics(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_metrics(forecast.seasonal_naive(split, COUNTRY), COUNTRY)
 
 
+def country_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of every country's naive and SARIMA forecasts on the same test days."""
+    report = daily_forecast_report(spark, root, COUNTRY)
+    scores = ["MAE", "RMSE", "SMAPE"]
+    naive = report["naive_metrics"].select("Country", *[F.col(c).alias(f"Naive{c}") for c in scores])
+    model = report["model_metrics"].select("Country", *[F.col(c).alias(f"Sarima{c}") for c in scores])
+    days = report["forecasts"].groupBy("Country").agg(F.count(F.lit(1)).alias("Days"))
+    return days.join(naive, "Country").join(model, "Country", "left")
+
+
 def country_arrival_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Dispersion statistics of every country's daily series in one job."""
     return arrivals.dispersion_statistics(_counts(spark, root, COUNTRY), COUNTRY)
@@ -204,8 +214,9 @@ def country_arrival_dispersion(spark: SparkSession, root: str) -> DataFrame:
 
 def country_activity_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Activity-state transition counts and probabilities per country."""
-    states = markov.activity_states(_counts(spark, root, COUNTRY), COUNTRY)
-    keys_frame = _counts(spark, root, COUNTRY).select("Country").distinct()
+    counts = cut_lineage(_counts(spark, root, COUNTRY))
+    states = markov.activity_states(counts, COUNTRY)
+    keys_frame = counts.select("Country").distinct()
     matrix = markov.transition_matrix(markov.state_transitions(states, COUNTRY), keys_frame, COUNTRY)
     return matrix.drop("_from", "_to")
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.text import STRIP_PATTERN
-from ledgerlens.operators.cleaning import clean_transactions
+from ledgerlens.operators.cleaning import clean_distinct, clean_transactions
 from ledgerlens.schema import CLEAN_COLUMNS
+from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import read_invoice_lines
 
 
@@ -16,6 +17,27 @@ def clean_lines(spark: SparkSession, root: str) -> DataFrame:
     return clean_transactions(read_invoice_lines(spark, root))
 
 
+def lines_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The clean columns of all raw lines, identical copies included.
+
+    For results made of distinct products, invoices or earliest times, which
+    copies cannot change. Removing them would shuffle the whole table on all
+    of its columns; without that, a scan reads only the columns in use.
+    """
+    return clean_distinct(read_invoice_lines(spark, root))
+
+
+def stored_report(spark: SparkSession, name: str, tables: dict[str, DataFrame], main: str, output: str | None = None) -> DataFrame:
+    """Store every table of a report in a folder of its own and return the one named ``main``.
+
+    The folder is ``output``, or a new one of this run.
+    """
+    folder = output or run_folder(spark, name)
+    for table, df in tables.items():
+        df.write.parquet(f"{folder}/{table}")
+    return spark.read.schema(tables[main].schema).parquet(f"{folder}/{main}")
+
+
 # Every clean column, for grouping by whole rows.
 ALL_CLEAN_COLUMNS = ", ".join(CLEAN_COLUMNS)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import checks, cleaning, profiling, segmentation
-from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines
+from ledgerlens.operators import checks, cleaning, profiling, segmentation, trends
+from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, stored_report
+from ledgerlens.session import cut_lineage
 
 
 def _sale_rfm(spark: SparkSession, root: str) -> DataFrame:
@@ -47,20 +48,20 @@ def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments (k = 2, best of 20 starts, seed 42) on the scaled features."""
-    rfm = _sale_rfm(spark, root).cache()
+    rfm = _sale_rfm(spark, root)
     features = segmentation.scaled_rfm_features(rfm)
     return segmentation.kmeans_segments(features, rfm, k=2, starts=20, seed=42)
 
 
 def silhouette_score(spark: SparkSession, root: str) -> DataFrame:
     """Exact mean silhouette of the default labelling (above-average frequency)."""
-    features = segmentation.scaled_rfm_features(_sale_rfm(spark, root)).cache()
+    features = segmentation.scaled_rfm_features(_sale_rfm(spark, root))
     return segmentation.silhouette(features, segmentation.default_labelling(features))
 
 
 def kmeans_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Inertia and silhouette for k = 2..10, flagging the best k."""
-    features = segmentation.scaled_rfm_features(_sale_rfm(spark, root)).cache()
+    features = segmentation.scaled_rfm_features(_sale_rfm(spark, root))
     return segmentation.kmeans_sweep(features)
 
 
@@ -81,18 +82,19 @@ def segment_extremes(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.segment_extremes(segmentation.cluster_profile(rfm, _frequency_labels(rfm)))
 
 
-def pca_projection(spark: SparkSession, root: str) -> DataFrame:
-    """Customers on the first two principal components of the scaled features."""
-    features = segmentation.scaled_rfm_features(_sale_rfm(spark, root)).cache()
-    return segmentation.pca_projection(features)
+def pca_projection(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Customers on the first two principal components, stored with explained variance and loadings."""
+    features = segmentation.scaled_rfm_features(_sale_rfm(spark, root))
+    tables = {"projection": segmentation.pca_projection(features), "components": segmentation.pca_summary(features)}
+    return stored_report(spark, "pca_projection", tables, "projection", output)
 
 
 def rfm_segmentation_report(spark: SparkSession, root: str, with_sweep: bool = True) -> dict[str, DataFrame]:
     """The full segmentation job: validated RFM, K-means segments, sweep, profile, extremes, PCA."""
-    rfm = _sale_rfm(spark, root).cache()
-    features = segmentation.scaled_rfm_features(rfm).cache()
+    rfm = cut_lineage(_sale_rfm(spark, root))
+    features = cut_lineage(segmentation.scaled_rfm_features(rfm))
     validation = checks.raise_on_failure(checks.check_rfm(rfm, features))
-    segments = segmentation.kmeans_segments(features, rfm, k=2).cache()
+    segments = segmentation.kmeans_segments(features, rfm, k=2)
     profile = segmentation.cluster_profile(rfm, segments)
     report = {
         "validation": validation,
@@ -109,9 +111,21 @@ def rfm_segmentation_report(spark: SparkSession, root: str, with_sweep: bool = T
     return report
 
 
-def rfm_segmentation(spark: SparkSession, root: str) -> DataFrame:
-    """Customers with their RFM values and K-means segment."""
-    return rfm_segmentation_report(spark, root)["segments"]
+def rfm_segmentation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Customers with their RFM values and K-means segment; all tables of the report are stored."""
+    return stored_report(spark, "rfm_segmentation", rfm_segmentation_report(spark, root), "segments", output)
+
+
+def customer_transitions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """RFM and segment of every customer in an earlier and a later period, stored with counts of the moves."""
+    moves = cut_lineage(trends.customer_transitions(cleaning.identified_sales(clean_lines(spark, root))))
+    counts = moves.groupBy("EarlierSegment", "LaterSegment").agg(F.count(F.lit(1)).alias("Customers"))
+    return stored_report(spark, "customer_transitions", {"customers": moves, "moves": counts}, "customers", output)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each monthly cohort keep buying, and what they spend."""
+    return trends.cohort_retention(cleaning.identified_sales(clean_lines(spark, root)))
 
 
 # Reference SQL (DuckDB).

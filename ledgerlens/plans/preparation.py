@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import checks, cleaning
-from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, raw_lines
-from ledgerlens.session import cut_lineage, run_folder
+from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, lines_with_copies, raw_lines
+from ledgerlens.session import Workspace, run_folder
 from ledgerlens.sources import store
 
 
@@ -34,7 +34,7 @@ def check_clean_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_clean(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, str, int]:
     """Clean the lines, store them clustered in a folder of this run, return the reloaded table."""
-    clean = clean_lines(spark, root)
+    clean = Workspace(spark, name).write("clean", clean_lines(spark, root))
     path = run_folder(spark, name)
     store.write_clustered(clean, path)
     expected = clean.count()
@@ -53,7 +53,7 @@ def clean_store_lines(spark: SparkSession, root: str, output: str | None = None)
     raw = raw_lines(spark, root)
     # Group identical raw rows once; the audit, the deduplication and the
     # conservation check all read this table.
-    groups = cut_lineage(cleaning.copies(raw))
+    groups = Workspace(spark, "clean_store_lines").write("copies", cleaning.copies(raw))
     audit = cleaning.audit_copies(groups).first()
     expected = audit["RawRows"] - audit["ExactDuplicates"]
     clean = cleaning.clean_distinct(groups)
@@ -76,25 +76,23 @@ def check_stored_table(spark: SparkSession, root: str) -> DataFrame:
 
 def check_table_contract(spark: SparkSession, root: str) -> DataFrame:
     """Contract check of the reloaded clean table against its own expected sizes."""
-    stored, _, _ = _stored_clean(spark, root, "check_table_contract")
-    return checks.check_contract(stored)
+    stored, _, expected = _stored_clean(spark, root, "check_table_contract")
+    return checks.check_contract(stored, expected, **checks.expected_sizes(lines_with_copies(spark, root)))
 
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Write the clean table as CSV twice (the second replacing the first) and read it back."""
+    """Write the clean table as CSV and read it back."""
     clean = clean_lines(spark, root)
     path = run_folder(spark, "csv_round_trip")
     store.write_clean_csv(clean, path)
-    store.write_clean_csv(clean, path, replace=True)
     return store.read_clean_csv(spark, path)
 
 
 def clustered_table_write(spark: SparkSession, root: str) -> DataFrame:
-    """Store the clean table clustered for lookups, rewrite it, and read it back in full."""
+    """Store the clean table clustered for lookups and read it back in full."""
     clean = clean_lines(spark, root)
     path = run_folder(spark, "clustered_table_write")
     store.write_clustered(clean, path)
-    store.write_clustered(clean, path, replace=True)
     return store.read_table(spark, path)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import baskets, checks, graph
+from ledgerlens.operators import baskets, checks, graph, trends
 from ledgerlens.functions.text import STRIP_PATTERN
-from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines
+from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, lines_with_copies, stored_report
 from ledgerlens.session import cut_lineage
 
 DEFAULT_THRESHOLD = 100
@@ -15,7 +15,7 @@ DEFAULT_THRESHOLD = 100
 
 def _baskets(spark: SparkSession, root: str) -> DataFrame:
     """Merchandise baskets, materialised once: most product jobs read them more than once."""
-    return cut_lineage(baskets.merchandise_baskets(clean_lines(spark, root)))
+    return cut_lineage(baskets.merchandise_baskets(lines_with_copies(spark, root)))
 
 
 def _pairs(spark: SparkSession, root: str, min_weight: int = 1) -> DataFrame:
@@ -33,12 +33,12 @@ def _giant(spark: SparkSession, root: str, threshold: int = DEFAULT_THRESHOLD) -
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen raw codes on the most sale invoices."""
-    return baskets.top_products(clean_lines(spark, root), 15)
+    return baskets.top_products(lines_with_copies(spark, root), 15)
 
 
 def top_cooccurrence_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Shared invoices among the top fifteen raw codes, full matrix."""
-    return baskets.top_cooccurrence_matrix(clean_lines(spark, root), 15)
+    return baskets.top_cooccurrence_matrix(lines_with_copies(spark, root), 15)
 
 
 def merchandise_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -73,14 +73,13 @@ def check_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_cooccurrence(b, baskets.both_orders(baskets.pair_counts(b)))
 
 
-def product_graph_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Edges of weight at least 100."""
-    return _edges(spark, root)
-
-
-def product_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
-    """Endpoints of the thresholded graph with their labels."""
-    return graph.graph_nodes(_edges(spark, root), baskets.product_labels(_baskets(spark, root)))
+def product_graph_edges(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Edges of weight at least 100, stored next to the node table with its labels."""
+    b = _baskets(spark, root)
+    pairs = baskets.pair_counts(b, min_product_invoices=DEFAULT_THRESHOLD)
+    edges = cut_lineage(graph.threshold_edges(pairs, DEFAULT_THRESHOLD))
+    tables = {"edges": edges, "nodes": graph.graph_nodes(edges, baskets.product_labels(b))}
+    return stored_report(spark, "product_graph", tables, "edges", output)
 
 
 def connected_components(spark: SparkSession, root: str) -> DataFrame:
@@ -185,9 +184,17 @@ def product_graph_report(spark: SparkSession, root: str, threshold: int = DEFAUL
     }
 
 
-def product_graph_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Per giant node: label, degrees, PageRank, betweenness, clustering and community."""
-    return product_graph_report(spark, root)["nodes"]
+def product_graph_analysis(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Per giant node: label, degrees, PageRank, betweenness, clustering and community.
+
+    All tables of the report are stored.
+    """
+    return stored_report(spark, "product_graph_analysis", product_graph_report(spark, root), "nodes", output)
+
+
+def product_community_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales of each product community, to see which groups of products grow."""
+    return trends.community_trends(clean_lines(spark, root), graph.louvain(_giant(spark, root), seed=42))
 
 
 # Reference SQL (DuckDB).

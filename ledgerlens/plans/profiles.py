@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import baskets, checks, profiling, segmentation
-from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines
+from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, lines_with_copies, stored_report
 from ledgerlens.schema import CLEAN_LINES
+from ledgerlens.session import Workspace
+from ledgerlens.sources import store
 
 
 def field_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +43,7 @@ def category_share(spark: SparkSession, root: str) -> DataFrame:
 
 def absent_weekdays(spark: SparkSession, root: str) -> DataFrame:
     """Weekdays without any line."""
-    return profiling.absent_weekdays(clean_lines(spark, root))
+    return profiling.absent_weekdays(lines_with_copies(spark, root))
 
 
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -54,12 +56,17 @@ def sales_extremes(spark: SparkSession, root: str) -> DataFrame:
     return profiling.sales_extremes(profiling.daily_sales(clean_lines(spark, root)))
 
 
+def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table, stored once for a report and reloaded with its types."""
+    return store.conform(Workspace(spark, "clean_lines").write("lines", clean_lines(spark, root)))
+
+
 def eda_profile_report_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every table of the exploratory profile of the clean table."""
-    clean = clean_lines(spark, root).cache()
+    clean = _stored_lines(spark, root)
     countries = profiling.country_summary(clean)
     return {
-        "contract": checks.check_contract(clean),
+        "contract": checks.check_contract(clean, **checks.expected_sizes(lines_with_copies(spark, root))),
         "overview": profiling.dataset_overview(clean),
         "fields": profiling.field_profile(clean),
         "types": profiling.type_summary(clean),
@@ -70,16 +77,16 @@ def eda_profile_report_tables(spark: SparkSession, root: str) -> dict[str, DataF
     }
 
 
-def eda_profile_report(spark: SparkSession, root: str) -> DataFrame:
-    """The dataset overview, after the clean table passes its contract check."""
+def eda_profile_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The dataset overview, after the reloaded table passes its check; all tables of the profile are stored."""
     tables = eda_profile_report_tables(spark, root)
     checks.raise_on_failure(tables["contract"])
-    return tables["overview"]
+    return stored_report(spark, "eda_profile", tables, "overview", output)
 
 
 def sales_visual_data_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The data behind the sales charts: daily series, countries, invoices, customers, co-purchases."""
-    clean = clean_lines(spark, root).cache()
+    clean = _stored_lines(spark, root)
     daily = profiling.daily_sales(clean)
     rfm = segmentation.net_rfm(clean)
     return {
@@ -88,15 +95,15 @@ def sales_visual_data_tables(spark: SparkSession, root: str) -> dict[str, DataFr
         "invoices": profiling.invoice_totals(clean),
         "customers": rfm.join(segmentation.signed_log_features(rfm), "CustomerID"),
         "cooccurrence": baskets.top_cooccurrence_matrix(clean, 15),
-        "contract": checks.check_contract(clean),
+        "contract": checks.check_contract(clean, **checks.expected_sizes(lines_with_copies(spark, root))),
     }
 
 
-def sales_visual_data(spark: SparkSession, root: str) -> DataFrame:
-    """Daily net sales with a trailing weekly average, gap days included."""
+def sales_visual_data(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Daily net sales with a trailing weekly average, stored with the data of the other charts."""
     tables = sales_visual_data_tables(spark, root)
     checks.raise_on_failure(tables["contract"])
-    return tables["daily"]
+    return stored_report(spark, "sales_visual_data", tables, "daily", output)
 
 
 def approx_country_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,9 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_LINES).options(**options).csv(path)
 
 
+ROWS_PER_FILE = 10_000_000
+
+
 def write_table(df: DataFrame, path: str, replace: bool = False) -> None:
     """Store the clean table as Parquet."""
     conform(df).write.mode(_mode(replace)).parquet(path)
@@ -64,14 +67,15 @@ def write_clustered(df: DataFrame, path: str, replace: bool = False, files: int
     One folder per TransactionType (partition pruning); within a type, rows are
     range-partitioned and sorted by Date, so each file covers a narrow date
     range and Parquet min/max statistics skip the rest; bloom filters on
-    invoice, customer and country let point lookups skip row groups.
+    invoice, customer and country let point lookups skip row groups. Spark
+    chooses the number of files by size unless ``files`` sets it, and no file
+    holds more than ROWS_PER_FILE rows.
     """
-    data = conform(df)
-    parts = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = data.repartitionByRange(parts, "TransactionType", "Date", "InvoiceNo").sortWithinPartitions(
+    data, order = conform(df), ["TransactionType", "Date", "InvoiceNo"]
+    laid_out = (data.repartitionByRange(files, *order) if files else data.repartitionByRange(*order)).sortWithinPartitions(
         "TransactionType", "Date", "InvoiceNo"
     )
-    writer = laid_out.write.mode(_mode(replace)).partitionBy("TransactionType")
+    writer = laid_out.write.mode(_mode(replace)).option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("TransactionType")
     for col in BLOOM_COLUMNS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)

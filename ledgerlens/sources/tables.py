@@ -31,8 +31,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(root, name)))
+def read_table_of(spark: SparkSession, root: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read one table. ``spread_small`` deals a table of few, large files over all task slots."""
+    table = spark.read.parquet(table_path(root, name))
+    return spread(table) if spread_small else table
 
 
 def read_invoice_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,9 @@ handled in ``foreachBatch``:
    parsed, and written over that file's partitions of ``lines/``,
    ``quarantine/`` and ``daily/`` (dynamic partition overwrite).
 
-A newer export therefore replaces the older one as soon as it is complete,
-rows of an incomplete export never show, late rows keep their own invoice
+Every touched file gets its partitions rewritten, with an empty marker row in
+each, so that rows of an earlier export also go when the newer one has none. A
+newer export therefore replaces the older one as soon as it is complete, rows of an incomplete export never show, late rows keep their own invoice
 dates, and re-sent rows in other files are kept. The stream's checkpoint
 records which landing files were processed, so a restart continues from the
 last committed batch without loss or double counting.
@@ -42,6 +43,11 @@ class WorkbookStore:
         self.daily = f"{self.root}/daily"
 
 
+def _replace_files(df: DataFrame, files: DataFrame, path: str) -> None:
+    """Replace what ``path`` holds of ``files`` by ``df``; files without rows keep a marker only."""
+    _overwrite_partitions(df.unionByName(files.select("file_name"), allowMissingColumns=True), path, "file_name")
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     (
         df.write.mode("overwrite")
@@ -78,28 +84,25 @@ def make_batch_handler(spark: SparkSession, manifest: DataFrame, store: Workbook
     manifest = manifest.select("file_name", "exported_at", "sheet_name", "declared_rows").distinct()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
-        if not touched:
+        if batch.isEmpty():
             return
         staged_batch = batch.withColumn("_epoch", F.lit(int(epoch_id)))
         _overwrite_partitions(staged_batch, store.staging, "file_name", "_epoch")
+        everything = spark.read.parquet(store.staging)
+        touched = everything.where(F.col("_epoch") == int(epoch_id)).select("file_name").distinct()
         staged = (
-            spark.read.parquet(store.staging)
-            .where(F.col("file_name").isin(touched))
+            everything.join(touched, "file_name", "left_semi")
             .drop("_epoch")
             .dropDuplicates(["file_name", "exported_at", "row_number"])
         )
-        files = manifest.where(F.col("file_name").isin(touched))
+        files = manifest.join(touched, "file_name", "left_semi")
         lines, quarantine = workbooks.ingest_workbook_exports(staged, files)
         lines = lines.cache()
-        if lines.limit(1).count() > 0:
-            _overwrite_partitions(lines.select(*LINE_COLUMNS[1:], "exported_at", "file_name"), store.lines, "file_name")
-            _overwrite_partitions(daily_partials(lines).select("Country", "Date", "InvoiceNo", "Lines", "Amount", "file_name"), store.daily, "file_name")
-        bad = quarantine.cache()
-        if bad.limit(1).count() > 0:
-            _overwrite_partitions(bad.select("row_number", "exported_at", "FailingColumn", "FailedColumns", "file_name"), store.quarantine, "file_name")
+        _replace_files(lines.select(*LINE_COLUMNS[1:], "exported_at", "file_name"), touched, store.lines)
+        _replace_files(daily_partials(lines).select("Country", "Date", "InvoiceNo", "Lines", "Amount", "file_name"), touched, store.daily)
         lines.unpersist()
-        bad.unpersist()
+        bad = quarantine.select("row_number", "exported_at", "FailingColumn", "FailedColumns", "file_name")
+        _replace_files(bad, touched, store.quarantine)
 
     return handle
 
@@ -129,9 +132,14 @@ def start_workbook_ingest(
 
 def read_lines(spark: SparkSession, store: WorkbookStore) -> DataFrame:
     """The current ingested lines."""
-    return spark.read.parquet(store.lines).select(*LINE_COLUMNS)
+    return spark.read.parquet(store.lines).where("row_number IS NOT NULL").select(*LINE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, store: WorkbookStore) -> DataFrame:
+    """The current rows that could not be parsed."""
+    return spark.read.parquet(store.quarantine).where("row_number IS NOT NULL")
 
 
 def read_daily_country_sales(spark: SparkSession, store: WorkbookStore) -> DataFrame:
     """The current daily per-country totals."""
-    return daily_country_sales(spark.read.parquet(store.daily))
+    return daily_country_sales(spark.read.parquet(store.daily).where("Lines IS NOT NULL"))
