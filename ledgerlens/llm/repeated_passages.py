@@ -26,6 +26,9 @@ RUN_WORDS = 20
 #: A sentence ends after closing marks that a blank follows, after full-width marks, and with its line.
 SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
 
+#: Runs that a task hands back to Spark together.
+ROWS_AT_ONCE = 200_000
+
 RUN_SCHEMA = "row_key bigint, doc_id bigint, first int, last int, run bigint"
 
 
@@ -38,15 +41,38 @@ def sentences(text: str) -> tuple[list[int], list[str]]:
 
 
 def sentence_runs(parts: list[str], least: int) -> list[tuple[int, int]]:
-    """First and last sentence of the shortest runs of ``least`` words from and up to each sentence."""
-    words = np.array([len(p.split()) for p in parts], dtype=np.int64)
-    upto = np.cumsum(words)
-    before = upto - words
-    ends = np.searchsorted(upto, before + least)
-    starts = np.searchsorted(before, upto - least, side="right") - 1
-    forward = {(i, int(j)) for i, j in enumerate(ends) if j < len(parts) and words[i]}
-    backward = {(int(i), j) for j, i in enumerate(starts) if i >= 0 and words[j]}
-    return sorted(forward | backward)
+    """First and last sentence of the shortest runs of ``least`` words from and up to each sentence.
+
+    One pass keeps the open run from sentence ``i`` on, with ``held`` words.
+    """
+    words = [len(p.split()) for p in parts]
+    runs, i, held = set(), 0, 0
+    for j, number in enumerate(words):
+        held += number
+        last = None
+        while held >= least and i <= j:
+            if words[i]:
+                runs.add((i, j))
+            last, held, i = i, held - words[i], i + 1
+        if last is not None:
+            runs.add((last, j))
+        elif number and i:
+            # The shortest run up to here starts before the open one.
+            back, total = i, held
+            while total < least and back:
+                back -= 1
+                total += words[back]
+            if total >= least:
+                runs.add((back, j))
+    return sorted(runs)
+
+
+def frame(batch: pd.DataFrame, places: list, hashes: list, owners: list) -> pd.DataFrame:
+    """Rows of RUN_SCHEMA for runs of the documents numbered ``owners``."""
+    out = batch[["row_key", "doc_id"]].iloc[owners].reset_index(drop=True).astype({"doc_id": "Int64"})
+    out[["first", "last"]] = np.array(places, np.int32)
+    out["run"] = np.array(hashes, np.uint64).view(np.int64)
+    return out
 
 
 def hashed_runs(documents: DataFrame, least: int) -> DataFrame:
@@ -54,15 +80,18 @@ def hashed_runs(documents: DataFrame, least: int) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row_key, doc_id, text in zip(batch["row_key"], batch["doc_id"].astype("Int64"), batch["text"]):
+            places, hashes, owners = [], [], []
+            for at, text in enumerate(batch["text"]):
                 _, parts = sentences(text)
                 runs = sentence_runs(parts, least)
-                hashes = [xxhash.xxh3_64_intdigest("\n".join(parts[i : j + 1])) for i, j in runs]
-                out = pd.DataFrame(runs, columns=["first", "last"])
-                out.insert(0, "row_key", row_key)
-                out.insert(1, "doc_id", pd.array([doc_id] * len(runs), "Int64"))
-                out["run"] = np.array(hashes, np.uint64).view(np.int64)
-                yield out
+                places += runs
+                hashes += [xxhash.xxh3_64_intdigest("\n".join(parts[i : j + 1])) for i, j in runs]
+                owners += [at] * len(runs)
+                if len(places) >= ROWS_AT_ONCE:
+                    yield frame(batch, places, hashes, owners)
+                    places, hashes, owners = [], [], []
+            if places:
+                yield frame(batch, places, hashes, owners)
 
     return documents.where("text IS NOT NULL").select("row_key", "doc_id", "text").mapInPandas(find, RUN_SCHEMA)
 
@@ -102,7 +131,7 @@ def remove_repeated_passages(documents: DataFrame, least: int = RUN_WORDS) -> Da
     again = space.write("again", runs.join(space.write("repeated", repeated), "run"))
     space.drop("runs")
     place = F.struct("doc_id", "row_key", "first")
-    first = again.groupBy("run").agg(F.min(place).alias("kept"))
+    first = space.write("first", again.groupBy("run").agg(F.min(place).alias("kept")))
     later = again.join(first, "run").where(~place.eqNullSafe(F.col("kept")))
     covered = space.write(
         "covered", later.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
