@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 def met_in_blocks(members: DataFrame, key: list[str], identity: str, own: str, most: int) -> DataFrame:
     """Deal each group's members into blocks, so that those marked ``own`` meet all others once.
 
-    Returns the members with ``own_block``, ``met_block`` and ``own``: each
-    group and pair of blocks is one task, whose own rows are to be compared
-    with its other rows. However large a group is, a task holds about twice
-    ``most`` rows.
+    Returns the members with ``own_block``, ``met_block``, ``own`` and ``met``:
+    each group and pair of blocks is one task, whose own rows are to be
+    compared with its met rows; a row may be both. However large a group is, a
+    task holds about twice ``most`` rows.
     """
     blocks = members.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("blocks"))
     dealt = members.withColumnRenamed(own, "is_own").join(blocks, key)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(identity), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = dealt.where("is_own").select("*", F.col("block").alias("own_block"), every.alias("met_block"), F.lit(True).alias("own"))
-    right = dealt.select("*", every.alias("own_block"), F.col("block").alias("met_block"), F.lit(False).alias("own"))
-    return left.unionByName(right).drop("blocks", "block", "is_own")
+    same = F.col("own_block") == F.col("met_block")
+    left = dealt.where("is_own").select("*", F.col("block").alias("own_block"), every.alias("met_block")).withColumns({"own": F.lit(True), "met": same})
+    right = dealt.select("*", every.alias("own_block"), F.col("block").alias("met_block")).where(~same | ~F.col("is_own"))
+    return left.unionByName(right.withColumns({"own": F.lit(False), "met": F.lit(True)})).drop("blocks", "block", "is_own")

@@ -33,6 +33,8 @@ LEAST_SIMILARITY = 75
 #: Two sets at the least similarity share none of these bands once in 4 million times.
 BANDS, BAND_ROWS = 40, 4
 BLOCK_SETS = 2_000
+#: Size of the filter for the texts whose full sets are needed; 64 of them are one row.
+FILTER_BITS = 2**24
 
 SIGNATURE_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, set_id binary, bands array<bigint>"
 SET_SCHEMA = "set_id binary, shingles array<bigint>"
@@ -121,7 +123,17 @@ def shingle_sets(documents: DataFrame, signed: DataFrame, wanted: DataFrame, spa
             ids = [xxhash.xxh3_128_digest(x.tobytes()) for x in found]
             yield pd.DataFrame({"set_id": ids, "shingles": [x.view(np.int64) for x in found]})
 
-    texts = documents.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(rows, "row_key", "left_semi")
+    # A bitmap of fixed size first drops most other texts where they are read.
+    slot = F.pmod(F.col("row_key"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(row_key, {FILTER_BITS}) % 64 as int))")
+    bitmap = space.write("bitmap", rows.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    texts = (
+        documents.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
+        .withColumn("word", word)
+        .join(F.broadcast(bitmap), "word")
+        .where(F.col("bits").bitwiseAND(bit) != 0)
+        .join(rows, "row_key", "left_semi")
+    )
     return texts.select("text").mapInPandas(build, SET_SCHEMA).dropDuplicates(["set_id"])
 
 
@@ -140,39 +152,49 @@ def similar_size(one: str, other: str):
 
 
 def links_between_groups(members: DataFrame) -> DataFrame:
-    """One link from every ``stray`` set to each group that it has one to in its bucket.
+    """The closest link from every ``stray`` set to each group that it has one to in its bucket.
 
     ``members`` has ``bucket, set_id, component, bands, shingles, stray``. Two
-    sets that share several buckets are compared in the first of them.
+    sets that share several buckets are compared in the first of them. The
+    shingles are cut to 32 bits to halve what is shuffled. Chance matches can
+    only add to what two sets share, so no link is missed; the ones found are
+    to be confirmed on the full sets.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        own, met = rows[rows["own"]], rows[~rows["own"]]
+        own, met = rows[rows["own"]], rows[rows["met"]]
         found: list[tuple[bytes, bytes]] = []
-        if len(own) and len(met):
-            one, other = np.stack(own["bands"].to_numpy()), np.stack(met["bands"].to_numpy())
-            groups = pd.factorize(pd.concat([own["component"], met["component"]]))[0]
-            of_own, of_met = groups[: len(own)], groups[len(own) :]
-            sizes = met["shingles"].map(len).to_numpy()
-            own_sizes = own["shingles"].map(len).to_numpy()
-            todo = of_own[:, None] != of_met
-            todo &= np.minimum.outer(own_sizes, sizes) * 100 >= np.maximum.outer(own_sizes, sizes) * LEAST_SIMILARITY
-            for band in range(int(np.argmax(one[0] == rows["bucket"].iloc[0]))):
-                todo &= one[:, band, None] != other[:, band]
-            numbers = np.unique(np.concatenate([*own["shingles"], *met["shingles"]]), return_inverse=True)[1]
-            parts = np.split(numbers, np.cumsum([*own_sizes, *sizes])[:-1])
-            own_parts, met_parts = parts[: len(own)], parts[len(own) :]
-            held = np.zeros(numbers.max() + 1, bool)
-            own_ids, met_ids = own["set_id"].to_numpy(), met["set_id"].to_numpy()
-            for i in np.flatnonzero(todo.any(axis=1)):
-                others = np.flatnonzero(todo[i])
-                held[own_parts[i]] = True
-                starts = np.cumsum(sizes[others]) - sizes[others]
-                common = np.add.reduceat(held[np.concatenate([met_parts[k] for k in others])], starts, dtype=np.int64)
-                held[own_parts[i]] = False
-                linked = others[common * 100 >= (own_sizes[i] + sizes[others] - common) * LEAST_SIMILARITY]
-                for k in linked[np.unique(of_met[linked], return_index=True)[1]]:
-                    found.append((own_ids[i], met_ids[k]))
+        if own.empty or met.empty:
+            return pd.DataFrame(found, columns=["a", "b"])
+        one, other = np.stack(own["bands"].to_numpy()), np.stack(met["bands"].to_numpy())
+        groups = pd.factorize(pd.concat([own["component"], met["component"]]))[0]
+        of_own, of_met = groups[: len(own)], groups[len(own) :]
+        own_sizes, sizes = (side["shingles"].map(len).to_numpy() for side in (own, met))
+        todo = of_own[:, None] != of_met
+        todo &= np.minimum.outer(own_sizes, sizes) * 100 >= np.maximum.outer(own_sizes, sizes) * LEAST_SIMILARITY
+        for band in range(int(np.argmax(one[0] == rows["bucket"].iloc[0]))):
+            todo &= one[:, band, None] != other[:, band]
+        own_rows, met_rows = np.flatnonzero(todo.any(axis=1)), np.flatnonzero(todo.any(axis=0))
+        if not len(own_rows):
+            return pd.DataFrame(found, columns=["a", "b"])
+        todo, of_met, own_sizes, sizes = todo[np.ix_(own_rows, met_rows)], of_met[met_rows], own_sizes[own_rows], sizes[met_rows]
+        own, met = own.iloc[own_rows], met.iloc[met_rows]
+        numbers = np.unique(np.concatenate([*own["shingles"], *met["shingles"]]), return_inverse=True)[1]
+        parts = np.split(numbers, np.cumsum([*own_sizes, *sizes])[:-1])
+        own_parts, met_parts = parts[: len(own)], parts[len(own) :]
+        held = np.zeros(numbers.max() + 1, bool)
+        own_ids, met_ids = own["set_id"].to_numpy(), met["set_id"].to_numpy()
+        for i in range(len(own)):
+            others = np.flatnonzero(todo[i])
+            held[own_parts[i]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            common = np.add.reduceat(held[np.concatenate([met_parts[k] for k in others])], starts, dtype=np.int64)
+            held[own_parts[i]] = False
+            share = common / (own_sizes[i] + sizes[others] - common)
+            best_first = np.argsort(-share, kind="stable")
+            linked = others[best_first[share[best_first] * 100 >= LEAST_SIMILARITY - 1e-9]]
+            for k in linked[np.unique(of_met[linked], return_index=True)[1]]:
+                found.append((own_ids[i], met_ids[k]))
         return pd.DataFrame(found, columns=["a", "b"])
 
     pairs = met_in_blocks(members, ["bucket"], "set_id", "stray", BLOCK_SETS)
@@ -208,9 +230,9 @@ def linked_sets(documents: DataFrame, signed: DataFrame, space: Workspace) -> Da
         .withColumn("stray", F.col("component") != F.col("main"))
         .select("bucket", "set_id", "component", "stray")
         .join(sets.select("set_id", "bands"), "set_id")
-        .join(full, "set_id")
+        .join(full.select("set_id", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("shingles")), "set_id")
     )
-    rest = space.write("other_links", links_between_groups(open_members))
+    rest = space.write("other_links", confirmed(links_between_groups(open_members).distinct(), full))
     return space.write("components", smallest_reachable(links.unionByName(rest), space))
 
 

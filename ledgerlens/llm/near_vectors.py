@@ -69,7 +69,7 @@ def joined_blocks(visiting: DataFrame, least: float) -> DataFrame:
     """
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        own, met = rows[rows["own"]], rows[~rows["own"]]
+        own, met = rows[rows["own"]], rows[rows["met"]]
         if own.empty or met.empty:
             return pd.DataFrame({"class_id": [], "linked": [], "reached": []}).astype("int64")
         links = unit_rows(matrix(own["vector"])) @ unit_rows(matrix(met["vector"])).T >= least
