@@ -3,6 +3,8 @@
 Every run of consecutive sentences that reaches a number of words is hashed, from
 each sentence on and up to each sentence. Runs found again anywhere in the
 collection are repeats; the first stays, and the sentences of all others go.
+Marks alone would leave long or unmarked text whole, so sentences are also cut at
+words that the text around them chooses, which are the same wherever it stands.
 Only hashes and positions are shuffled, and of those only repeated ones are
 looked at further.
 """
@@ -25,6 +27,11 @@ from ledgerlens.session import Workspace
 RUN_WORDS = 20
 #: A sentence ends after closing marks that a blank follows, after full-width marks, and with its line.
 SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
+#: A word with its closing full-width marks and the blanks after it.
+WORD = re.compile(r"[^\s。！？]*[。！？]*\s*")
+#: A sentence ends at least once in so many words, a power of two. Whatever surrounds
+#: them, two equal stretches of 4 * CUT_WORDS + RUN_WORDS words or more share a run.
+CUT_WORDS = 8
 
 #: Runs that a task hands back to Spark together.
 ROWS_AT_ONCE = 200_000
@@ -32,12 +39,33 @@ ROWS_AT_ONCE = 200_000
 RUN_SCHEMA = "row_key bigint, doc_id bigint, first int, last int, run bigint"
 
 
+def over_stretches(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (least or greatest) of every CUT_WORDS values in a row."""
+    width = 1
+    while width < CUT_WORDS:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    return values
+
+
+def cut_after(ranks: np.ndarray) -> np.ndarray:
+    """Places of the words that have the least rank in some stretch of CUT_WORDS words, and of all with rank 0."""
+    if len(ranks) < CUT_WORDS:
+        return np.flatnonzero(ranks == 0)
+    least = np.pad(over_stretches(ranks, np.minimum), CUT_WORDS - 1)
+    return np.flatnonzero(ranks == over_stretches(least, np.maximum))
+
+
 def sentences(text: str) -> tuple[list[int], list[str]]:
-    """Where each sentence starts, then the length of the text; and the sentences without outer blanks."""
-    bounds = [0, *(m.end() for m in SENTENCE_END.finditer(text))]
-    if bounds[-1] < len(text):
-        bounds.append(len(text))
-    return bounds, [text[a:b].strip() for a, b in zip(bounds, bounds[1:])]
+    """Where each sentence starts, then the length of the text; and the sentences with single blanks between words."""
+    words = WORD.findall(text)[:-1]  # the last match is empty
+    if not words:
+        return [0], []
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    ranks = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.strip, words)), np.uint64, len(words))
+    ranks[np.searchsorted(ends, [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)])] = 0
+    bounds = [0, *ends[cut_after(ranks)].tolist()]
+    return bounds, [" ".join(text[a:b].split()) for a, b in zip(bounds, bounds[1:])]
 
 
 def sentence_runs(parts: list[str], least: int) -> list[tuple[int, int]]:
@@ -85,7 +113,7 @@ def hashed_runs(documents: DataFrame, least: int) -> DataFrame:
                 _, parts = sentences(text)
                 runs = sentence_runs(parts, least)
                 places += runs
-                hashes += [xxhash.xxh3_64_intdigest("\n".join(parts[i : j + 1])) for i, j in runs]
+                hashes += [xxhash.xxh3_64_intdigest(" ".join(parts[i : j + 1])) for i, j in runs]
                 owners += [at] * len(runs)
                 if len(places) >= ROWS_AT_ONCE:
                     yield frame(batch, places, hashes, owners)
@@ -120,6 +148,9 @@ def remove_repeated_passages(documents: DataFrame, least: int = RUN_WORDS) -> Da
     in it that stand earlier in the collection: in a smaller doc_id, or before
     in the same text. A clashing column ``repeated_runs`` is replaced.
 
+    Sentences also end inside long or unmarked text (see CUT_WORDS), so a passage
+    is found wherever it starts; a few words at its edges may stay.
+
     Null texts stay null, and texts without a run of that length stay as they
     are. A text may end up empty. A null doc_id comes before all others. Rows
     that repeat both doc_id and text are one document and get one result.

@@ -47,6 +47,30 @@ def test_later_repeats_go_and_the_rest_stays(spark):
     assert got == sorted(wanted, key=str)
 
 
+def unmarked(rng, number):
+    return " ".join(f"w{rng.randrange(9999)}" for _ in range(number))
+
+
+def test_equal_stretches_share_a_run_whatever_surrounds_them():
+    rng = random.Random(5)
+    for _ in range(500):
+        passage, found = unmarked(rng, 51), []
+        for _ in range(2):
+            _, parts = rp.sentences(f"{unmarked(rng, rng.randrange(40))} {passage} {unmarked(rng, rng.randrange(40))}")
+            found.append({" ".join(parts[i : j + 1]) for i, j in rp.sentence_runs(parts, 20)})
+        assert found[0] & found[1]
+
+
+def test_a_passage_inside_unmarked_text_goes(spark):
+    rng = random.Random(6)
+    passage, own = unmarked(rng, 60), [unmarked(rng, 300) for _ in range(4)]
+    docs = spark.createDataFrame([(i, f"{own[i]} {passage} {own[i + 2]}") for i in range(2)], "doc_id long, text string")
+    first, second = (r["text"] for r in rp.remove_repeated_passages(docs).orderBy("doc_id").collect())
+    assert first == f"{own[0]} {passage} {own[2]}"
+    assert second.startswith(own[1]) and second.endswith(own[3])
+    assert len(second.split()) - 600 <= 60 - 20
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert rp.remove_repeated_passages(docs).collect() == []
