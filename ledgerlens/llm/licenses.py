@@ -3,8 +3,10 @@
 A license text compresses to almost nothing for someone who already holds it.
 Blocks of text that mention licensing are compressed with each known wording as
 a raw dictionary, and wordings are ranked by how much they save. Texts of one
-family save about the same, so the best few are then compared word by word: a
-difference in a telling word, like a version or a clause, rules a license out.
+family save about the same, so all that save anything are then compared word by
+word: a difference in a telling word, like a version or a clause, rules a license
+out. The words of a license that is found are set aside and the rest is searched
+again, so a block can state several.
 """
 
 from __future__ import annotations
@@ -65,10 +67,11 @@ TELLING = set(
 MENTION = r"(?i)licen[cs]e|copyright|creative commons|warrant|permission is hereby|redistribution"
 MENTIONED = re.compile(MENTION)
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+WORDING_WORDS = [WORD.findall(wording.lower()) for _, wording in WORDINGS]
 #: Lines without a mention that a block may span.
 GAP_LINES = 2
-#: Wordings compared word by word, best first; the share of their words that must be there.
-COMPARED, LEAST_WORDS = 4, 0.8
+#: Share of a wording's words that must be there.
+LEAST_WORDS = 0.8
 
 FOUND_SCHEMA = (
     "doc_id bigint, block int, text string, license string, nearest string, saved double, missing array<string>, added array<string>"
@@ -100,38 +103,67 @@ def compressors() -> list[zstandard.ZstdCompressor]:
     return [zstandard.ZstdCompressor(**options)] + [zstandard.ZstdCompressor(dict_data=b, **options) for b in books]
 
 
-def word_differences(wording: str, block: str) -> tuple[float, list[str], list[str]]:
-    """Share of a wording's words that the block has in order, those it lacks, and what it has between them."""
-    wanted, given = WORD.findall(wording.lower()), WORD.findall(block.lower())
-    same = [m for m in SequenceMatcher(None, wanted, given, autojunk=False).get_matching_blocks() if m.size]
+def word_differences(wanted: list[str], given: list[str]) -> tuple[int, list[str], list[str], slice]:
+    """How many words of a wording a block has in order, those it lacks, what it has between them, and where.
+
+    Only the surroundings of the longest common run count, so that other
+    statements in the block do not mix with this one.
+    """
+    run = SequenceMatcher(None, wanted, given, autojunk=False).find_longest_match()
+    room = len(wanted) // 4
+    start = max(0, run.b - run.a - room)
+    near = given[start : run.b - run.a + len(wanted) + room]
+    same = [m for m in SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks() if m.size]
     if not same:
-        return 0.0, wanted, []
+        return 0, wanted, [], slice(0, 0)
     kept = {i for m in same for i in range(m.a, m.a + m.size)}
     seen = {i for m in same for i in range(m.b, m.b + m.size)}
-    added = [given[i] for i in range(same[0].b, same[-1].b + same[-1].size) if i not in seen]
-    return len(kept) / len(wanted), [w for i, w in enumerate(wanted) if i not in kept], added
+    first, end = same[0].b, same[-1].b + same[-1].size
+    added = [near[i] for i in range(first, end) if i not in seen]
+    return len(kept), [w for i, w in enumerate(wanted) if i not in kept], added, slice(start + first, start + end)
 
 
 def telling(words: list[str]) -> bool:
     return any(w in TELLING or any(c.isdigit() for c in w) for w in words)
 
 
-def identify(block: str, tools: list[zstandard.ZstdCompressor]) -> tuple:
-    """License of a block or None, the nearest wording's license, what it saves, and the differences."""
-    sizes = [len(tool.compress(plain_words(block))) for tool in tools]
+def closest(given: list[str], tools: list[zstandard.ZstdCompressor]) -> tuple[tuple, slice]:
+    """The result of :func:`identify` for a block's words, and where the license stands in them."""
+    sizes = [len(tool.compress(" ".join(given).encode())) for tool in tools]
     ranked = sorted(range(len(WORDINGS)), key=lambda i: (sizes[i + 1], i))
-    compared = [(i, *word_differences(WORDINGS[i][1], block)) for i in ranked[:COMPARED]]
-    confirmed = [c for c in compared if c[1] >= LEAST_WORDS and not telling(c[2]) and not telling(c[3])]
-    best = confirmed[0] if confirmed else compared[0]
+    compared = [(i, *word_differences(WORDING_WORDS[i], given)) for i in ranked if i == ranked[0] or sizes[i + 1] < sizes[0]]
+    confirmed = [
+        c for c in compared if c[1] >= LEAST_WORDS * len(WORDING_WORDS[c[0]]) and not telling(c[2]) and not telling(c[3])
+    ]
+    best = max(confirmed, key=lambda c: c[1]) if confirmed else compared[0]
     name, saved = WORDINGS[best[0]][0], 1 - sizes[best[0] + 1] / sizes[0]
-    return name if confirmed else None, name, saved, best[2], best[3]
+    return (name if confirmed else None, name, saved, best[2], best[3]), best[4]
+
+
+def identify(block: str, tools: list[zstandard.ZstdCompressor]) -> tuple:
+    """License of a block or None, the nearest wording's license, what it saves, and the differences."""
+    return identify_all(block, tools)[0]
+
+
+def identify_all(block: str, tools: list[zstandard.ZstdCompressor]) -> list[tuple]:
+    """A result for each license that a block states, the longest statement first; one without a license if none."""
+    given, found = WORD.findall(block.lower()), {}
+    while True:
+        result, place = closest(given, tools)
+        if result[0] is None:
+            return list(found.values()) or [result]
+        found.setdefault(result[0], result)
+        given[place] = [""]  # keeps the words on both sides apart
+        if not any(given):
+            return list(found.values())
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
     """Find every passage that speaks of licensing, and which license it names.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns a row
-    for each passage: ``doc_id``, its number and text, the confirmed
+    for each license that a passage states, or one if it states none that is
+    known: ``doc_id``, the passage's number and text, the confirmed
     ``license`` or null, the ``nearest`` known license, the share of bytes that
     its wording ``saved``, and the words ``missing`` and ``added``. Null and
     empty texts and those that mention no licensing give no row. Repeated rows
@@ -142,9 +174,10 @@ def find_licenses(documents: DataFrame) -> DataFrame:
         tools = compressors()
         for batch in batches:
             rows = [
-                (doc_id, number, block, *identify(block, tools))
+                (doc_id, number, block, *result)
                 for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"])
                 for number, block in enumerate(mentioning_blocks(text))
+                for result in identify_all(block, tools)
             ]
             names = ["doc_id", "block", "text", "license", "nearest", "saved", "missing", "added"]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})

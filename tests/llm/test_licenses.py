@@ -21,6 +21,15 @@ def test_other_versions_and_licenses_are_not_confirmed():
     assert licenses.identify("He renewed his driving license at the office.", tools)[0] is None
 
 
+def test_a_block_can_state_several_licenses():
+    tools = licenses.compressors()
+    names = ["MIT", "Apache-2.0", "CC-BY-4.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"]
+    lines = [next(w for n, w in licenses.WORDINGS if n == name) for name in names]
+    for count in range(1, len(names) + 1):
+        found = licenses.identify_all("\n".join(lines[:count]), tools)
+        assert sorted(r[0] for r in found) == sorted(names[:count])
+
+
 def test_documents(spark):
     rows = [
         (1, "Some prose.\nReleased under the MIT License.\nMore prose.\n\n\n\nLicensed under CC BY 4.0."),
