@@ -20,6 +20,26 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} License as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+GNU_NOTICE = "This work is licensed under the GNU {kind} License, version {version}."
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_ADVERTISING = (
+    " All advertising materials mentioning features or use of this software must display the following acknowledgement: This "
+    "product includes software developed by the organization."
+)
+BSD_NAMES = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+
 #: Usual notices and text parts of common licenses, by SPDX identifier.
 WORDINGS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -29,26 +49,38 @@ WORDINGS = [
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
-    ),
+    ("BSD-2-Clause", "Released under the 2-Clause BSD License."),
+    ("BSD-2-Clause", BSD_START),
+    ("BSD-3-Clause", BSD_START + BSD_NAMES),
+    ("BSD-4-Clause", BSD_START + BSD_ADVERTISING + BSD_NAMES),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *(
+        (name, wording.format(work=work, kind=kind, version=version))
+        for name, work, kind, version in [
+            ("GPL-2.0", "program", "General Public", "2"),
+            ("GPL-3.0", "program", "General Public", "3"),
+            ("LGPL-2.1", "library", "Lesser General Public", "2.1"),
+            ("LGPL-3.0", "library", "Lesser General Public", "3"),
+            ("AGPL-3.0", "program", "Affero General Public", "3"),
+        ]
+        for wording in (GNU_NOTICE, GNU_HEADER)
+    ),
     (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version.",
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation.",
+    ),
+    ("ISC", "Released under the ISC License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     (
         "MIT",
@@ -60,14 +92,24 @@ WORDINGS = [
 ]
 #: Words that tell licenses of one family apart, besides everything with a digit.
 TELLING = set(
-    "affero apache attribution attribution-noncommercial attribution-noderivatives attribution-sharealike bsd by by-nc by-nd "
-    "by-sa by-nc-nd by-nc-sa gnu lesser mit mozilla".split()
+    "advertising affero apache attribution attribution-noncommercial attribution-noderivatives attribution-sharealike bsd by by-nc by-nd "
+    "by-sa by-nc-nd by-nc-sa endorse gnu isc lesser mit mozilla".split()
 )
 #: Lines that may belong to a license text.
-MENTION = r"(?i)licen[cs]e|copyright|creative commons|warrant|permission is hereby|redistribution"
+MENTION = (
+    r"(?i)licen[cs]e|copyright|creative commons|warrant|permission is hereby|redistribution|free software|permission to use, copy"
+    r"|is hereby granted|prior written permission|endorse or promote|list of conditions|materials provided"
+    r"|advertising materials|following acknowledge?ment"
+)
 MENTIONED = re.compile(MENTION)
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 WORDING_WORDS = [WORD.findall(wording.lower()) for _, wording in WORDINGS]
+#: A line that names licenses by identifier, alone or joined by AND, OR and brackets; WITH adds an exception.
+SPDX_PART = r"\(*[a-z0-9](?:[\w.-]*\w)?\+?\)*"
+SPDX_LINE = re.compile(rf"(?i)SPDX-License-Identifier:[ \t]*({SPDX_PART}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_PART})*)")
+SPDX_NAME = re.compile(r"(?i)\bWITH\s+\S+|\b(?:AND|OR)\b(?![\w.-])|([a-z0-9][\w.-]*)")
+#: What follows the license's own name where later versions are allowed or not.
+SPDX_VERSIONS = re.compile(r"(?i)-only$|-or-later$")
 #: Lines without a mention that a block may span.
 GAP_LINES = 2
 #: Share of a wording's words that must be there.
@@ -127,13 +169,25 @@ def telling(words: list[str]) -> bool:
     return any(w in TELLING or any(c.isdigit() for c in w) for w in words)
 
 
+def telling_added(wanted: list[str], added: list[str]) -> bool:
+    """Whether words between those of a wording change the license. "By" does not, nor do item numbers in a text without any."""
+    numbered = any(c.isdigit() for w in wanted for c in w)
+    return telling([w for w in added if w != "by" and (numbered or not (len(w) == 1 and w.isdigit()))])
+
+
+def spdx_names(block: str) -> tuple[list[str], str]:
+    """Licenses that a block names by SPDX identifier, and the block without those lines."""
+    names = [n for line in SPDX_LINE.findall(block) for n in SPDX_NAME.findall(line) if n]
+    return [SPDX_VERSIONS.sub("", n) for n in names], SPDX_LINE.sub("\n", block)
+
+
 def closest(given: list[str], tools: list[zstandard.ZstdCompressor]) -> tuple[tuple, slice]:
     """The result of :func:`identify` for a block's words, and where the license stands in them."""
     sizes = [len(tool.compress(" ".join(given).encode())) for tool in tools]
     ranked = sorted(range(len(WORDINGS)), key=lambda i: (sizes[i + 1], i))
     compared = [(i, *word_differences(WORDING_WORDS[i], given)) for i in ranked if i == ranked[0] or sizes[i + 1] < sizes[0]]
     confirmed = [
-        c for c in compared if c[1] >= LEAST_WORDS * len(WORDING_WORDS[c[0]]) and not telling(c[2]) and not telling(c[3])
+        c for c in compared if c[1] >= LEAST_WORDS * len(WORDING_WORDS[c[0]]) and not telling(c[2]) and not telling_added(WORDING_WORDS[c[0]], c[3])
     ]
     best = max(confirmed, key=lambda c: c[1]) if confirmed else compared[0]
     name, saved = WORDINGS[best[0]][0], 1 - sizes[best[0] + 1] / sizes[0]
@@ -147,7 +201,10 @@ def identify(block: str, tools: list[zstandard.ZstdCompressor]) -> tuple:
 
 def identify_all(block: str, tools: list[zstandard.ZstdCompressor]) -> list[tuple]:
     """A result for each license that a block states, the longest statement first; one without a license if none."""
-    given, found = WORD.findall(block.lower()), {}
+    names, rest = spdx_names(block)
+    given, found = WORD.findall(rest.lower()), {name: (name, name, None, [], []) for name in names}
+    if found and not given:
+        return list(found.values())
     while True:
         result, place = closest(given, tools)
         if result[0] is None:
@@ -165,7 +222,8 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     for each license that a passage states, or one if it states none that is
     known: ``doc_id``, the passage's number and text, the confirmed
     ``license`` or null, the ``nearest`` known license, the share of bytes that
-    its wording ``saved``, and the words ``missing`` and ``added``. Null and
+    its wording ``saved``, and the words ``missing`` and ``added``. SPDX
+    identifiers are taken as they stand, without "-only" or "-or-later", and save null. Null and
     empty texts and those that mention no licensing give no row. Repeated rows
     give their passages each.
     """

@@ -14,13 +14,80 @@ def test_other_versions_and_licenses_are_not_confirmed():
     for text, nearest in [
         ("Licensed under the Apache License, Version 1.1.", "Apache-2.0"),
         ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-4.0"),
-        ("This work is licensed under the GNU Affero General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under the GNU Affero General Public License, version 4.", "AGPL-3.0"),
     ]:
         found = licenses.identify(text, tools)
         assert found[0] is None and found[1] == nearest
     assert licenses.identify("He renewed his driving license at the office.", tools)[0] is None
 
 
+GNU = """This {0} is free software{3} you can redistribute it and/or modify
+it under the terms of the GNU {1} License as published by
+the Free Software Foundation{4} either version {2} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {1} License for more details."""
+BSD = """Copyright (c) 2020, Example
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+   This product includes software developed by the organization.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED."""
+ISC = """Copyright (c) 2020, Example
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE."""
+
+
+def test_published_texts():
+    tools = licenses.compressors()
+    for text, names in [
+        (GNU.format("program", "General Public", "2", ";", ";"), {"GPL-2.0"}),
+        (GNU.format("program", "General Public", "3", ":", ","), {"GPL-3.0"}),
+        (GNU.format("library", "Lesser General Public", "2.1", ";", ";"), {"LGPL-2.1"}),
+        (GNU.format("program", "Lesser General Public", "3", ":", ","), {"LGPL-3.0"}),
+        (GNU.format("program", "Affero General Public", "3", ":", ","), {"AGPL-3.0"}),
+        (BSD + BSD_END, {"BSD-2-Clause"}),
+        (BSD + BSD_NAMES + BSD_END, {"BSD-3-Clause"}),
+        (BSD + BSD_ADVERTISING + BSD_NAMES.replace("3.", "4.") + BSD_END, {"BSD-4-Clause"}),
+        (ISC, {"ISC"}),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", {"AGPL-3.0"}),
+        ("# SPDX-License-Identifier: MIT", {"MIT"}),
+        ("SPDX-License-Identifier: Apache-2.0 Copyright 2020 Example", {"Apache-2.0"}),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */", {"GPL-2.0", "BSD-3-Clause"}),
+    ]:
+        blocks = licenses.mentioning_blocks(text)
+        assert {r[0] for b in blocks for r in licenses.identify_all(b, tools)} - {None} == names, text
+
+
 def test_a_block_can_state_several_licenses():
     tools = licenses.compressors()
     names = ["MIT", "Apache-2.0", "CC-BY-4.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"]
