@@ -47,9 +47,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shard and place of every document, shards near equal in bytes."""
-    return sharding.shard_documents(read(spark, root, "documents"), SHARDS).selectExpr(
+def balanced_shards(spark: SparkSession, root: str, map_folder: str | None = None) -> DataFrame:
+    """Shard and place of every document, shards near equal in bytes; ``map_folder`` keeps the map for later runs."""
+    return sharding.shard_documents(read(spark, root, "documents"), SHARDS, map_folder=map_folder).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "virtual_slot"
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import Workspace
@@ -82,9 +82,36 @@ def rebalanced_map(owner: dict[int, int], totals: dict[int, int], shards: int) -
         held[empty] += totals[slot]
 
 
-def stored_map(space: Workspace, version: int, owner: dict[int, int], totals: DataFrame) -> DataFrame:
+def stored_versions(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Number of the latest whole map in a folder, and of the latest that was begun; 0 for none."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    begun = {}
+    for entry in files.listStatus(root) if files.exists(root) else []:
+        name, _, number = entry.getPath().getName().partition("=")
+        if name == "version" and number.isdigit():
+            begun[int(number)] = entry.getPath()
+    # A map is one file, which appears when it is whole.
+    whole = (v for v in sorted(begun, reverse=True) if any(f.getPath().getName().startswith("part-") for f in files.listStatus(begun[v])))
+    return next(whole, 0), max(begun, default=0)
+
+
+def next_map(spark: SparkSession, folder: str, totals: DataFrame, shards: int, slots: int) -> DataFrame:
+    """Edit the latest map in a folder for new totals, or plan the first, and store the result as the next version."""
+    loads = {r["virtual_slot"]: r["bytes"] for r in totals.collect()}
+    latest, begun = stored_versions(spark, folder)
+    if not latest:
+        return stored_map(spark, folder, begun + 1, first_map(loads, shards, slots), totals)
+    rows = spark.read.schema(MAP_SCHEMA).parquet(f"{folder}/version={latest}").collect()
+    if len(rows) != slots:
+        raise ValueError(f"the map in {folder} has {len(rows)} slots, not {slots}")
+    owner = {r["virtual_slot"]: r["shard"] for r in rows}
+    return stored_map(spark, folder, begun + 1, rebalanced_map(owner, loads, shards), totals)
+
+
+def stored_map(spark: SparkSession, folder: str, version: int, owner: dict[int, int], totals: DataFrame) -> DataFrame:
     """Store one version of the slot map with what each slot held when it was made."""
-    rows = space.spark.createDataFrame(sorted(owner.items()), "virtual_slot int, shard int")
+    rows = spark.createDataFrame(sorted(owner.items()), "virtual_slot int, shard int")
     full = rows.join(totals, "virtual_slot", "left").select(
         F.lit(version).alias("version"),
         "virtual_slot",
@@ -92,10 +119,12 @@ def stored_map(space: Workspace, version: int, owner: dict[int, int], totals: Da
         F.coalesce("bytes", F.lit(0)).alias("bytes"),
         F.coalesce("records", F.lit(0)).alias("records"),
     )
-    return space.write(f"slot_map/version={version}", full.coalesce(1))
+    path = f"{folder}/version={version}"
+    full.coalesce(1).write.parquet(path)
+    return spark.read.schema(MAP_SCHEMA).parquet(path)
 
 
-def shard_documents(documents: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
     """Put every document into one of ``shards`` shards with near-equal bytes.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -103,6 +132,11 @@ def shard_documents(documents: DataFrame, shards: int, slots: int = SLOTS) -> Da
     bytes, the unsigned CRC-32 of its UTF-8 text, its fixed virtual slot, and
     its shard with the place there, counted from 0 without gaps.
 
+    ``map_folder`` is a lasting folder for the slot map. Its latest version is
+    edited for the documents and shards given and stored as the next, so most
+    documents keep their shard when the table or the number of shards changes.
+    Without it every call plans anew, and most documents can change shard.
+
     A null text counts as empty, with checksum 0. Rows that repeat
     are records of their own and share a virtual slot. An empty table gives
     no rows.
@@ -116,8 +150,7 @@ def shard_documents(documents: DataFrame, shards: int, slots: int = SLOTS) -> Da
         ),
     )
     totals = space.write("totals", slot_totals(records).coalesce(1))
-    loads = {r["virtual_slot"]: r["bytes"] for r in totals.collect()}
-    owner = stored_map(space, 1, first_map(loads, shards, slots), totals)
+    owner = next_map(space.spark, map_folder or f"{space.folder}/slot_map", totals, shards, slots)
 
     # A record's place is its place in its slot after the slots before it in the
     # shard; only slots are put in order across the shard.

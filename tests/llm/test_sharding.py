@@ -1,5 +1,7 @@
 import zlib
 
+import pytest
+
 from ledgerlens.llm import sharding
 
 
@@ -18,6 +20,20 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.shard_documents(docs.limit(0), 7).collect() == []
 
 
+def test_a_lasting_map_keeps_most_documents_in_place(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('x', cast(id * 37 % 90 AS int)) AS text")
+    folder, runs = str(tmp_path / "map"), []
+    for number, shards in [(3000, 7), (4000, 7), (4000, 8)]:
+        out = sharding.shard_documents(docs.where(f"doc_id < {number}"), shards, 512, folder).collect()
+        runs.append({r["doc_id"]: r["shard"] for r in out})
+        assert set(runs[-1].values()) == set(range(shards))
+    for before, after in zip(runs, runs[1:]):
+        assert sum(after[d] != shard for d, shard in before.items()) < 0.25 * len(before)
+    assert sharding.stored_versions(spark, folder) == (3, 3)
+    with pytest.raises(ValueError):
+        sharding.shard_documents(docs, 8, 256, folder)
+
+
 def test_an_edited_map_moves_few_slots():
     totals = {s: 100 + s % 13 for s in range(512)}
     before = sharding.first_map(totals, 8, 512)
