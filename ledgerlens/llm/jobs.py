@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     licenses,
@@ -13,6 +14,7 @@ from ledgerlens.llm import (
     packing,
     quality,
     repeated_passages,
+    secret_scan,
     sharding,
     url_rules,
 )
@@ -88,3 +90,16 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Passages on licensing in all documents, with the license that they name."""
     return licenses.find_licenses(read(spark, root, "documents"))
+
+
+def found_secrets(spark: SparkSession, root: str, ledger_folder: str | None = None) -> DataFrame:
+    """Places of all secrets in every document; a ``ledger_folder`` spares later runs what this one scans."""
+    found = secret_scan.find_secrets(read(spark, root, "documents"), ledger_folder)
+    general = ["assign", "access", "hex"]
+    return found.select(
+        "doc_id",
+        *[secret_scan.kind_count(kind).alias(f"n_{kind}") for kind in general],
+        F.sha2(secret_scan.span_list(general), 256).alias("base_sha256"),
+        secret_scan.span_list().alias("spans"),
+        "blob",
+    )
