@@ -34,9 +34,9 @@ WINDOW = (50, 95)
 #: Rows from which the split points are chosen. Ranges and leaves cover all rows.
 TREE_SAMPLE = 20_000
 BRANCHES = 8
-#: Rows of a leaf, about, and rows and questions that are compared in one task, at most or nearly.
-LEAF_ROWS, BLOCK_ROWS, BLOCK_ASKED = 4_000, 8_000, 4_000
-#: Rows compared at once, which bounds the memory of a task.
+#: Most rows of a leaf, about, and rows and anchors that are compared in one task, at most or nearly.
+LEAF_ROWS, BLOCK_ROWS, BLOCK_ASKED = 8_000, 8_000, 4_000
+#: Anchors compared at once, which bounds the memory of a task.
 ASKED_AT_ONCE = 128
 #: Whole numbers up to this are exact as doubles.
 MOST_EXACT = 2**53
@@ -44,7 +44,7 @@ MOST_EXACT = 2**53
 ROUNDING = 1e-7
 
 RANGE_SCHEMA = "node int, point int, branch int, least double, greatest double"
-FOUND_SCHEMA = "ask_id bigint, vec_id bigint, score bigint"
+FOUND_SCHEMA = "anchor_id bigint, window int, vec_id bigint, score bigint"
 
 
 def whole(vectors: pd.Series, dimensions: int) -> np.ndarray:
@@ -201,21 +201,25 @@ class Index:
         return ranges
 
     def first_in_windows(self, asked: DataFrame, same_label: bool, number: int, name: str) -> DataFrame:
-        """For each question, the rows with the highest scores in its window: ``ask_id, vec_id, score``, ``number`` at most.
+        """For each anchor and window, the ``number`` rows with the highest scores: ``anchor_id, window, vec_id, score, rank``.
 
-        ``asked`` has ``ask_id, anchor_id, label, embedding, low, high``. Looks into the
-        leaf of each anchor first, and then into all that could hold better rows.
+        ``asked`` has ``anchor_id, label, embedding, lows, highs``, the windows being numbered
+        from 0. Looks into the leaf of each anchor first, and then into all that could hold
+        better rows.
         """
-        asked = self.space.write(f"{name}_asked", asked)
-        near = self.space.write(f"{name}_near", self.searched(self.visits(asked, True), same_label, number))
-        worst = near.groupBy("ask_id").agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("found"))
-        enough = worst.where(F.col("found") >= number).select("ask_id", "worst")
-        rest = asked.join(enough, "ask_id", "left").withColumn("low", F.coalesce("worst", "low")).drop("worst")
-        far = self.searched(self.visits(rest, False), same_label, number)
-        return self.space.write(f"{name}_found", best(near.unionByName(far), number))
+        near = self.space.write(f"{name}_near", self.searched(asked, True, same_label, number, name))
+        enough = near.groupBy("anchor_id", "window").agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("found"))
+        enough = enough.where(F.col("found") >= number).groupBy("anchor_id")
+        reached = enough.agg(F.map_from_entries(F.collect_list(F.struct("window", "worst"))).alias("reached"))
+        lows = F.transform("lows", lambda low, window: F.coalesce(F.col("reached")[window], low))
+        rest = asked.join(reached, "anchor_id", "left").withColumn("lows", lows).drop("reached")
+        far = self.searched(rest, False, same_label, number, name)
+        order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
+        ranked = near.unionByName(far).withColumn("rank", F.row_number().over(order))
+        return self.space.write(f"{name}_found", ranked.where(F.col("rank") <= number))
 
     def visits(self, asked: DataFrame, own_leaf: bool) -> DataFrame:
-        """Each question once for each leaf to look into: that of its anchor, or all others that matter."""
+        """Each anchor once for each leaf to look into: its own, or all others that matter."""
         tree, placed, ranges, square = self.tree, self.placer(), self.ranges, self.square
         dimensions = self.dimensions
 
@@ -228,9 +232,10 @@ class Index:
                 rows = np.column_stack([whole(batch["embedding"], dimensions), np.zeros(len(batch))])
                 around = (rows**2).sum(axis=1) + square
                 slack = ROUNDING * np.sqrt(around + square)
-                nearest = np.sqrt(np.maximum(0, around - 2.0 * batch["high"])) - slack
-                farthest = np.sqrt(np.maximum(0, around - 2.0 * batch["low"])) + slack
-                there = tree.reached(rows, nearest.to_numpy(), farthest.to_numpy(), ranges)
+                there = np.zeros((len(batch), tree.leaves), bool)
+                for low, high in zip(np.stack(batch["lows"]).T, np.stack(batch["highs"]).T):
+                    nearest, farthest = (np.sqrt(np.maximum(0, around - 2.0 * score)) for score in (high, low))
+                    there |= tree.reached(rows, nearest - slack, farthest + slack, ranges) & (low <= high)[:, None]
                 there[np.arange(len(batch)), own] = False
                 row, leaf = np.nonzero(there)
                 yield batch.iloc[row].assign(leaf=leaf.astype(np.int32))
@@ -238,32 +243,32 @@ class Index:
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in asked.schema)
         return asked.mapInPandas(visit, f"{schema}, leaf int")
 
-    def searched(self, visits: DataFrame, same_label: bool, number: int) -> DataFrame:
-        """The best rows of each block of a leaf for each question that visits it."""
+    def searched(self, asked: DataFrame, own_leaf: bool, same_label: bool, number: int, name: str) -> DataFrame:
+        """The best rows of each block of a leaf for each window of the anchors that visit it."""
         dimensions = self.dimensions
 
         def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-            found = [pd.DataFrame({"ask_id": [], "vec_id": [], "score": []}).astype("int64")]
-            if len(rows) and len(asked):
-                rows = rows.sort_values("vec_id")
-                ids, labels, vectors = rows["vec_id"].to_numpy(), rows["label"].to_numpy(), whole(rows["embedding"], dimensions)
-                for start in range(0, len(asked), ASKED_AT_ONCE):
-                    some = asked.iloc[start : start + ASKED_AT_ONCE]
-                    scores = whole(some["embedding"], dimensions) @ vectors.T
-                    scores = np.clip(scores, -MOST_EXACT, MOST_EXACT).astype(np.int64)
-                    fits = (labels == some["label"].to_numpy()[:, None]) == same_label
-                    fits &= ids != some["anchor_id"].to_numpy()[:, None]
-                    fits &= (scores >= some["low"].to_numpy()[:, None]) & (scores <= some["high"].to_numpy()[:, None])
-                    for ask_id, score, fit in zip(some["ask_id"], scores, fits):
-                        places = np.flatnonzero(fit)
+            found = []
+            rows = rows.sort_values(["label", "vec_id"])
+            ids, labels, vectors = rows["vec_id"].to_numpy(), rows["label"].to_numpy(), whole(rows["embedding"], dimensions)
+            for start in range(0, len(asked) if len(rows) else 0, ASKED_AT_ONCE):
+                some = asked.iloc[start : start + ASKED_AT_ONCE]
+                scores = np.clip(whole(some["embedding"], dimensions) @ vectors.T, -MOST_EXACT, MOST_EXACT)
+                first, last = (np.searchsorted(labels, some["label"], side) for side in ("left", "right"))
+                for anchor, score, lows, highs, a, b in zip(some["anchor_id"], scores, some["lows"], some["highs"], first, last):
+                    high_enough = np.flatnonzero(score >= lows.min())
+                    of_label = (high_enough >= a) & (high_enough < b)
+                    fit = high_enough[(of_label == same_label) & (ids[high_enough] != anchor)]
+                    for window, (low, high) in enumerate(zip(lows, highs)):
+                        places = fit[(score[fit] >= low) & (score[fit] <= high)]
                         if len(places) > number:
-                            least = np.partition(score[places], -number)[-number]
-                            places = places[score[places] >= least]
-                        places = places[np.argsort(-score[places], kind="stable")[:number]]
-                        found.append(pd.DataFrame({"ask_id": ask_id, "vec_id": ids[places], "score": score[places]}))
-            return pd.concat(found)
+                            places = places[score[places] >= np.partition(score[places], -number)[-number]]
+                        places = places[np.lexsort((ids[places], -score[places]))[:number]]
+                        found += [(anchor, window, ids[k], int(score[k])) for k in places]
+            return pd.DataFrame(found, columns=["anchor_id", "window", "vec_id", "score"])
 
-        visits = self.space.write(f"visits_{self.next_number()}", visits)
+        name = f"{name}_{'own' if own_leaf else 'other'}_leaves"
+        visits = self.space.write(name, self.visits(asked, own_leaf))
         crowds = visits.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ASKED).cast("int").alias("crowds"))
         dealt = crowds.join(self.blocks, "leaf")
 
@@ -276,19 +281,9 @@ class Index:
         key = ["leaf", "block", "crowd"]
         rows = self.rows.join(dealt, "leaf").select("*", own("vec_id", "blocks").alias("block"), each("crowds").alias("crowd"))
         dealt = dealt.withColumnsRenamed({"blocks": "of_blocks", "crowds": "of_crowds"})
-        asked = visits.join(dealt, "leaf").select("*", each("of_blocks").alias("block"), own("ask_id", "of_crowds").alias("crowd"))
+        asked = visits.join(dealt, "leaf").select("*", each("of_blocks").alias("block"), own("anchor_id", "of_crowds").alias("crowd"))
         return rows.groupBy(key).cogroup(asked.groupBy(key)).applyInPandas(search, FOUND_SCHEMA)
 
-    def next_number(self) -> int:
-        self.searches = getattr(self, "searches", 0) + 1
-        return self.searches
-
-
-def best(found: DataFrame, number: int) -> DataFrame:
-    """The ``number`` highest scores of each question with their ``rank``, equal scores by vec_id."""
-    order = Window.partitionBy("ask_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= number)
-
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame) -> DataFrame:
     """Find rows that are nearly as close to an anchor as its positives, but have another label.
@@ -316,29 +311,22 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame) -> DataFrame:
 
     named = anchors.where(usable).groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("of"))
     named = space.write("anchors", named.select(F.col("vec_id").alias("anchor_id"), "of.label", "of.embedding"))
-    anywhere = [F.lit(-MOST_EXACT).alias("low"), F.lit(MOST_EXACT).alias("high")]
-    asked = named.select(F.col("anchor_id").alias("ask_id"), "anchor_id", "label", "embedding", *anywhere)
-    positives = index.first_in_windows(asked, True, POSITIVES, "positives")
-
-    pairs = positives.select(
-        F.col("ask_id").alias("anchor_id"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"), F.col("rank").alias("place")
-    ).where("positive_score >= 0")
-    # Positives of an anchor with the same score have the same negatives.
-    windows = pairs.select("anchor_id", "positive_score").distinct()
-    windows = space.write("windows", windows.withColumn("ask_id", F.monotonically_increasing_id()))
-    asked = windows.join(named, "anchor_id").select(
-        "ask_id",
-        "anchor_id",
-        "label",
-        "embedding",
-        F.expr(f"({WINDOW[0]} * positive_score + 99) div 100").alias("low"),
-        F.expr(f"({WINDOW[1]} * positive_score) div 100").alias("high"),
+    anywhere = [F.array(F.lit(-MOST_EXACT)).alias("lows"), F.array(F.lit(MOST_EXACT)).alias("highs")]
+    found = index.first_in_windows(named.select("*", *anywhere), True, POSITIVES, "positives")
+    positives = space.write(
+        "positives",
+        found.select("anchor_id", (F.col("rank") - 1).alias("window"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")),
     )
-    negatives = index.first_in_windows(asked, False, NEGATIVES, "negatives")
-    return (
-        negatives.join(windows, "ask_id")
-        .join(pairs, ["anchor_id", "positive_score"])
-        .select(
-            "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
-        )
+
+    # A positive with a negative score has an empty window, which ends before it starts.
+    low = F.expr(f"if(positive_score < 0, {MOST_EXACT}, ({WINDOW[0]} * positive_score + 99) div 100)")
+    high = F.expr(f"if(positive_score < 0, 0, ({WINDOW[1]} * positive_score) div 100)")
+    windows = positives.groupBy("anchor_id").agg(F.array_sort(F.collect_list(F.struct("window", low.alias("low"), high.alias("high")))).alias("of"))
+    # Every anchor gets the same number of windows; those it lacks are empty.
+    missing = F.array_repeat(F.struct(F.lit(0).alias("window"), F.lit(MOST_EXACT).alias("low"), F.lit(0).cast("bigint").alias("high")), POSITIVES)
+    windows = windows.select("anchor_id", F.slice(F.concat("of", missing), 1, POSITIVES).alias("of"))
+    asked = named.join(windows.select("anchor_id", F.col("of.low").alias("lows"), F.col("of.high").alias("highs")), "anchor_id")
+    negatives = index.first_in_windows(space.write("asked", asked), False, NEGATIVES, "negatives")
+    return negatives.join(positives, ["anchor_id", "window"]).select(
+        "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )
