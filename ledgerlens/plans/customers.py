@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import checks, cleaning, profiling, segmentation, trends
+from ledgerlens.functions.text import STRIP_PATTERN
+from ledgerlens.operators import cancellations, checks, cleaning, profiling, repurchase, segmentation, trends
 from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, stored_report
 from ledgerlens.session import cut_lineage
 
@@ -128,6 +129,18 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return trends.cohort_retention(cleaning.identified_sales(clean_lines(spark, root)))
 
 
+def cancelled_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every cancellation line with the sale that it undoes."""
+    return cancellations.cancelled_sales(clean_lines(spark, root))
+
+
+def repurchase_scores(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each customer's chance to buy again within 56 days, stored with the score of an earlier model on days it had not seen."""
+    identified = cut_lineage(cleaning.identified_sales(clean_lines(spark, root)))
+    tables = {"customers": repurchase.repurchase_scores(identified), "held_out": repurchase.held_out_score(identified)}
+    return stored_report(spark, "repurchase_scores", tables, "customers", output)
+
+
 # Reference SQL (DuckDB).
 
 _IDENTIFIED = """
@@ -275,3 +288,21 @@ SELECT
   (SELECT max(MedianRecency) FROM prof) AS LeastActiveMedianRecency
 """
 )
+
+CANCELLED_SALES_SQL = (
+    CLEAN_LINES_CTE
+    + f"""
+, coded AS (SELECT * REPLACE (upper(regexp_replace(StockCode, '{STRIP_PATTERN}', '', 'g')) AS StockCode) FROM clean),
+cancelled AS (SELECT *, row_number() OVER () AS line FROM coded WHERE TransactionType = 'Cancellation'),
+traced AS (
+  SELECT c.line, s.InvoiceNo, s.InvoiceDate
+  FROM cancelled c JOIN coded s
+    ON s.TransactionType = 'Sale' AND s.CustomerID = c.CustomerID AND s.StockCode = c.StockCode
+    AND s.InvoiceDate <= c.InvoiceDate AND s.Quantity >= -c.Quantity AND c.Quantity < 0
+  QUALIFY row_number() OVER (PARTITION BY c.line ORDER BY s.InvoiceDate DESC, s.InvoiceNo) = 1
+)
+SELECT c.InvoiceNo, c.InvoiceDate, c.StockCode, c.CustomerID, c.Quantity,
+  t.InvoiceNo AS SaleInvoiceNo, t.InvoiceDate AS SaleInvoiceDate
+FROM cancelled c LEFT JOIN traced t USING (line)
+"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import baskets, checks, graph, trends
+from ledgerlens.operators import baskets, checks, graph, recommendations, trends
 from ledgerlens.functions.text import STRIP_PATTERN
 from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, lines_with_copies, stored_report
 from ledgerlens.session import cut_lineage
@@ -197,6 +197,13 @@ def product_community_trends(spark: SparkSession, root: str) -> DataFrame:
     return trends.community_trends(clean_lines(spark, root), graph.louvain(_giant(spark, root), seed=42))
 
 
+def customer_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Products that each known customer has not bought yet, tied most strongly to what they did buy."""
+    bought = recommendations.purchases(lines_with_copies(spark, root))
+    labels = baskets.product_labels(_baskets(spark, root))
+    return recommendations.recommend_products(bought, _edges(spark, root), labels, n)
+
+
 # Reference SQL (DuckDB).
 
 
@@ -433,3 +440,25 @@ SELECT CAST(ts.Threshold AS BIGINT) AS Threshold, CAST(coalesce(Nodes, 0) AS BIG
 FROM ts LEFT JOIN per ON per.Threshold = ts.Threshold LEFT JOIN ec ON ec.Threshold = ts.Threshold
 """
 )
+
+CUSTOMER_RECOMMENDATIONS_SQL = (
+    CLEAN_LINES_CTE
+    + _BASKETS
+    + f"""
+, edges AS (SELECT * FROM pairs WHERE Weight >= 100),
+ties AS (SELECT ProductA AS s, ProductB AS d, Weight FROM edges UNION ALL SELECT ProductB, ProductA, Weight FROM edges),
+bought AS (
+  SELECT DISTINCT CustomerID, upper(regexp_replace(StockCode, '{STRIP_PATTERN}', '', 'g')) AS StockCode
+  FROM clean WHERE TransactionType = 'Sale' AND CustomerID IS NOT NULL
+),
+scored AS (
+  SELECT b.CustomerID, t.d AS StockCode, CAST(sum(t.Weight) AS BIGINT) AS Score
+  FROM bought b JOIN ties t ON t.s = b.StockCode
+  WHERE NOT EXISTS (SELECT 1 FROM bought o WHERE o.CustomerID = b.CustomerID AND o.StockCode = t.d)
+  GROUP BY 1, 2
+)
+SELECT CustomerID, CAST(row_number() OVER (PARTITION BY CustomerID ORDER BY Score DESC, StockCode) AS INTEGER) AS Rank,
+  StockCode, Label, Score
+FROM scored JOIN labels USING (StockCode) QUALIFY Rank <= 10
+"""
+)
