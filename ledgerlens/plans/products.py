@@ -212,7 +212,7 @@ def _recursive(sql: str) -> str:
     return sql.replace("WITH raw_distinct", "WITH RECURSIVE raw_distinct", 1)
 
 
-_BASKETS = f"""
+BASKETS_CTE = f"""
 , baskets AS (
   SELECT InvoiceNo, upper(regexp_replace(StockCode, '{STRIP_PATTERN}', '', 'g')) AS StockCode,
          min(Description) AS Description
@@ -267,11 +267,11 @@ SELECT *, (SELECT max(SharedInvoices) FROM grid) AS MatrixMax FROM grid
 """
 )
 
-MERCHANDISE_BASKETS_SQL = CLEAN_LINES_CTE + _BASKETS + "SELECT * FROM baskets"
+MERCHANDISE_BASKETS_SQL = CLEAN_LINES_CTE + BASKETS_CTE + "SELECT * FROM baskets"
 
 BASKET_INCIDENCE_SQL = (
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + """
 SELECT InvoiceNo, list_sort(list(StockCode)) AS Products, CAST(count(*) AS INTEGER) AS Size,
   (SELECT count(DISTINCT InvoiceNo) FROM baskets) AS TotalInvoices,
@@ -281,13 +281,13 @@ FROM baskets GROUP BY InvoiceNo
 """
 )
 
-PRODUCT_PAIR_COUNTS_SQL = CLEAN_LINES_CTE + _BASKETS + "SELECT * FROM pairs"
+PRODUCT_PAIR_COUNTS_SQL = CLEAN_LINES_CTE + BASKETS_CTE + "SELECT * FROM pairs"
 
-PRODUCT_LABELS_SQL = CLEAN_LINES_CTE + _BASKETS + "SELECT * FROM labels"
+PRODUCT_LABELS_SQL = CLEAN_LINES_CTE + BASKETS_CTE + "SELECT * FROM labels"
 
 STRONGEST_PAIRS_SQL = (
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + """
 SELECT CAST(row_number() OVER (ORDER BY Weight DESC, ProductA, ProductB) AS INTEGER) AS Rank,
   p.ProductA, p.ProductB, p.Weight, la.Label AS LabelA, lb.Label AS LabelB
@@ -324,11 +324,11 @@ giant AS (
 )
 """
 
-PRODUCT_GRAPH_EDGES_SQL = CLEAN_LINES_CTE + _BASKETS + ", edges AS (SELECT * FROM pairs WHERE Weight >= 100) SELECT * FROM edges"
+PRODUCT_GRAPH_EDGES_SQL = CLEAN_LINES_CTE + BASKETS_CTE + ", edges AS (SELECT * FROM pairs WHERE Weight >= 100) SELECT * FROM edges"
 
-CONNECTED_COMPONENTS_SQL = _recursive(CLEAN_LINES_CTE + _BASKETS + _GRAPH + "SELECT * FROM comps")
+CONNECTED_COMPONENTS_SQL = _recursive(CLEAN_LINES_CTE + BASKETS_CTE + _GRAPH + "SELECT * FROM comps")
 
-GIANT_COMPONENT_SQL = _recursive(CLEAN_LINES_CTE + _BASKETS + _GRAPH + "SELECT * FROM giant")
+GIANT_COMPONENT_SQL = _recursive(CLEAN_LINES_CTE + BASKETS_CTE + _GRAPH + "SELECT * FROM giant")
 
 _GIANT_DEGREES = """
 , gd AS (
@@ -341,7 +341,7 @@ fc AS (SELECT StockCode, substr(StockCode, 1, 1) AS Community FROM gd)
 
 MODULARITY_SQL = _recursive(
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + _GRAPH
     + _GIANT_DEGREES
     + """
@@ -361,7 +361,7 @@ FROM d LEFT JOIN w_in USING (Community)
 
 COMMUNITY_GRAPH_SQL = _recursive(
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + _GRAPH
     + _GIANT_DEGREES
     + """
@@ -379,7 +379,7 @@ FROM bt JOIN sz sa ON sa.Community = CommunityA JOIN sz sb ON sb.Community = Com
 
 NORMALIZED_LAPLACIAN_SQL = _recursive(
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + _GRAPH
     + _GIANT_DEGREES
     + """
@@ -393,7 +393,7 @@ JOIN gd da ON da.StockCode = s JOIN gd db ON db.StockCode = d
 
 GRAPH_SUMMARY_SQL = _recursive(
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + _GRAPH
     + _GIANT_DEGREES
     + """
@@ -418,7 +418,7 @@ SELECT (SELECT count(*) FROM comps) AS Nodes, (SELECT count(*) FROM edges) AS Ed
 
 THRESHOLD_SWEEP_SQL = _recursive(
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + """
 , ts AS (SELECT * FROM (VALUES (50), (75), (100), (150), (200), (300)) AS t(Threshold)),
 te AS (SELECT CAST(Threshold AS BIGINT) AS Threshold, ProductA, ProductB FROM pairs JOIN ts ON Weight >= Threshold),
@@ -443,7 +443,7 @@ FROM ts LEFT JOIN per ON per.Threshold = ts.Threshold LEFT JOIN ec ON ec.Thresho
 
 CUSTOMER_RECOMMENDATIONS_SQL = (
     CLEAN_LINES_CTE
-    + _BASKETS
+    + BASKETS_CTE
     + f"""
 , edges AS (SELECT * FROM pairs WHERE Weight >= 100),
 ties AS (SELECT ProductA AS s, ProductB AS d, Weight FROM edges UNION ALL SELECT ProductB, ProductA, Weight FROM edges),

@@ -49,14 +49,14 @@ def resent_row_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-_PARSED = f"""
+PARSED_LINES_CTE = f"""
 WITH man AS (SELECT DISTINCT file_name, exported_at, sheet_name, declared_rows FROM workbook_files),
 held AS (
   SELECT file_name, exported_at, sheet_name, count(DISTINCT row_number) AS n FROM workbook_rows GROUP BY ALL
 ),
 valid AS (
-  SELECT m.file_name, m.exported_at, m.sheet_name FROM man m JOIN held h USING (file_name, exported_at, sheet_name)
-  WHERE h.n = m.declared_rows
+  SELECT m.file_name, m.exported_at, m.sheet_name FROM man m LEFT JOIN held h USING (file_name, exported_at, sheet_name)
+  WHERE coalesce(h.n, 0) = m.declared_rows
 ),
 latest AS (SELECT * FROM valid QUALIFY exported_at = max(exported_at) OVER (PARTITION BY file_name)),
 cur AS (
@@ -107,13 +107,13 @@ good AS (
 """
 
 INGEST_WORKBOOK_EXPORTS_SQL = (
-    _PARSED
+    PARSED_LINES_CTE
     + "SELECT file_name, row_number, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, "
     "Country FROM good"
 )
 
 RESENT_ROW_DEDUP_SQL = (
-    _PARSED
+    PARSED_LINES_CTE
     + """
 SELECT file_name, row_number, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
 FROM good
@@ -125,7 +125,7 @@ QUALIFY row_number() OVER (
 
 # Daily per-country totals of the ingested lines.
 DAILY_COUNTRY_SALES_SQL = (
-    _PARSED
+    PARSED_LINES_CTE
     + """
 SELECT Country, CAST(InvoiceDate AS DATE) AS Date, count(*) AS Lines, count(DISTINCT InvoiceNo) AS Invoices,
   CAST(sum(CAST(CAST(Quantity AS DOUBLE) * UnitPrice AS DECIMAL(28,4))) AS DOUBLE) AS NetAmount

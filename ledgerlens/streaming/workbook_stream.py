@@ -79,6 +79,15 @@ def daily_country_sales(partials: DataFrame) -> DataFrame:
     )
 
 
+def staged_files(batch: DataFrame, epoch_id: int, staging: str) -> tuple[DataFrame, DataFrame]:
+    """Stage a batch of sheet rows; returns all rows staged so far of the files it touches, and the names of these."""
+    _overwrite_partitions(batch.withColumn("_epoch", F.lit(int(epoch_id))), staging, "file_name", "_epoch")
+    everything = batch.sparkSession.read.parquet(staging)
+    touched = everything.where(F.col("_epoch") == int(epoch_id)).select("file_name").distinct()
+    staged = everything.join(touched, "file_name", "left_semi").drop("_epoch")
+    return staged.dropDuplicates(["file_name", "exported_at", "row_number"]), touched
+
+
 def make_batch_handler(spark: SparkSession, manifest: DataFrame, store: WorkbookStore):
     """The ``foreachBatch`` function that stages a batch and upserts the files it touched."""
     manifest = manifest.select("file_name", "exported_at", "sheet_name", "declared_rows").distinct()
@@ -86,15 +95,7 @@ def make_batch_handler(spark: SparkSession, manifest: DataFrame, store: Workbook
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        staged_batch = batch.withColumn("_epoch", F.lit(int(epoch_id)))
-        _overwrite_partitions(staged_batch, store.staging, "file_name", "_epoch")
-        everything = spark.read.parquet(store.staging)
-        touched = everything.where(F.col("_epoch") == int(epoch_id)).select("file_name").distinct()
-        staged = (
-            everything.join(touched, "file_name", "left_semi")
-            .drop("_epoch")
-            .dropDuplicates(["file_name", "exported_at", "row_number"])
-        )
+        staged, touched = staged_files(batch, epoch_id, store.staging)
         files = manifest.join(touched, "file_name", "left_semi")
         lines, quarantine = workbooks.ingest_workbook_exports(staged, files)
         lines = lines.cache()
