@@ -1,18 +1,18 @@
 """Comparing the members of a group with each other, in blocks of bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def met_in_blocks(members: DataFrame, key: list[str], identity: str, own: str, most: int) -> DataFrame:
+def met_in_blocks(members: DataFrame, key: list[str], identity: str, own: str, most: int, weight: Column | None = None) -> DataFrame:
     """Deal each group's members into blocks, so that those marked ``own`` meet all others once.
 
     Returns the members with ``own_block``, ``met_block``, ``own`` and ``met``:
     each group and pair of blocks is one task, whose own rows are to be
     compared with its met rows; a row may be both. However large a group is, a
-    task holds about twice ``most`` rows.
+    task holds about twice ``most`` rows, or twice that sum of their ``weight``.
     """
-    blocks = members.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("blocks"))
+    blocks = members.groupBy(key).agg(F.ceil((F.count(F.lit(1)) if weight is None else F.sum(weight)) / most).cast("int").alias("blocks"))
     dealt = members.withColumnRenamed(own, "is_own").join(blocks, key)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(identity), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -7,10 +7,12 @@ hash, and an empty bin borrows from a bin that a fixed random walk finds
 rows of a band of the signature share a bucket.
 
 Within a bucket every set is compared with one hub only, so the number of pairs
-grows with the number of sets and not with its square. That joins nearly all
-groups. Where a bucket still holds several, the sets outside its largest group
-are compared with all others there, in blocks of bounded size that return one
-link for each group that a set joins.
+grows with the number of sets and not with its square: first with the hub that it
+meets most often, and with its other hubs only if they are not joined by then. That
+joins nearly all groups. Where a bucket still holds several, the sets outside its
+largest group are compared with all others there, in blocks of bounded size. A
+first round compares one byte for each bin of the signatures, so that full sets are
+only sent where a link is likely.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.links import smallest_reachable
 from ledgerlens.llm.blocks import met_in_blocks
+from ledgerlens.llm.row_filter import split_rows
 from ledgerlens.session import Workspace
 
 SHINGLE_WORDS = 5
@@ -32,11 +35,14 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 75
 #: Two sets at the least similarity share none of these bands once in 4 million times.
 BANDS, BAND_ROWS = 40, 4
-BLOCK_SETS = 2_000
-#: Size of the filter for the texts whose full sets are needed; 64 of them are one row.
-FILTER_BITS = 2**24
-
-SIGNATURE_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, set_id binary, bands array<bigint>"
+#: Shingles that a block holds about, each set counting as LEAST_WEIGHT at least.
+BLOCK_SHINGLES, LEAST_WEIGHT = 2_000_000, 1_000
+#: Linked sets agree on fewer of their signatures' bins once in millions; smaller sets are always compared in full.
+LIKELY_SHARE, SMALL_SET = 0.58, 200
+#: Leading bits of a shingle that sets are first compared by.
+SHORT_BITS = 32
+
+SIGNATURE_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, set_id binary, bands array<bigint>, sketch binary"
 SET_SCHEMA = "set_id binary, shingles array<bigint>"
 LINK_SCHEMA = "a binary, b binary"
 
@@ -73,8 +79,8 @@ def band_walks(seed: int = 1) -> np.ndarray:
     return np.random.default_rng(seed).permuted(np.tile(np.arange(bins), (bins, 1)), axis=1).T
 
 
-def band_keys(shingles: np.ndarray, walks: np.ndarray) -> np.ndarray:
-    """Bucket of each band of a set that is not empty."""
+def band_keys(shingles: np.ndarray, walks: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Bucket of each band of a set that is not empty, and the last byte of each bin."""
     bins = len(walks)
     edges = np.arange(bins, dtype=np.uint64) * np.uint64(2**64 // bins)
     first = np.searchsorted(shingles, edges)
@@ -86,7 +92,7 @@ def band_keys(shingles: np.ndarray, walks: np.ndarray) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(BAND_ROWS):
         keys = scrambled(keys * ODD + rows[:, k])
-    return keys.view(np.int64)
+    return keys.view(np.int64), rows.astype(np.uint8).tobytes()
 
 
 def signatures(documents: DataFrame) -> DataFrame:
@@ -99,10 +105,10 @@ def signatures(documents: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 found = shingle_set(text)
                 if len(found):
-                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(found, walks)))
+                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), *band_keys(found, walks)))
                 else:
-                    rows.append((0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands"])
+                    rows.append((0, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "sketch"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             out.insert(1, "row_key", batch["row_key"])
             yield out
@@ -123,17 +129,8 @@ def shingle_sets(documents: DataFrame, signed: DataFrame, wanted: DataFrame, spa
             ids = [xxhash.xxh3_128_digest(x.tobytes()) for x in found]
             yield pd.DataFrame({"set_id": ids, "shingles": [x.view(np.int64) for x in found]})
 
-    # A bitmap of fixed size first drops most other texts where they are read.
-    slot = F.pmod(F.col("row_key"), F.lit(FILTER_BITS))
-    word, bit = F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(row_key, {FILTER_BITS}) % 64 as int))")
-    bitmap = space.write("bitmap", rows.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    texts = (
-        documents.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
-        .withColumn("word", word)
-        .join(F.broadcast(bitmap), "word")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-        .join(rows, "row_key", "left_semi")
-    )
+    texts = documents.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
+    texts = split_rows(texts, rows, space)[0].join(rows, "row_key", "left_semi")
     return texts.select("text").mapInPandas(build, SET_SCHEMA).dropDuplicates(["set_id"])
 
 
@@ -151,14 +148,48 @@ def similar_size(one: str, other: str):
     return F.least(one, other) * 100 >= F.greatest(one, other) * LEAST_SIMILARITY
 
 
-def links_between_groups(members: DataFrame) -> DataFrame:
-    """The closest link from every ``stray`` set to each group that it has one to in its bucket.
+def open_pairs(own: pd.DataFrame, met: pd.DataFrame) -> np.ndarray:
+    """Which sets of two blocks of a bucket are to be compared: other groups, similar sizes, and no bucket in common before this one."""
+    one, other = np.stack(own["bands"].to_numpy()), np.stack(met["bands"].to_numpy())
+    groups = pd.factorize(pd.concat([own["component"], met["component"]]))[0]
+    own_sizes, sizes = own["n_shingles"].to_numpy(), met["n_shingles"].to_numpy()
+    todo = groups[: len(own), None] != groups[len(own) :]
+    todo &= np.minimum.outer(own_sizes, sizes) * 100 >= np.maximum.outer(own_sizes, sizes) * LEAST_SIMILARITY
+    for band in range(int(np.argmax(one[0] == own["bucket"].iloc[0]))):
+        todo &= one[:, band, None] != other[:, band]
+    return todo
+
+
+def likely_members(members: DataFrame) -> DataFrame:
+    """The members of each bucket that may be linked to another group there: ``bucket, set_id``."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        own, met = rows[rows["own"]], rows[rows["met"]]
+        if own.empty or met.empty:
+            return rows[["bucket", "set_id"]].iloc[:0]
+        todo = open_pairs(own, met)
+        one, other = (np.frombuffer(b"".join(side["sketch"]), np.uint8).reshape(len(side), -1) for side in (own, met))
+        small = met["n_shingles"].to_numpy() < SMALL_SET
+        for i in np.flatnonzero(todo.any(axis=1)):
+            others = np.flatnonzero(todo[i])
+            agreed = (other[others] == one[i]).mean(axis=1)
+            todo[i, others] = (agreed >= LIKELY_SHARE) | small[others]
+        return pd.concat([own[todo.any(axis=1)], met[todo.any(axis=0)]])[["bucket", "set_id"]].drop_duplicates()
+
+    light = members.select("bucket", "set_id", "component", "stray", "bands", "sketch", "n_shingles")
+    pairs = met_in_blocks(light, ["bucket"], "set_id", "stray", BLOCK_SHINGLES // LEAST_WEIGHT)
+    found = pairs.groupBy("bucket", "own_block", "met_block").applyInPandas(compare, "bucket bigint, set_id binary")
+    return found.distinct()
+
+
+def links_between_groups(members: DataFrame, every: bool = False) -> DataFrame:
+    """The closest link from each ``stray`` set to each other group in its bucket, or ``every`` link.
 
-    ``members`` has ``bucket, set_id, component, bands, shingles, stray``. Two
-    sets that share several buckets are compared in the first of them. The
-    shingles are cut to 32 bits to halve what is shuffled. Chance matches can
-    only add to what two sets share, so no link is missed; the ones found are
-    to be confirmed on the full sets.
+    ``members`` has ``bucket, set_id, component, bands, n_shingles, shingles,
+    stray``. Two sets that share several buckets are compared in the first of them.
+    The shingles are cut short to halve what is shuffled. Chance matches can only
+    add to what two sets share, so a true link is always among those over the
+    threshold, but may not be the closest: all are to be confirmed on the full sets.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -166,19 +197,13 @@ def links_between_groups(members: DataFrame) -> DataFrame:
         found: list[tuple[bytes, bytes]] = []
         if own.empty or met.empty:
             return pd.DataFrame(found, columns=["a", "b"])
-        one, other = np.stack(own["bands"].to_numpy()), np.stack(met["bands"].to_numpy())
-        groups = pd.factorize(pd.concat([own["component"], met["component"]]))[0]
-        of_own, of_met = groups[: len(own)], groups[len(own) :]
-        own_sizes, sizes = (side["shingles"].map(len).to_numpy() for side in (own, met))
-        todo = of_own[:, None] != of_met
-        todo &= np.minimum.outer(own_sizes, sizes) * 100 >= np.maximum.outer(own_sizes, sizes) * LEAST_SIMILARITY
-        for band in range(int(np.argmax(one[0] == rows["bucket"].iloc[0]))):
-            todo &= one[:, band, None] != other[:, band]
+        todo = open_pairs(own, met)
         own_rows, met_rows = np.flatnonzero(todo.any(axis=1)), np.flatnonzero(todo.any(axis=0))
         if not len(own_rows):
             return pd.DataFrame(found, columns=["a", "b"])
-        todo, of_met, own_sizes, sizes = todo[np.ix_(own_rows, met_rows)], of_met[met_rows], own_sizes[own_rows], sizes[met_rows]
-        own, met = own.iloc[own_rows], met.iloc[met_rows]
+        todo, own, met = todo[np.ix_(own_rows, met_rows)], own.iloc[own_rows], met.iloc[met_rows]
+        of_met = pd.factorize(met["component"])[0]
+        own_sizes, sizes = own["n_shingles"].to_numpy(), met["n_shingles"].to_numpy()
         numbers = np.unique(np.concatenate([*own["shingles"], *met["shingles"]]), return_inverse=True)[1]
         parts = np.split(numbers, np.cumsum([*own_sizes, *sizes])[:-1])
         own_parts, met_parts = parts[: len(own)], parts[len(own) :]
@@ -193,11 +218,13 @@ def links_between_groups(members: DataFrame) -> DataFrame:
             share = common / (own_sizes[i] + sizes[others] - common)
             best_first = np.argsort(-share, kind="stable")
             linked = others[best_first[share[best_first] * 100 >= LEAST_SIMILARITY - 1e-9]]
-            for k in linked[np.unique(of_met[linked], return_index=True)[1]]:
-                found.append((own_ids[i], met_ids[k]))
+            if not every:
+                linked = linked[np.unique(of_met[linked], return_index=True)[1]]
+            found += [(own_ids[i], met_ids[k]) for k in linked]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    pairs = met_in_blocks(members, ["bucket"], "set_id", "stray", BLOCK_SETS)
+    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
+    pairs = met_in_blocks(members, ["bucket"], "set_id", "stray", BLOCK_SHINGLES, weight)
     return pairs.groupBy("bucket", "own_block", "met_block").applyInPandas(compare, LINK_SCHEMA)
 
 
@@ -214,10 +241,16 @@ def linked_sets(documents: DataFrame, signed: DataFrame, space: Workspace) -> Da
     middle = members.groupBy("set_id").agg(F.sum("held").alias("weight"))
     hubs = members.join(middle, "set_id").groupBy("bucket").agg(F.max(F.struct("weight", "set_id", "n_shingles")).alias("hub"))
     pairs = members.join(hubs, "bucket").where(F.col("set_id") != F.col("hub.set_id"))
-    pairs = pairs.where(similar_size("n_shingles", "hub.n_shingles")).select(
-        F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")
+    pairs = pairs.where(similar_size("n_shingles", "hub.n_shingles"))
+    pairs = space.write(
+        "hub_pairs", pairs.groupBy(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count(F.lit(1)).alias("met"))
     )
-    links = space.write("hub_links", confirmed(pairs.distinct(), full))
+    closest = pairs.groupBy("a").agg(F.max(F.struct("met", "b")).alias("best")).select("a", "best.b")
+    links = space.write("closest_links", confirmed(closest, full))
+    named = space.write("closest_components", smallest_reachable(links, space))
+    apart = pairs.join(named.toDF("a", "of_a"), "a", "left").join(named.toDF("b", "of_b"), "b", "left")
+    apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    links = links.unionByName(space.write("hub_links", confirmed(space.write("apart", apart), full)))
     components = space.write("hub_components", smallest_reachable(links, space))
 
     grouped = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -228,11 +261,20 @@ def linked_sets(documents: DataFrame, signed: DataFrame, space: Workspace) -> Da
     open_members = (
         grouped.join(mixed, "bucket")
         .withColumn("stray", F.col("component") != F.col("main"))
-        .select("bucket", "set_id", "component", "stray")
-        .join(sets.select("set_id", "bands"), "set_id")
-        .join(full.select("set_id", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("shingles")), "set_id")
+        .select("bucket", "set_id", "component", "stray", "n_shingles")
+        .join(sets.select("set_id", "bands", "sketch"), "set_id")
     )
-    rest = space.write("other_links", confirmed(links_between_groups(open_members).distinct(), full))
+    likely = space.write("likely", likely_members(open_members))
+    short = F.transform("shingles", lambda x: F.shiftright(x, 64 - SHORT_BITS).cast("int")).alias("shingles")
+    open_members = open_members.drop("sketch").join(likely, ["bucket", "set_id"], "left_semi").join(full.select("set_id", short), "set_id")
+    found = space.write("found", links_between_groups(open_members).distinct())
+    rest = space.write("other_links", confirmed(found, full))
+    # Where chance gave a set its closest link, its other links count as well. That is rare.
+    refused = space.write("refused", found.join(rest, ["a", "b"], "left_anti").select(F.col("a").alias("set_id")).distinct())
+    if not refused.isEmpty():
+        retried = open_members.join(refused.withColumn("again", F.lit(True)), "set_id", "left")
+        retried = retried.withColumn("stray", F.col("stray") & F.col("again").isNotNull()).drop("again")
+        rest = rest.unionByName(confirmed(links_between_groups(retried, every=True).distinct(), full))
     return space.write("components", smallest_reachable(links.unionByName(rest), space))
 
 

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.row_filter import split_rows
 from ledgerlens.session import Workspace
 
 #: Labelled documents that the text model is fitted on at most.
@@ -95,15 +96,15 @@ def style_weights(style: np.ndarray, good: np.ndarray, ridge: float = 1e-3) -> n
     """Logistic regression by Newton's method, the constant first."""
     rows = np.hstack([np.ones((len(style), 1)), style])
     weights, penalty = np.zeros(rows.shape[1]), np.full(rows.shape[1], ridge * len(rows))
-    for _ in range(50):  # converges in about ten steps
+    for _ in range(1000):  # converges in about ten steps
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (chance - good) + penalty * weights
         curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
-            break
-    return weights
+            return weights
+    raise ArithmeticError("the weights of the text model do not settle")
 
 
 def word_odds(words: pd.Series, harmful: np.ndarray, usual: float) -> np.ndarray:
@@ -244,8 +245,14 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, host: str, path
     """The rows of ``documents`` that :func:`judge_documents` keeps, columns as they were."""
     space = Workspace(documents.sparkSession, "quality")
     evidence = text_evidence(F.col("text"), fit_text_model(documents, labels), space)
-    places = [F.col(host).alias("host"), F.col(path).alias("path")]
-    chances = space.write("evidence", documents.select(*places, evidence.alias("evidence")))
-    shares = place_shares(chances.withColumn("chance", 1 / (1 + F.exp(-F.col("evidence.good")))), space)
-    rows = documents.select(F.struct("*").alias("document"), *places, evidence.alias("evidence"))
-    return _judged(rows, shares).where("kept").select(*[F.col("document")[c].alias(c) for c in documents.columns])
+    key = F.xxhash64("doc_id", "text", host, path).alias("row_key")
+    rows = documents.select("doc_id", key, F.col(host).alias("host"), F.col(path).alias("path"), evidence.alias("evidence"))
+    rows = space.write("evidence", rows)
+    shares = place_shares(rows.withColumn("chance", 1 / (1 + F.exp(-F.col("evidence.good")))), space)
+    judged = _judged(rows, shares).where(~F.coalesce("kept", F.lit(False)))
+    rejected = space.write("rejected", judged.select(F.col("row_key").alias("of_row"), F.col("doc_id").alias("of_document")).distinct())
+    texts = documents.select(F.struct("*").alias("document"), key)
+    held, others = split_rows(texts, rejected.select(F.col("of_row").alias("row_key")), space)
+    same = (F.col("row_key") == F.col("of_row")) & F.col("document.doc_id").eqNullSafe(F.col("of_document"))
+    kept = held.join(rejected, same, "left_anti").unionByName(others)
+    return kept.select(*[F.col("document")[c].alias(c) for c in documents.columns])

@@ -6,7 +6,7 @@ collection are repeats; the first stays, and the sentences of all others go.
 Marks alone would leave long or unmarked text whole, so sentences are also cut at
 words that the text around them chooses, which are the same wherever it stands.
 Only hashes and positions are shuffled, and of those only repeated ones are
-looked at further.
+looked at further. Then texts with repeats are shuffled once, and no others.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from ledgerlens.llm.row_filter import split_rows
 from ledgerlens.session import Workspace
 
 #: A run ends with the sentence that brings it to this many words.
@@ -33,10 +33,14 @@ WORD = re.compile(r"[^\s。！？]*[。！？]*\s*")
 #: them, two equal stretches of 4 * CUT_WORDS + RUN_WORDS words or more share a run.
 CUT_WORDS = 8
 
-#: Runs that a task hands back to Spark together.
-ROWS_AT_ONCE = 200_000
+#: A repeated stretch within one sentence is only removed from this many words on, so that common phrases stay.
+LONE_WORDS = 30
 
-RUN_SCHEMA = "row_key bigint, doc_id bigint, first int, last int, run bigint"
+#: Runs, and texts, that a task hands back to Spark together.
+RUNS_AT_ONCE, TEXTS_AT_ONCE = 20_000, 500
+
+#: 96 bits name a run: among ten trillion runs, two different ones share a name once in a thousand times.
+RUN_SCHEMA = "row_key bigint, doc_id bigint, first int, last int, run bigint, check int"
 
 
 def over_stretches(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
@@ -95,53 +99,75 @@ def sentence_runs(parts: list[str], least: int) -> list[tuple[int, int]]:
     return sorted(runs)
 
 
-def frame(batch: pd.DataFrame, places: list, hashes: list, owners: list) -> pd.DataFrame:
-    """Rows of RUN_SCHEMA for runs of the documents numbered ``owners``."""
-    out = batch[["row_key", "doc_id"]].iloc[owners].reset_index(drop=True).astype({"doc_id": "Int64"})
-    out[["first", "last"]] = np.array(places, np.int32)
-    out["run"] = np.array(hashes, np.uint64).view(np.int64)
-    return out
-
-
 def hashed_runs(documents: DataFrame, least: int) -> DataFrame:
     """Hash of every sentence run of every document."""
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
+    names = [part.split()[0] for part in RUN_SCHEMA.split(", ")]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types)], names)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for key, doc_id, text in zip(*batch.columns):
+                _, parts = sentences(text.as_py())
+                key, doc_id = key.as_py(), doc_id.as_py()
+                for i, j in sentence_runs(parts, least):
+                    name = xxhash.xxh3_128_digest(" ".join(parts[i : j + 1]))
+                    rows.append((key, doc_id, i, j, int.from_bytes(name[:8], signed=True), int.from_bytes(name[8:12], signed=True)))
+                if len(rows) >= RUNS_AT_ONCE:
+                    yield table(rows)
+                    rows = []
+        if rows:
+            yield table(rows)
+
+    return documents.where("text IS NOT NULL").select("row_key", "doc_id", "text").mapInArrow(find, RUN_SCHEMA)
+
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def without_repeats(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
+    """A text without the passages that repeated ``runs`` cover, and how many of the runs lie in them.
+
+    A passage is several sentences, or LONE_WORDS words.
+    """
+    bounds, parts = sentences(text)
+    covered = np.zeros(len(parts) + 2, bool)
+    for run in runs:
+        covered[run["first"] + 1 : run["last"] + 2] = True
+    edges = np.flatnonzero(covered[1:] != covered[:-1])
+    of_sentence = np.searchsorted([m.end() for m in SENTENCE_END.finditer(text)], bounds[:-1], side="right")
+    keep = np.ones(len(parts), bool)
+    for start, end in zip(edges[::2], edges[1::2]):
+        several = of_sentence[start] != of_sentence[end - 1]
+        keep[start:end] = not several and sum(len(p.split()) for p in parts[start:end]) < LONE_WORDS
+    kept = "".join(text[bounds[i] : bounds[i + 1]] for i in np.flatnonzero(keep))
+    return kept, sum(not keep[run["first"]] for run in runs)
+
+
+def cleaned(rows: DataFrame, text_column: str) -> DataFrame:
+    """``rows`` without the passages that their last column, ``runs``, covers; it becomes the number of removed runs."""
+    at, columns = rows.columns.index(text_column), [f"c{i}" for i in range(len(rows.columns))]
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, hashes, owners = [], [], []
-            for at, text in enumerate(batch["text"]):
-                _, parts = sentences(text)
-                runs = sentence_runs(parts, least)
-                places += runs
-                hashes += [xxhash.xxh3_64_intdigest(" ".join(parts[i : j + 1])) for i, j in runs]
-                owners += [at] * len(runs)
-                if len(places) >= ROWS_AT_ONCE:
-                    yield frame(batch, places, hashes, owners)
-                    places, hashes, owners = [], [], []
-            if places:
-                yield frame(batch, places, hashes, owners)
-
-    return documents.where("text IS NOT NULL").select("row_key", "doc_id", "text").mapInPandas(find, RUN_SCHEMA)
-
-
-@F.pandas_udf(StringType())
-def without_sentences(text: pd.Series, runs: pd.Series) -> pd.Series:
-    """Each text without the sentences of its ``runs``; null runs leave it as it is."""
-
-    def clean(text, runs):
-        if text is None or runs is None:
-            return text
-        bounds, parts = sentences(text)
-        keep = np.ones(len(parts), bool)
-        for run in runs:
-            keep[run["first"] : run["last"] + 1] = False
-        return "".join(text[bounds[i] : bounds[i + 1]] for i in np.flatnonzero(keep))
-
-    return pd.Series([clean(t, r) for t, r in zip(text, runs)], dtype=object)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = []
+                for text, runs in zip(part.column(at), part.column(part.num_columns - 1)):
+                    text, runs = text.as_py(), runs.as_py()
+                    found.append(without_repeats(text, runs) if runs else (text, 0))
+                arrays = [*part.columns[:-1], pa.array([n for _, n in found], pa.int32())]
+                arrays[at] = pa.array([t for t, _ in found], part.schema.field(at).type)
+                yield pa.RecordBatch.from_arrays(arrays, columns)
+
+    # Numbered names, since columns of the caller may be called anything.
+    schema = ", ".join(f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(rows.schema.fields[:-1]))
+    out = rows.toDF(*columns).mapInArrow(clean, f"{schema}, {columns[-1]} int")
+    return out.toDF(*rows.columns)
 
 
 def remove_repeated_passages(documents: DataFrame, least: int = RUN_WORDS) -> DataFrame:
-    """Remove the sentences of every repeated run of ``least`` words or more but the first.
+    """Remove every passage that stands earlier in the collection, found by repeated runs of ``least`` words or more.
 
     Takes any table with ``doc_id`` and ``text`` and returns all its rows and
     columns, ``text`` cleaned, and ``repeated_runs``, the number of runs found
@@ -149,7 +175,8 @@ def remove_repeated_passages(documents: DataFrame, least: int = RUN_WORDS) -> Da
     in the same text. A clashing column ``repeated_runs`` is replaced.
 
     Sentences also end inside long or unmarked text (see CUT_WORDS), so a passage
-    is found wherever it starts; a few words at its edges may stay.
+    is found wherever it starts; a few words at its edges may stay. A single short
+    sentence, or a part of one, stays however common it is.
 
     Null texts stay null, and texts without a run of that length stay as they
     are. A text may end up empty. A null doc_id comes before all others. Rows
@@ -158,19 +185,21 @@ def remove_repeated_passages(documents: DataFrame, least: int = RUN_WORDS) -> Da
     space = Workspace(documents.sparkSession, "passages")
     key = F.xxhash64("doc_id", "text")
     runs = space.write("runs", hashed_runs(documents.select("doc_id", "text", key.alias("row_key")), least))
-    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("run")
-    again = space.write("again", runs.join(space.write("repeated", repeated), "run"))
+    name = ["run", "check"]
+    repeated = runs.groupBy(*name).agg(F.count(F.lit(1)).alias("found")).where("found > 1").select(*name)
+    again = space.write("again", runs.join(space.write("repeated", repeated), name))
     space.drop("runs")
     place = F.struct("doc_id", "row_key", "first")
-    first = space.write("first", again.groupBy("run").agg(F.min(place).alias("kept")))
-    later = again.join(first, "run").where(~place.eqNullSafe(F.col("kept")))
+    first = space.write("first", again.groupBy(*name).agg(F.min(place).alias("kept")))
+    later = again.join(first, name).where(~place.eqNullSafe(F.col("kept")))
     covered = space.write(
-        "covered", later.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+        "covered", later.groupBy("row_key", "doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     )
-    rows = documents.select(F.struct("*").alias("document"), key.alias("row_key")).join(covered, "row_key", "left")
-    columns = [
-        without_sentences(F.col("document.text"), F.col("runs")).alias("text") if c == "text" else F.col("document")[c].alias(c)
-        for c in documents.columns
-        if c != "repeated_runs"
-    ]
-    return rows.select(*columns, F.when(F.col("runs").isNull(), 0).otherwise(F.size("runs")).alias("repeated_runs"))
+    kept = [c for c in documents.columns if c != "repeated_runs"]
+    rows = documents.select(F.struct(*kept).alias("document"), key.alias("row_key"))
+    held, others = split_rows(rows, covered.select("row_key"), space)
+    covered = covered.withColumnsRenamed({"row_key": "of_row", "doc_id": "of_document"})
+    same = (F.col("row_key") == F.col("of_row")) & F.col("document.doc_id").eqNullSafe(F.col("of_document"))
+    columns = [F.col("document")[c].alias(c) for c in kept]
+    held = cleaned(held.join(covered, same, "left").select(*columns, F.col("runs").alias("repeated_runs")), "text")
+    return held.unionByName(others.select(*columns, F.lit(0).alias("repeated_runs")))

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.row_filter import split_rows
 from ledgerlens.session import Workspace
 
 
@@ -57,8 +58,6 @@ RULES = [
     Rule("url_login", 1, re.compile(r"(?<=://)[^\s:/@]{1,64}:[^\s:/@]{6,128}(?=@)")),
 ]
 
-#: Size of the filter for rows that may not need a scan.
-FILTER_BITS = 2**24
 #: Tasks over which the rows of one text are spread.
 SPREAD = 32
 
@@ -96,19 +95,13 @@ def unscanned(documents: DataFrame, rows: DataFrame, ledger: DataFrame, names: C
     missing = F.when(F.col("known").isNull(), names).otherwise(F.array_except(names, "known"))
     blobs = space.write("blobs", blobs.select("blob", "row_key", missing.alias("missing"), F.col("known").isNull().alias("new")))
 
-    # Texts are large, so most rows that need a scan get it where they are read. A filter of
-    # fixed size tells them apart from copies and known texts; only what it holds back is joined.
-    slot = F.pmod(F.col("row_key"), F.lit(FILTER_BITS))
-    word, bit = F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(row_key, {FILTER_BITS}) % 64 as int))")
+    # Texts are large, so most rows that need a scan get it where they are read; copies and known texts are joined.
     others = rows.join(blobs.where("new").select("row_key"), "row_key", "left_anti").select("row_key")
     others = others.unionByName(rows.groupBy("row_key").count().where("count > 1").select("row_key"))
-    held = space.write("held", others.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    texts = documents.withColumn("word", word).join(F.broadcast(held), "word", "left")
-    is_held = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
-    direct = texts.where(~is_held).select("blob", "text", names.alias("missing"))
+    held, direct = split_rows(documents, others, space)
     todo = blobs.where(F.size("missing") > 0).select("row_key", "missing")
-    joined = texts.where(is_held).join(todo, "row_key").dropDuplicates(["row_key"])
-    return direct.unionByName(joined.select("blob", "text", "missing"))
+    joined = held.join(todo, "row_key").dropDuplicates(["row_key"])
+    return direct.select("blob", "text", names.alias("missing")).unionByName(joined.select("blob", "text", "missing"))
 
 
 def find_secrets(documents: DataFrame, ledger_folder: str | None = None, rules: list[Rule] = RULES) -> DataFrame:

@@ -38,8 +38,11 @@ def variants(rng, base, number, edits):
     return out
 
 
-@pytest.mark.parametrize("edits", [2, 5])
-def test_groups_match_comparing_every_two(spark, edits):
+@pytest.mark.parametrize("edits, bits", [(2, 32), (5, 32), (5, 12)])
+def test_groups_match_comparing_every_two(spark, monkeypatch, edits, bits):
+    """With 12 bits, chance gives many sets false links that are closer than their true ones."""
+    monkeypatch.setattr(near_copies, "SHORT_BITS", bits)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 40_000)
     rng = random.Random(edits)
     texts = []
     for g in range(4):

@@ -71,6 +71,50 @@ def test_a_passage_inside_unmarked_text_goes(spark):
     assert len(second.split()) - 600 <= 60 - 20
 
 
+def first_come(texts):
+    """Plain removal: sentence runs are looked up in a dict of those seen before, in order of the ids."""
+    seen, out = set(), {}
+    for doc_id in sorted(texts):
+        text = texts[doc_id]
+        bounds, parts = rp.sentences(text)
+        ends, gone, number = [m.end() for m in rp.SENTENCE_END.finditer(text)], set(), 0
+        runs = [(i, j, " ".join(parts[i : j + 1])) for i, j in rp.sentence_runs(parts, 20)]
+        again = []
+        for i, j, words in runs:
+            if words in seen:
+                again.append((i, j))
+            seen.add(words)
+        covered = {k for i, j in again for k in range(i, j + 1)}
+        for start in (k for k in covered if k - 1 not in covered):
+            stretch = [start]
+            while stretch[-1] + 1 in covered:
+                stretch.append(stretch[-1] + 1)
+            inside = any(bounds[stretch[0]] < end <= bounds[stretch[-1]] for end in ends)
+            if inside or sum(len(parts[k].split()) for k in stretch) >= 30:
+                gone |= set(stretch)
+        out[doc_id] = ("".join(text[bounds[k] : bounds[k + 1]] for k in range(len(parts)) if k not in gone), sum(i in gone for i, _ in again))
+    return out
+
+
+def test_equals_plain_removal(spark, monkeypatch):
+    monkeypatch.setattr(rp, "RUNS_AT_ONCE", 50)
+    monkeypatch.setattr(rp, "TEXTS_AT_ONCE", 3)
+    rng = random.Random(7)
+    pool = [prose(rng, rng.randrange(1, 8)) for _ in range(12)] + [unmarked(rng, n) for n in (15, 23, 45, 200)]
+    texts = {i: " ".join(rng.choice([prose(rng, 2), unmarked(rng, 9), *rng.sample(pool, 3)]) for _ in range(8)) for i in range(60)}
+    texts[99] = " ".join(texts.values()) * 3
+    docs = spark.createDataFrame(sorted(texts.items()), "doc_id long, text string").repartition(5)
+    out = {r["doc_id"]: (r["text"], r["repeated_runs"]) for r in rp.remove_repeated_passages(docs).collect()}
+    assert out == first_come(texts)
+
+
+def test_a_common_sentence_stays(spark):
+    rng = random.Random(8)
+    common = f"{unmarked(rng, 23)}."
+    docs = spark.createDataFrame([(i, f"{prose(rng, 4)} {common} {prose(rng, 4)}") for i in range(4)], "doc_id long, text string")
+    assert sorted(map(tuple, rp.remove_repeated_passages(docs).drop("repeated_runs").collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert rp.remove_repeated_passages(docs).collect() == []
