@@ -28,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Marks that are one token wherever they stand in a text, numbered after the vocabulary.
+SPECIAL_MARKS = ["<|endoftext|>"]
 #: Parts into which the pieces of one length are dealt to be ranked.
 RANK_PARTS = 256
 #: Slots that one row of the plan unrolls to at most.
@@ -45,7 +47,8 @@ def vocabulary_file(folder: str | None = None) -> str:
 def encoder(ranks: bytes) -> tiktoken.Encoding:
     """An encoder from the lines of a rank file."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    special = {mark: len(merges) + i for i, mark in enumerate(SPECIAL_MARKS)}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
 
 
 def piece_bounds(tokens: int, most: int) -> list[tuple[int, int]]:
@@ -64,7 +67,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, most: int) -> DataFr
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text or "", disallowed_special=()), SEPARATOR).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), SEPARATOR).astype("<u4")
                 for piece, (start, length) in enumerate(piece_bounds(len(ids), most)):
                     crc = zlib.crc32(ids[start : start + length].tobytes())
                     rows.append((doc_id, piece, start, length, crc))

@@ -31,26 +31,26 @@ def assert_gapless(placed, most):
 
 def test_encoder_matches_the_published_tokenizer(vocabulary):
     published = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
-    published.encode_special_tokens = True
     with open(vocabulary, "rb") as file:
-        encode = packing.encoder(file.read()).encode_ordinary
-    for text in ["", " ", "a  b\n\n c", "It's 42², naïve\t\r\n", "<|endoftext|> ok", "語 😀 ​\x00", "x" * 5000]:
-        assert encode(text) == published.encode(text, add_special_tokens=False).ids
+        encoder = packing.encoder(file.read())
+    special = ["<|endoftext|> ok", "a <|endoftext|> b", "x  <|endoftext|>\n <|endoftext|><|endoftext|", "<|endoftext|>"]
+    for text in ["", " ", "a  b\n\n c", "It's 42², naïve\t\r\n", "語 😀 ​\x00", "x" * 5000, *special]:
+        assert encoder.encode(text, allowed_special="all") == published.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_and_sequences(spark, vocabulary):
     long_text = "word " * 300
-    texts = [None, "", "a b c", "a b c", "one two three four five", long_text, "tail " * 40] + ["x y"] * 30
+    texts = [None, "", "a b c", "a b c", "one two three four five", long_text, "tail " * 40, "a <|endoftext|> b"] + ["x y"] * 30
     rows = [(i, t, "extra") for i, t in enumerate(texts)] + [(2, "a b c", "again"), (None, "no key", "extra")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string")
     out = packing.pack_documents(docs, vocabulary, most=64).collect()
     assert_gapless(sequences(out), 64)
 
     with open(vocabulary, "rb") as file:
-        encode = packing.encoder(file.read()).encode_ordinary
+        encode = packing.encoder(file.read()).encode
     expected = []
     for doc_id, text, _ in rows:
-        ids = np.array([*encode(text or ""), 0], "<u4")
+        ids = np.array([*encode(text or "", allowed_special="all"), 0], "<u4")
         cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
         for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
             expected.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))
