@@ -39,6 +39,8 @@ BANDS, BAND_ROWS = 40, 4
 BLOCK_SHINGLES, LEAST_WEIGHT = 2_000_000, 1_000
 #: Linked sets agree on fewer of their signatures' bins once in millions; smaller sets are always compared in full.
 LIKELY_SHARE, SMALL_SET = 0.58, 200
+#: Of one bit for each bin, linked sets differ in about 20 of 160, and in more than this as rarely.
+MOST_BITS_APART = 44
 #: Leading bits of a shingle that sets are first compared by.
 SHORT_BITS = 32
 
@@ -149,15 +151,21 @@ def similar_size(one: str, other: str):
 
 
 def open_pairs(own: pd.DataFrame, met: pd.DataFrame) -> np.ndarray:
-    """Which sets of two blocks of a bucket are to be compared: other groups, similar sizes, and no bucket in common before this one."""
-    one, other = np.stack(own["bands"].to_numpy()), np.stack(met["bands"].to_numpy())
+    """Which sets of two blocks of a bucket are of different groups and similar sizes."""
     groups = pd.factorize(pd.concat([own["component"], met["component"]]))[0]
     own_sizes, sizes = own["n_shingles"].to_numpy(), met["n_shingles"].to_numpy()
     todo = groups[: len(own), None] != groups[len(own) :]
-    todo &= np.minimum.outer(own_sizes, sizes) * 100 >= np.maximum.outer(own_sizes, sizes) * LEAST_SIMILARITY
+    return todo & (np.minimum.outer(own_sizes, sizes) * 100 >= np.maximum.outer(own_sizes, sizes) * LEAST_SIMILARITY)
+
+
+def met_before(own: pd.DataFrame, met: pd.DataFrame, todo: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``todo`` whose first common bucket is this one, as places in both blocks."""
+    one, other = np.stack(own["bands"].to_numpy()), np.stack(met["bands"].to_numpy())
+    a, b = np.nonzero(todo)
     for band in range(int(np.argmax(one[0] == own["bucket"].iloc[0]))):
-        todo &= one[:, band, None] != other[:, band]
-    return todo
+        new = one[a, band] != other[b, band]
+        a, b = a[new], b[new]
+    return a, b
 
 
 def likely_members(members: DataFrame) -> DataFrame:
@@ -170,11 +178,19 @@ def likely_members(members: DataFrame) -> DataFrame:
         todo = open_pairs(own, met)
         one, other = (np.frombuffer(b"".join(side["sketch"]), np.uint8).reshape(len(side), -1) for side in (own, met))
         small = met["n_shingles"].to_numpy() < SMALL_SET
-        for i in np.flatnonzero(todo.any(axis=1)):
-            others = np.flatnonzero(todo[i])
-            agreed = (other[others] == one[i]).mean(axis=1)
-            todo[i, others] = (agreed >= LIKELY_SHARE) | small[others]
-        return pd.concat([own[todo.any(axis=1)], met[todo.any(axis=0)]])[["bucket", "set_id"]].drop_duplicates()
+        # The last bits alone rule out most: sets that agree in few bins differ in about half of the others' bits.
+        words = [np.packbits(np.pad(side & 1, ((0, 0), (0, -BANDS * BAND_ROWS % 64))), axis=1).view(np.uint64) for side in (one, other)]
+        apart = np.zeros(todo.shape, np.uint16)
+        for k in range(words[0].shape[1]):
+            apart += np.bitwise_count(words[0][:, k, None] ^ words[1][:, k])
+        todo &= small | (apart <= MOST_BITS_APART)
+        a, b = met_before(own, met, todo)
+        for start in range(0, len(a), 100_000):
+            part = slice(start, start + 100_000)
+            agreed = np.count_nonzero(one[a[part]] == other[b[part]], axis=1) >= LIKELY_SHARE * one.shape[1]
+            todo[a[part], b[part]] = agreed | small[b[part]]
+        fits = todo[a, b]
+        return pd.concat([own.iloc[np.unique(a[fits])], met.iloc[np.unique(b[fits])]])[["bucket", "set_id"]].drop_duplicates()
 
     light = members.select("bucket", "set_id", "component", "stray", "bands", "sketch", "n_shingles")
     pairs = met_in_blocks(light, ["bucket"], "set_id", "stray", BLOCK_SHINGLES // LEAST_WEIGHT)
@@ -197,7 +213,9 @@ def links_between_groups(members: DataFrame, every: bool = False) -> DataFrame:
         found: list[tuple[bytes, bytes]] = []
         if own.empty or met.empty:
             return pd.DataFrame(found, columns=["a", "b"])
-        todo = open_pairs(own, met)
+        pairs = met_before(own, met, open_pairs(own, met))
+        todo = np.zeros((len(own), len(met)), bool)
+        todo[pairs] = True
         own_rows, met_rows = np.flatnonzero(todo.any(axis=1)), np.flatnonzero(todo.any(axis=0))
         if not len(own_rows):
             return pd.DataFrame(found, columns=["a", "b"])

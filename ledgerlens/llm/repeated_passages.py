@@ -12,14 +12,16 @@ looked at further. Then texts with repeats are shuffled once, and no others.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.near_copies import ODD, scrambled
 from ledgerlens.llm.row_filter import split_rows
 from ledgerlens.session import Workspace
 
@@ -27,8 +29,8 @@ from ledgerlens.session import Workspace
 RUN_WORDS = 20
 #: A sentence ends after closing marks that a blank follows, after full-width marks, and with its line.
 SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
-#: A word with its closing full-width marks and the blanks after it.
-WORD = re.compile(r"[^\s。！？]*[。！？]*\s*")
+#: Full-width marks end a word, as blanks do.
+WIDE_MARKS = "。！？"
 #: A sentence ends at least once in so many words, a power of two. Whatever surrounds
 #: them, two equal stretches of 4 * CUT_WORDS + RUN_WORDS words or more share a run.
 CUT_WORDS = 8
@@ -60,67 +62,106 @@ def cut_after(ranks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(ranks == over_stretches(least, np.maximum))
 
 
-def sentences(text: str) -> tuple[list[int], list[str]]:
-    """Where each sentence starts, then the length of the text; and the sentences with single blanks between words."""
-    words = WORD.findall(text)[:-1]  # the last match is empty
-    if not words:
-        return [0], []
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-    ranks = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.strip, words)), np.uint64, len(words))
-    ranks[np.searchsorted(ends, [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)])] = 0
-    bounds = [0, *ends[cut_after(ranks)].tolist()]
-    return bounds, [" ".join(text[a:b].split()) for a, b in zip(bounds, bounds[1:])]
-
-
-def sentence_runs(parts: list[str], least: int) -> list[tuple[int, int]]:
-    """First and last sentence of the shortest runs of ``least`` words from and up to each sentence.
-
-    One pass keeps the open run from sentence ``i`` on, with ``held`` words.
+@cache
+def letter_kinds() -> np.ndarray:
+    """Kind of each character up to U+FFFF: 0 a letter, 1 a full-width mark, 2 a blank."""
+    kinds = np.array([2 if chr(c).isspace() else 0 for c in range(2**16)], np.uint8)
+    kinds[[ord(mark) for mark in WIDE_MARKS]] = 1
+    return kinds
+
+
+@cache
+def powers(base: int, at_least: int) -> np.ndarray:
+    """Powers of an odd number modulo 2^64, from the zeroth on."""
+    return np.cumprod(np.append(np.uint64(1), np.full(at_least, base, np.uint64)))
+
+
+def powers_up_to(base: int, most: int) -> np.ndarray:
+    """At least ``most`` + 1 powers; few different lengths are ever worked out."""
+    return powers(base, 1 << max(12, int(most).bit_length()))
+
+
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and a hash of it. Blanks before the first word have the hash 0."""
+    letters = np.frombuffer(text.encode("utf-32-" + sys.byteorder[0] + "e", "surrogatepass"), np.uint32)
+    kinds = letter_kinds()[np.minimum(letters, 0xFFFF)]
+    before, here = kinds[:-1], kinds[1:]
+    starts = np.flatnonzero(np.append(True, ((before == 2) & (here != 2)) | ((before == 1) & (here == 0))))
+    lengths = np.diff(np.append(starts, len(letters)))
+    place = np.arange(len(letters)) - np.repeat(starts, lengths)
+    values = (letters + np.uint64(1)) * powers_up_to(int(ODD), lengths.max())[place]
+    values[kinds == 2] = 0
+    return starts, scrambled(np.add.reduceat(values, starts))
+
+
+class Sentences:
+    """A text cut into sentences: part ``i`` goes from ``bounds[i]`` to ``bounds[i + 1]`` and has ``words[i]`` up to ``words[i + 1]``."""
+
+    def __init__(self, text: str):
+        if not text:
+            self.bounds, self.words, self.hashes = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.uint64)
+            return
+        starts, hashes = words_of(text)
+        ends = np.append(starts[1:], len(text))
+        ranks = hashes.copy()
+        ranks[np.searchsorted(ends, [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)])] = 0
+        cuts = cut_after(ranks) + 1
+        self.bounds = np.append(0, ends[cuts - 1])
+        is_word = hashes != 0
+        self.words = np.append(0, np.cumsum(is_word))[np.append(0, cuts)]
+        self.hashes = hashes[is_word]
+
+    def names(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Two hashes of the words of each run of parts, one column each."""
+        start, end = self.words[first], self.words[last + 1]
+        names = []
+        for base in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F):
+            sums = np.append(np.uint64(0), np.cumsum(self.hashes * powers_up_to(base, len(self.hashes))[: len(self.hashes)]))
+            # Moving each run to the front makes its hash the same wherever it stands.
+            back = powers_up_to(pow(base, -1, 2**64), len(self.hashes))[start]
+            names.append(scrambled((sums[end] - sums[start]) * back + (end - start).astype(np.uint64)).view(np.int64))
+        return np.stack(names, axis=1)
+
+
+def sentence_runs(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last part of the shortest runs of ``least`` words from and up to each part.
+
+    ``words`` counts the words before each part, and then all.
     """
-    words = [len(p.split()) for p in parts]
-    runs, i, held = set(), 0, 0
-    for j, number in enumerate(words):
-        held += number
-        last = None
-        while held >= least and i <= j:
-            if words[i]:
-                runs.add((i, j))
-            last, held, i = i, held - words[i], i + 1
-        if last is not None:
-            runs.add((last, j))
-        elif number and i:
-            # The shortest run up to here starts before the open one.
-            back, total = i, held
-            while total < least and back:
-                back -= 1
-                total += words[back]
-            if total >= least:
-                runs.add((back, j))
-    return sorted(runs)
+    parts = np.flatnonzero(np.diff(words))
+    last = np.searchsorted(words, words[parts] + least) - 1
+    first = np.searchsorted(words, words[parts + 1] - least, side="right") - 1
+    whole, enough = last < len(words) - 1, words[parts + 1] >= least
+    runs = np.unique(np.append(parts[whole], first[enough]) * len(words) + np.append(last[whole], parts[enough]))
+    return runs // len(words), runs % len(words)
 
 
 def hashed_runs(documents: DataFrame, least: int) -> DataFrame:
     """Hash of every sentence run of every document."""
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
     names = [part.split()[0] for part in RUN_SCHEMA.split(", ")]
 
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types)], names)
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        keys, ids, first, last, runs = zip(*found)
+        numbers = [len(f) for f in first]
+        runs, owner = np.concatenate(runs), np.repeat(np.arange(len(found)), numbers)
+        places = [np.concatenate(p).astype(np.int32) for p in (first, last)]
+        arrays = [pa.array(keys, pa.int64()).take(owner), pa.array(ids, pa.int64()).take(owner), *map(pa.array, places)]
+        return pa.RecordBatch.from_arrays([*arrays, pa.array(runs[:, 0]), pa.array(runs[:, 1].astype(np.int32))], names)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        found, number = [], 0
         for batch in batches:
             for key, doc_id, text in zip(*batch.columns):
-                _, parts = sentences(text.as_py())
-                key, doc_id = key.as_py(), doc_id.as_py()
-                for i, j in sentence_runs(parts, least):
-                    name = xxhash.xxh3_128_digest(" ".join(parts[i : j + 1]))
-                    rows.append((key, doc_id, i, j, int.from_bytes(name[:8], signed=True), int.from_bytes(name[8:12], signed=True)))
-                if len(rows) >= RUNS_AT_ONCE:
-                    yield table(rows)
-                    rows = []
-        if rows:
-            yield table(rows)
+                parts = Sentences(text.as_py())
+                first, last = sentence_runs(parts.words, least)
+                if len(first):
+                    found.append((key.as_py(), doc_id.as_py(), first, last, parts.names(first, last)))
+                    number += len(first)
+                if number >= RUNS_AT_ONCE:
+                    yield table(found)
+                    found, number = [], 0
+        if found:
+            yield table(found)
 
     return documents.where("text IS NOT NULL").select("row_key", "doc_id", "text").mapInArrow(find, RUN_SCHEMA)
 
@@ -130,18 +171,19 @@ def without_repeats(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
 
     A passage is several sentences, or LONE_WORDS words.
     """
-    bounds, parts = sentences(text)
-    covered = np.zeros(len(parts) + 2, bool)
+    parts = Sentences(text)
+    covered = np.zeros(len(parts.bounds) + 1, bool)
     for run in runs:
         covered[run["first"] + 1 : run["last"] + 2] = True
     edges = np.flatnonzero(covered[1:] != covered[:-1])
-    of_sentence = np.searchsorted([m.end() for m in SENTENCE_END.finditer(text)], bounds[:-1], side="right")
-    keep = np.ones(len(parts), bool)
+    of_sentence = np.searchsorted([m.end() for m in SENTENCE_END.finditer(text)], parts.bounds, side="right")
+    keep, kept, done = np.ones(len(parts.bounds), bool), [], 0
     for start, end in zip(edges[::2], edges[1::2]):
-        several = of_sentence[start] != of_sentence[end - 1]
-        keep[start:end] = not several and sum(len(p.split()) for p in parts[start:end]) < LONE_WORDS
-    kept = "".join(text[bounds[i] : bounds[i + 1]] for i in np.flatnonzero(keep))
-    return kept, sum(not keep[run["first"]] for run in runs)
+        if of_sentence[start] != of_sentence[end - 1] or parts.words[end] - parts.words[start] >= LONE_WORDS:
+            keep[start:end] = False
+            kept.append(text[done : parts.bounds[start]])
+            done = parts.bounds[end]
+    return "".join([*kept, text[done:]]), sum(not keep[run["first"]] for run in runs)
 
 
 def cleaned(rows: DataFrame, text_column: str) -> DataFrame:
@@ -187,7 +229,9 @@ def remove_repeated_passages(documents: DataFrame, least: int = RUN_WORDS) -> Da
     runs = space.write("runs", hashed_runs(documents.select("doc_id", "text", key.alias("row_key")), least))
     name = ["run", "check"]
     repeated = runs.groupBy(*name).agg(F.count(F.lit(1)).alias("found")).where("found > 1").select(*name)
-    again = space.write("again", runs.join(space.write("repeated", repeated), name))
+    repeated = space.write("repeated", repeated)
+    # Most runs stand once, and most of those need not be shuffled again to find that out.
+    again = space.write("again", split_rows(runs, repeated, space, "run")[0].join(repeated, name))
     space.drop("runs")
     place = F.struct("doc_id", "row_key", "first")
     first = space.write("first", again.groupBy(*name).agg(F.min(place).alias("kept")))

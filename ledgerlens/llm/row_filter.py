@@ -1,11 +1,11 @@
-"""Telling apart rows of a text table without shuffling the texts.
+"""Telling apart the rows of a large table without shuffling it.
 
-A bitmap of fixed size holds the keys of some rows. It is sent to where the texts
-are read. Rows that it does not hold are surely none of them; only the others have
+A bitmap of fixed size holds the keys of some rows. It is sent to where the table
+is read. Rows that it does not hold are surely none of them; only the others have
 to be joined to find out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import Workspace
@@ -14,17 +14,11 @@ from ledgerlens.session import Workspace
 FILTER_BITS = 2**24
 
 
-def _bit() -> Column:
-    return F.expr(f"shiftleft(1L, cast(pmod(row_key, {FILTER_BITS}) % 64 as int))")
-
-
-def _word() -> Column:
-    return F.shiftright(F.pmod("row_key", F.lit(FILTER_BITS)), 6)
-
-
-def split_rows(texts: DataFrame, keys: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``texts`` that may be among ``keys``, and those that surely are not. Both tables have ``row_key``."""
-    bitmap = space.write("filter", keys.groupBy(_word().alias("filter_word")).agg(F.bit_or(_bit()).alias("filter_bits")))
-    marked = texts.join(F.broadcast(bitmap), _word() == F.col("filter_word"), "left")
-    held = F.coalesce(F.col("filter_bits").bitwiseAND(_bit()) != 0, F.lit(False))
-    return marked.where(held).select(*texts.columns), marked.where(~held).select(*texts.columns)
+def split_rows(rows: DataFrame, keys: DataFrame, space: Workspace, key: str = "row_key") -> tuple[DataFrame, DataFrame]:
+    """Those of ``rows`` that may be among ``keys``, and those that surely are not. Both tables have a hash as ``key``."""
+    word = F.shiftright(F.pmod(key, F.lit(FILTER_BITS)), 6)
+    bit = F.expr(f"shiftleft(1L, cast(pmod({key}, {FILTER_BITS}) % 64 as int))")
+    bitmap = space.write(f"filter_of_{key}", keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits")))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("filter_word"), "left")
+    held = F.coalesce(F.col("filter_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(held).select(*rows.columns), marked.where(~held).select(*rows.columns)

@@ -1,11 +1,38 @@
 import random
 
+import numpy as np
+
 from ledgerlens.llm import repeated_passages as rp
 
 
+def sentences(text):
+    """Bounds of all parts, and their words with single blanks between them."""
+    bounds = rp.Sentences(text).bounds.tolist()
+    return bounds, [" ".join(text[a:b].split()) for a, b in zip(bounds, bounds[1:])]
+
+
+def sentence_runs(parts, least):
+    words = np.cumsum([0, *(len(p.split()) for p in parts)])
+    return [(int(i), int(j)) for i, j in zip(*rp.sentence_runs(words, least))]
+
+
+def test_equal_words_have_equal_names():
+    rng = random.Random(1)
+    words = [rng.choice(["a", "b", "ab", "é", "\U0001f600", "x" * 5000]) for _ in range(400)]
+    text = rp.Sentences("\n".join(words))
+    assert len(text.bounds) == 401
+    seen = {}
+    for i in range(0, 400, 3):
+        for size in (1, 2, 3, 7):
+            last = min(399, i + size - 1)
+            name = tuple(text.names(np.array([i]), np.array([last]))[0])
+            assert seen.setdefault(name, words[i : last + 1]) == words[i : last + 1]
+    assert len(seen) == len({tuple(w) for w in seen.values()})
+
+
 def test_sentences_tile_the_text():
     for text in ["", "a", "One. Two!  Three?\nFour\n\nFive.", "Ein 3.5 kg. \n ", "一。二！三", "..."]:
-        bounds, parts = rp.sentences(text)
+        bounds, parts = sentences(text)
         assert "".join(text[a:b] for a, b in zip(bounds, bounds[1:])) == text
         assert len(parts) == len(bounds) - 1
 
@@ -23,7 +50,7 @@ def test_runs_match_trying_every_end():
                 runs.add((i, ends[0]))
             if sizes[i] and starts:
                 runs.add((starts[-1], i))
-        assert rp.sentence_runs(parts, 20) == sorted(runs)
+        assert sentence_runs(parts, 20) == sorted(runs)
 
 
 def prose(rng, number):
@@ -56,8 +83,8 @@ def test_equal_stretches_share_a_run_whatever_surrounds_them():
     for _ in range(500):
         passage, found = unmarked(rng, 51), []
         for _ in range(2):
-            _, parts = rp.sentences(f"{unmarked(rng, rng.randrange(40))} {passage} {unmarked(rng, rng.randrange(40))}")
-            found.append({" ".join(parts[i : j + 1]) for i, j in rp.sentence_runs(parts, 20)})
+            _, parts = sentences(f"{unmarked(rng, rng.randrange(40))} {passage} {unmarked(rng, rng.randrange(40))}")
+            found.append({" ".join(parts[i : j + 1]) for i, j in sentence_runs(parts, 20)})
         assert found[0] & found[1]
 
 
@@ -76,9 +103,9 @@ def first_come(texts):
     seen, out = set(), {}
     for doc_id in sorted(texts):
         text = texts[doc_id]
-        bounds, parts = rp.sentences(text)
+        bounds, parts = sentences(text)
         ends, gone, number = [m.end() for m in rp.SENTENCE_END.finditer(text)], set(), 0
-        runs = [(i, j, " ".join(parts[i : j + 1])) for i, j in rp.sentence_runs(parts, 20)]
+        runs = [(i, j, " ".join(parts[i : j + 1])) for i, j in sentence_runs(parts, 20)]
         again = []
         for i, j, words in runs:
             if words in seen:
