@@ -11,7 +11,6 @@ looked at further. Then texts with repeats are shuffled once, and no others.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from functools import cache
@@ -27,10 +26,8 @@ from ledgerlens.session import Workspace
 
 #: A run ends with the sentence that brings it to this many words.
 RUN_WORDS = 20
-#: A sentence ends after closing marks that a blank follows, after full-width marks, and with its line.
-SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
-#: Full-width marks end a word, as blanks do.
-WIDE_MARKS = "。！？"
+#: A sentence ends after these marks if a blank follows, after full-width marks, and with its line.
+MARKS, WIDE_MARKS = ".!?", "。！？"
 #: A sentence ends at least once in so many words, a power of two. Whatever surrounds
 #: them, two equal stretches of 4 * CUT_WORDS + RUN_WORDS words or more share a run.
 CUT_WORDS = 8
@@ -81,8 +78,11 @@ def powers_up_to(base: int, most: int) -> np.ndarray:
     return powers(base, 1 << max(12, int(most).bit_length()))
 
 
-def words_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and a hash of it. Blanks before the first word have the hash 0."""
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts, a hash of it, and whether a sentence ends with it.
+
+    Blanks and full-width marks part words. Blanks before the first word have the hash 0.
+    """
     letters = np.frombuffer(text.encode("utf-32-" + sys.byteorder[0] + "e", "surrogatepass"), np.uint32)
     kinds = letter_kinds()[np.minimum(letters, 0xFFFF)]
     before, here = kinds[:-1], kinds[1:]
@@ -91,24 +91,30 @@ def words_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(letters)) - np.repeat(starts, lengths)
     values = (letters + np.uint64(1)) * powers_up_to(int(ODD), lengths.max())[place]
     values[kinds == 2] = 0
-    return starts, scrambled(np.add.reduceat(values, starts))
+    marked = np.isin(letters[:-1], [ord(mark) for mark in MARKS]) & (here == 2)
+    last = np.flatnonzero(np.append(marked, False) | (kinds == 1) | (letters == ord("\n")))
+    ends = np.zeros(len(starts), bool)
+    ends[np.searchsorted(starts, last, side="right") - 1] = True
+    return starts, scrambled(np.add.reduceat(values, starts)), ends
 
 
 class Sentences:
-    """A text cut into sentences: part ``i`` goes from ``bounds[i]`` to ``bounds[i + 1]`` and has ``words[i]`` up to ``words[i + 1]``."""
+    """A text cut into sentences: part ``i`` goes from ``bounds[i]`` to ``bounds[i + 1]`` and has ``words[i]`` up to ``words[i + 1]``.
+
+    Long sentences are cut further; ``sentence`` numbers the one that each part lies in.
+    """
 
     def __init__(self, text: str):
         if not text:
-            self.bounds, self.words, self.hashes = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.uint64)
+            self.bounds, self.words, self.sentence, self.hashes = *np.zeros((3, 1), np.int64), np.empty(0, np.uint64)
             return
-        starts, hashes = words_of(text)
-        ends = np.append(starts[1:], len(text))
-        ranks = hashes.copy()
-        ranks[np.searchsorted(ends, [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)])] = 0
-        cuts = cut_after(ranks) + 1
-        self.bounds = np.append(0, ends[cuts - 1])
+        starts, hashes, ends = words_of(text)
+        ranks = np.where(ends, np.uint64(0), hashes)
+        ranks[-1] = 0
+        cuts = np.append(0, cut_after(ranks) + 1)
         is_word = hashes != 0
-        self.words = np.append(0, np.cumsum(is_word))[np.append(0, cuts)]
+        self.bounds = np.append(starts, len(text))[cuts]
+        self.words, self.sentence = (np.append(0, np.cumsum(some))[cuts] for some in (is_word, ends))
         self.hashes = hashes[is_word]
 
     def names(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -176,10 +182,9 @@ def without_repeats(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
     for run in runs:
         covered[run["first"] + 1 : run["last"] + 2] = True
     edges = np.flatnonzero(covered[1:] != covered[:-1])
-    of_sentence = np.searchsorted([m.end() for m in SENTENCE_END.finditer(text)], parts.bounds, side="right")
     keep, kept, done = np.ones(len(parts.bounds), bool), [], 0
     for start, end in zip(edges[::2], edges[1::2]):
-        if of_sentence[start] != of_sentence[end - 1] or parts.words[end] - parts.words[start] >= LONE_WORDS:
+        if parts.sentence[start] != parts.sentence[end - 1] or parts.words[end] - parts.words[start] >= LONE_WORDS:
             keep[start:end] = False
             kept.append(text[done : parts.bounds[start]])
             done = parts.bounds[end]

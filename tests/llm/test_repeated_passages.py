@@ -1,10 +1,14 @@
 import random
+import re
 
 import numpy as np
 
 from ledgerlens.llm import repeated_passages as rp
 
 
+SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
+
+
 def sentences(text):
     """Bounds of all parts, and their words with single blanks between them."""
     bounds = rp.Sentences(text).bounds.tolist()
@@ -30,6 +34,16 @@ def test_equal_words_have_equal_names():
     assert len(seen) == len({tuple(w) for w in seen.values()})
 
 
+def test_parts_end_with_their_sentence():
+    rng = random.Random(3)
+    for _ in range(300):
+        text = "".join(rng.choice([*"ab.!?。！\n  ", "3.5", " word", "... "]) for _ in range(60))
+        parts, ends = rp.Sentences(text), [m.end() for m in SENTENCE_END.finditer(text)]
+        assert {e for e in ends if e < len(text)} <= set(parts.bounds.tolist())
+        inner = parts.bounds[:-1]
+        assert np.array_equal(parts.sentence[:-1], np.searchsorted(ends, inner, side="right"))
+
+
 def test_sentences_tile_the_text():
     for text in ["", "a", "One. Two!  Three?\nFour\n\nFive.", "Ein 3.5 kg. \n ", "一。二！三", "..."]:
         bounds, parts = sentences(text)
@@ -104,7 +118,7 @@ def first_come(texts):
     for doc_id in sorted(texts):
         text = texts[doc_id]
         bounds, parts = sentences(text)
-        ends, gone, number = [m.end() for m in rp.SENTENCE_END.finditer(text)], set(), 0
+        ends, gone, number = [m.end() for m in SENTENCE_END.finditer(text)], set(), 0
         runs = [(i, j, " ".join(parts[i : j + 1])) for i, j in sentence_runs(parts, 20)]
         again = []
         for i, j, words in runs:
