@@ -61,9 +61,10 @@ def cut_after(ranks: np.ndarray) -> np.ndarray:
 
 @cache
 def letter_kinds() -> np.ndarray:
-    """Kind of each character up to U+FFFF: 0 a letter, 1 a full-width mark, 2 a blank."""
+    """Kind of each character up to U+FFFF: 0 a letter, 1 a full-width mark, 2 a blank, 3 another mark that can end a sentence."""
     kinds = np.array([2 if chr(c).isspace() else 0 for c in range(2**16)], np.uint8)
     kinds[[ord(mark) for mark in WIDE_MARKS]] = 1
+    kinds[[ord(mark) for mark in MARKS]] = 3
     return kinds
 
 
@@ -86,13 +87,12 @@ def words_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = np.frombuffer(text.encode("utf-32-" + sys.byteorder[0] + "e", "surrogatepass"), np.uint32)
     kinds = letter_kinds()[np.minimum(letters, 0xFFFF)]
     before, here = kinds[:-1], kinds[1:]
-    starts = np.flatnonzero(np.append(True, ((before == 2) & (here != 2)) | ((before == 1) & (here == 0))))
+    starts = np.flatnonzero(np.append(True, ((before == 2) & (here != 2)) | ((before == 1) & (here % 3 == 0))))
     lengths = np.diff(np.append(starts, len(letters)))
     place = np.arange(len(letters)) - np.repeat(starts, lengths)
     values = (letters + np.uint64(1)) * powers_up_to(int(ODD), lengths.max())[place]
     values[kinds == 2] = 0
-    marked = np.isin(letters[:-1], [ord(mark) for mark in MARKS]) & (here == 2)
-    last = np.flatnonzero(np.append(marked, False) | (kinds == 1) | (letters == ord("\n")))
+    last = np.flatnonzero(np.append((before == 3) & (here == 2), False) | (kinds == 1) | (letters == ord("\n")))
     ends = np.zeros(len(starts), bool)
     ends[np.searchsorted(starts, last, side="right") - 1] = True
     return starts, scrambled(np.add.reduceat(values, starts)), ends
