@@ -338,6 +338,27 @@ def triangles(edges: DataFrame) -> DataFrame:
     )
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """How deep each product sits in the graph: ``StockCode, Core, Neighbours``.
+
+    Core is the largest k for which some set of products holds this one and gives
+    each of its members k neighbours inside the set. Every product starts with
+    its number of neighbours. In each round it takes the largest k for which k
+    neighbours have at least k, until nothing changes. Weights do not matter.
+    """
+    space = Workspace(edges.sparkSession, "cores")
+    ties = space.write("ties", _directed(edges, []).select(F.col("src").alias("StockCode"), "dst"))
+    cores = space.write("cores_0", ties.groupBy("StockCode").agg(F.count(F.lit(1)).alias("Core")))
+    degrees, total, turn = cores.withColumnRenamed("Core", "Neighbours"), None, 0
+    falling = Window.partitionBy("StockCode").orderBy(F.desc("Core"))
+    while (now := cores.agg(F.sum("Core")).first()[0]) != total:
+        total, turn = now, turn + 1
+        around = ties.join(cores.withColumnRenamed("StockCode", "dst"), "dst").withColumn("Place", F.row_number().over(falling))
+        # The k-th highest neighbour proves k, or its own number if that is less.
+        cores = space.write(f"cores_{turn}", around.groupBy("StockCode").agg(F.max(F.least("Core", "Place")).alias("Core")))
+    return cores.join(degrees, "StockCode").select("StockCode", F.col("Core").cast("int"), "Neighbours")
+
+
 def clustering(edges: DataFrame) -> DataFrame:
     """Unweighted local clustering 2T / (d(d − 1)) per node, 0 when d < 2."""
     deg = node_degrees(edges)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import baskets, checks, graph, recommendations, trends
+from ledgerlens.operators import baskets, checks, graph, prices, product_sets, recommendations, trends
 from ledgerlens.functions.text import STRIP_PATTERN
 from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, lines_with_copies, stored_report
 from ledgerlens.session import cut_lineage
@@ -204,6 +204,26 @@ def customer_recommendations(spark: SparkSession, root: str, n: int = 10) -> Dat
     return recommendations.recommend_products(bought, _edges(spark, root), labels, n)
 
 
+def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
+    """All groups of three or more products that many invoices hold together."""
+    return product_sets.frequent_sets(_baskets(spark, root)).sets.where("Size >= 3")
+
+
+def product_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which product buyers of certain others also take, and how much more often than other buyers."""
+    return product_sets.product_rules(product_sets.frequent_sets(_baskets(spark, root)))
+
+
+def price_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The price history of every product, with the sales of each period."""
+    return prices.price_periods(clean_lines(spark, root))
+
+
+def product_cores(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each product sits in the densely connected part of the thresholded graph."""
+    return graph.core_numbers(_edges(spark, root))
+
+
 # Reference SQL (DuckDB).
 
 
@@ -462,3 +482,37 @@ SELECT CustomerID, CAST(row_number() OVER (PARTITION BY CustomerID ORDER BY Scor
 FROM scored JOIN labels USING (StockCode) QUALIFY Rank <= 10
 """
 )
+
+PRICE_PERIODS_SQL = (
+    CLEAN_LINES_CTE
+    + f"""
+, sold AS (
+  SELECT *, upper(regexp_replace(StockCode, '{STRIP_PATTERN}', '', 'g')) AS Code FROM clean
+  WHERE TransactionType = 'Sale' AND Code NOT IN ('POST', 'DOT', 'M', 'C2', '23444', 'AMAZONFEE', 'S', 'B')
+),
+priced AS (
+  SELECT Code, Date, UnitPrice AS Price FROM sold GROUP BY Code, Date, UnitPrice
+  QUALIFY row_number() OVER (PARTITION BY Code, Date ORDER BY count(*) DESC, UnitPrice) = 1
+),
+turns AS (SELECT *, Price IS DISTINCT FROM lag(Price) OVER (PARTITION BY Code ORDER BY Date) AS is_new FROM priced),
+periods AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY Code ORDER BY Date) AS period FROM turns)
+SELECT Code AS StockCode, min(Date) AS FirstDate, max(Date) AS LastDate, any_value(Price) AS Price,
+  count(DISTINCT Date) AS SaleDays, count(*) AS Lines, CAST(sum(Quantity) AS BIGINT) AS Units,
+  CAST(sum(CAST(TotalAmount AS DECIMAL(28,4))) AS DOUBLE) AS Amount
+FROM sold JOIN periods USING (Code, Date) GROUP BY Code, period
+"""
+)
+
+# Every two products of a rule with one product on each side are a frequent pair.
+PRODUCT_PAIR_RULES_SQL = (
+    CLEAN_LINES_CTE
+    + BASKETS_CTE
+    + """
+, n AS (SELECT count(DISTINCT InvoiceNo) AS n FROM baskets),
+single AS (SELECT StockCode, count(*) AS k FROM baskets GROUP BY 1),
+both_ways AS (SELECT ProductA AS a, ProductB AS b, Weight FROM pairs UNION ALL SELECT ProductB, ProductA, Weight FROM pairs)
+SELECT [a] AS Antecedent, b AS Consequent, Weight AS Invoices, Weight / sa.k AS Confidence, Weight / sa.k / (sb.k / n) AS Lift
+FROM both_ways JOIN single sa ON sa.StockCode = a JOIN single sb ON sb.StockCode = b CROSS JOIN n
+WHERE Weight >= 100 AND Weight * 1000 >= 5 * n
+"""
+)
