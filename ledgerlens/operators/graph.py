@@ -22,6 +22,10 @@ from ledgerlens.functions.ranking import global_row_number
 from ledgerlens.session import Workspace, cut_lineage
 
 
+#: Edges that :func:`betweenness` sends to every task at most; about 80 MB.
+MOST_SHARED_EDGES = 5_000_000
+
+
 def threshold_edges(pairs: DataFrame, threshold: int) -> DataFrame:
     """Edges whose weight reaches ``threshold``."""
     return pairs.where(F.col("Weight") >= threshold).select("ProductA", "ProductB", "Weight")
@@ -210,10 +214,12 @@ def betweenness(edges: DataFrame, tasks: int | None = None) -> DataFrame:
 
     For graphs over a catalogue, whose edges every task can hold: they are
     broadcast once and the single-source searches are spread over tasks; each
-    task returns its partial sums per node and Spark adds them up. For graphs
-    whose nodes grow with the data, call :func:`betweenness_by_joins`.
+    task returns its partial sums per node and Spark adds them up. Graphs with
+    more than MOST_SHARED_EDGES are refused; :func:`betweenness_by_joins` is for them.
     """
     spark = edges.sparkSession
+    if edges.limit(MOST_SHARED_EDGES + 1).count() > MOST_SHARED_EDGES:
+        raise ValueError(f"the graph has more than {MOST_SHARED_EDGES:,} edges; use betweenness_by_joins")
     pairs = edges.select("ProductA", "ProductB").toPandas()
     names = sorted({*pairs["ProductA"], *pairs["ProductB"]})
     n = len(names)

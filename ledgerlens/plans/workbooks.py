@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.text import STRIP_PATTERN
 from ledgerlens.schema import RAW_COLUMNS
-from ledgerlens.session import run_folder
+from ledgerlens.session import Workspace, run_folder
 from ledgerlens.sources import workbooks
 from ledgerlens.sources.tables import read_workbook_files, read_workbook_rows
 from ledgerlens.streaming import workbook_stream
@@ -29,10 +29,12 @@ def ingest_workbook_exports(spark: SparkSession, root: str) -> DataFrame:
     rerun writes a complete new copy, so a stopped run leaves nothing half
     done behind the table it returns.
     """
-    report = ingest_report(spark, root)
+    parsed = workbooks.parsed_rows(read_workbook_rows(spark, root), read_workbook_files(spark, root))
+    # Cells are parsed once; both tables are then split from what is stored.
+    lines, quarantine = workbooks.split_parsed(Workspace(spark, "parsed_workbooks").write("rows", parsed))
     out = run_folder(spark, "ingest_workbook_exports")
-    report["quarantine"].write.parquet(f"{out}/quarantine")
-    report["lines"].write.parquet(f"{out}/lines")
+    quarantine.write.parquet(f"{out}/quarantine")
+    lines.write.parquet(f"{out}/lines")
     return spark.read.parquet(f"{out}/lines").select(*LINE_COLUMNS)
 
 
