@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import arrivals, checks, forecast, markov, sarima
+from ledgerlens.operators import arrivals, checks, forecast, markov, reconcile, sarima
 from ledgerlens.plans.common import CLEAN_LINES_CTE, lines_with_copies, stored_report
 from ledgerlens.session import cut_lineage
 
@@ -221,6 +221,40 @@ def country_activity_transitions(spark: SparkSession, root: str) -> DataFrame:
     return matrix.drop("_from", "_to")
 
 
+def reconciled_country_forecasts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Country forecasts that add up to the shop's, stored with the scores of all forecasts before and after."""
+    series = reconcile.SERIES
+    counts = cut_lineage(reconcile.nested_counts(_arrivals(spark, root, COUNTRY), "Country"))
+    days = counts.where("IsWhole").count()
+    if days < forecast.MIN_DAYS:
+        raise forecast.SeriesTooShort(f"the series has {days} days; at least {forecast.MIN_DAYS} are needed")
+    split = cut_lineage(forecast.holdout_split(counts, series))
+    fitted = cut_lineage(sarima.select_candidates(sarima.fit_candidates(split, series), series))
+    base = (
+        forecast.seasonal_naive(split, series)
+        .join(sarima.selected_forecast(fitted, split, series), [*series, "Date"], "left")
+        .join(reconcile.error_variances(split), series)
+        .select(*series, "Date", "Actual", F.coalesce("SarimaForecast", "Forecast").alias("BaseForecast"), "ErrorVariance")
+    )
+    base = cut_lineage(base)
+    parts = cut_lineage(reconcile.reconciled(base))
+    table = parts.select(
+        F.col("Part").alias("Country"),
+        *["Date", "Actual", "BaseForecast", "ReconciledForecast", "ErrorVariance"],
+        *[F.col(f"Whole{c}").alias(f"Shop{c}") for c in ("BaseForecast", "ReconciledForecast", "ErrorVariance")],
+    )
+    whole = parts.select("Date", F.col("WholeReconciledForecast").alias("ReconciledForecast")).distinct()
+    whole = base.where("IsWhole").join(whole.groupBy("Date").agg(F.max("ReconciledForecast").alias("ReconciledForecast")), "Date")
+    both = whole.select(*series, "Actual", "BaseForecast", "ReconciledForecast").unionByName(
+        parts.select(F.lit(False).alias("IsWhole"), "Part", "Actual", "BaseForecast", "ReconciledForecast")
+    )
+    scores = [
+        forecast.forecast_metrics(both, series, forecast=f"{kind}Forecast").withColumn("Forecast", F.lit(kind)) for kind in ("Base", "Reconciled")
+    ]
+    tables = {"forecasts": table, "scores": scores[0].unionByName(scores[1])}
+    return stored_report(spark, "reconciled_forecasts", tables, "forecasts", output)
+
+
 # Reference SQL (DuckDB).
 
 
