@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import baskets, checks, graph, prices, product_sets, recommendations, trends
+from ledgerlens.operators import arrivals, baskets, checks, graph, level_shifts, prices, product_sets, recommendations, trends
 from ledgerlens.functions.text import STRIP_PATTERN
 from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, lines_with_copies, stored_report
 from ledgerlens.session import cut_lineage
@@ -219,6 +219,11 @@ def price_periods(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_periods(clean_lines(spark, root))
 
 
+def sales_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady demand for every product, launches and discontinuations included."""
+    return level_shifts.sales_level_shifts(_baskets(spark, root), arrivals.invoice_arrivals(lines_with_copies(spark, root)))
+
+
 def product_cores(spark: SparkSession, root: str) -> DataFrame:
     """How deep each product sits in the densely connected part of the thresholded graph."""
     return graph.core_numbers(_edges(spark, root))
