@@ -39,6 +39,8 @@ BANDS, BAND_ROWS = 40, 4
 BLOCK_SHINGLES, LEAST_WEIGHT = 2_000_000, 1_000
 #: Linked sets agree on fewer of their signatures' bins once in millions; smaller sets are always compared in full.
 LIKELY_SHARE, SMALL_SET = 0.58, 200
+#: Rows of small buckets that one call compares, about, and pairs that it looks at together.
+ROWS_TOGETHER, PAIRS_AT_ONCE = 5_000, 100_000
 #: Of one bit for each bin, linked sets differ in about 20 of 160, and in more than this as rarely.
 MOST_BITS_APART = 44
 #: Leading bits of a shingle that sets are first compared by.
@@ -169,33 +171,49 @@ def met_before(own: pd.DataFrame, met: pd.DataFrame, todo: np.ndarray) -> tuple[
 
 
 def likely_members(members: DataFrame) -> DataFrame:
-    """The members of each bucket that may be linked to another group there: ``bucket, set_id``."""
+    """The members of each bucket that may be linked to another group there: ``bucket, set_id``.
+
+    Most buckets are small, so a task compares many of them at once.
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        own, met = rows[rows["own"]], rows[rows["met"]]
-        if own.empty or met.empty:
-            return rows[["bucket", "set_id"]].iloc[:0]
-        todo = open_pairs(own, met)
-        one, other = (np.frombuffer(b"".join(side["sketch"]), np.uint8).reshape(len(side), -1) for side in (own, met))
-        small = met["n_shingles"].to_numpy() < SMALL_SET
-        # The last bits alone rule out most: sets that agree in few bins differ in about half of the others' bits.
-        words = [np.packbits(np.pad(side & 1, ((0, 0), (0, -BANDS * BAND_ROWS % 64))), axis=1).view(np.uint64) for side in (one, other)]
-        apart = np.zeros(todo.shape, np.uint16)
-        for k in range(words[0].shape[1]):
-            apart += np.bitwise_count(words[0][:, k, None] ^ words[1][:, k])
-        todo &= small | (apart <= MOST_BITS_APART)
-        a, b = met_before(own, met, todo)
-        for start in range(0, len(a), 100_000):
-            part = slice(start, start + 100_000)
-            agreed = np.count_nonzero(one[a[part]] == other[b[part]], axis=1) >= LIKELY_SHARE * one.shape[1]
-            todo[a[part], b[part]] = agreed | small[b[part]]
-        fits = todo[a, b]
-        return pd.concat([own.iloc[np.unique(a[fits])], met.iloc[np.unique(b[fits])]])[["bucket", "set_id"]].drop_duplicates()
+        rows = rows.sort_values(["bucket", "own_block", "met_block"], ignore_index=True)
+        names = rows[["bucket", "own_block", "met_block"]].to_numpy(np.int64)
+        block = np.append(0, np.cumsum((names[1:] != names[:-1]).any(axis=1)))
+        own, met = np.flatnonzero(rows["own"]), np.flatnonzero(rows["met"])
+        first, last = (np.searchsorted(block[met], block[own], side) for side in ("left", "right"))
+        groups, sizes = pd.factorize(rows["component"])[0], rows["n_shingles"].to_numpy()
+        bands, sketches = np.stack(rows["bands"].to_numpy()), np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+        place = (bands == rows["bucket"].to_numpy()[:, None]).argmax(axis=1)
+        last_bits = np.packbits(np.pad(sketches & 1, ((0, 0), (0, -sketches.shape[1] % 64))), axis=1).view(np.uint64)
+        likely, totals = np.zeros(len(rows), bool), np.cumsum(last - first)
+        start = 0
+        while start < len(own):
+            # As many own rows as make PAIRS_AT_ONCE pairs, or one.
+            done = totals[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(totals, done + PAIRS_AT_ONCE, side="right")))
+            number = (last - first)[start:end]
+            a = np.repeat(own[start:end], number)
+            b = met[np.arange(len(a)) + np.repeat(first[start:end] - (totals[start:end] - number - done), number)]
+            start = end
+            near = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * LEAST_SIMILARITY
+            a, b = (side[near & (groups[a] != groups[b])] for side in (a, b))
+            # The last bits alone rule out most: sets that agree in few bins differ in about half of the others' bits.
+            apart = np.bitwise_count(last_bits[a] ^ last_bits[b]).sum(axis=1)
+            a, b = (side[(apart <= MOST_BITS_APART) | (sizes[b] < SMALL_SET)] for side in (a, b))
+            # Two sets that share several buckets are compared in the first.
+            here = (bands[a] == bands[b]).argmax(axis=1) == place[a]
+            a, b = a[here], b[here]
+            agreed = np.count_nonzero(sketches[a] == sketches[b], axis=1) >= LIKELY_SHARE * sketches.shape[1]
+            agreed |= sizes[b] < SMALL_SET
+            likely[a[agreed]] = likely[b[agreed]] = True
+        return rows.loc[likely, ["bucket", "set_id"]].drop_duplicates()
 
     light = members.select("bucket", "set_id", "component", "stray", "bands", "sketch", "n_shingles")
     pairs = met_in_blocks(light, ["bucket"], "set_id", "stray", BLOCK_SHINGLES // LEAST_WEIGHT)
-    found = pairs.groupBy("bucket", "own_block", "met_block").applyInPandas(compare, "bucket bigint, set_id binary")
-    return found.distinct()
+    tasks = -(-members.count() // ROWS_TOGETHER) or 1
+    task = F.pmod(F.xxhash64("bucket", "own_block", "met_block"), F.lit(tasks)).alias("task")
+    return pairs.groupBy(task).applyInPandas(compare, "bucket bigint, set_id binary").distinct()
 
 
 def links_between_groups(members: DataFrame, every: bool = False) -> DataFrame:
@@ -282,6 +300,7 @@ def linked_sets(documents: DataFrame, signed: DataFrame, space: Workspace) -> Da
         .select("bucket", "set_id", "component", "stray", "n_shingles")
         .join(sets.select("set_id", "bands", "sketch"), "set_id")
     )
+    open_members = space.write("open_members", open_members)
     likely = space.write("likely", likely_members(open_members))
     short = F.transform("shingles", lambda x: F.shiftright(x, 64 - SHORT_BITS).cast("int")).alias("shingles")
     open_members = open_members.drop("sketch").join(likely, ["bucket", "set_id"], "left_semi").join(full.select("set_id", short), "set_id")
