@@ -111,7 +111,11 @@ def mixing_plan(records: DataFrame, weights: list[float], epochs: int, space: Wo
         "plan",
         targets.alias("t")
         .join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
-        .select("t.source", "source_size", "target", "whole", F.coalesce("last_draw", F.lit(0)).alias("last_draw")),
+        .select(
+            *["t.source", "source_size", "target", "whole"],
+            # A source at its greatest number of repeats takes no document once more, not even one without words.
+            F.when(F.col("whole") < epochs, F.coalesce("last_draw", F.lit(0))).otherwise(0).alias("last_draw"),
+        ),
     )
 
 

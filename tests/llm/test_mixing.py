@@ -46,3 +46,10 @@ def test_targets_and_taken_words(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_sizes(docs, [1], 3).collect() == mixing.mix_documents(docs, [1], 3).collect() == []
+
+
+def test_no_document_is_repeated_more_often_than_allowed(spark):
+    rows = [(i, "" if i % 2 else "one two three", "small") for i in range(60)] + [(100 + i, "word " * 50, "large") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = {r["doc_id"]: r["copies"] for r in mixing.mix_sizes(docs, [1, 50], 3).collect()}
+    assert max(copies.values()) == 3 and {copies[i] for i in range(60)} == {3}
