@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import arrivals, checks, forecast, markov, reconcile, sarima
+from ledgerlens.operators import arrivals, checks, forecast, intensity, markov, reconcile, sarima
 from ledgerlens.plans.common import CLEAN_LINES_CTE, lines_with_copies, stored_report
 from ledgerlens.session import cut_lineage
 
@@ -103,6 +103,13 @@ def _matrix(states: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return markov.transition_matrix(markov.state_transitions(states, keys), frame, keys)
 
 
+def arrival_intensity(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Expected and actual invoices of every open hour, stored with their dispersion."""
+    fitted = cut_lineage(intensity.arrival_intensity(intensity.hourly_counts(cut_lineage(_arrivals(spark, root)))))
+    tables = {"intensity": fitted, "dispersion": intensity.intensity_dispersion(fitted)}
+    return stored_report(spark, "arrival_intensity", tables, "intensity", output)
+
+
 def markov_activity_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     states = cut_lineage(markov.activity_states(_counts(spark, root)))
     matrix = cut_lineage(_matrix(states))

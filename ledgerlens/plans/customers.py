@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import STRIP_PATTERN
-from ledgerlens.operators import cancellations, checks, cleaning, profiling, repurchase, segmentation, trends
+from ledgerlens.operators import cancellations, checks, cleaning, profiling, reorders, repurchase, segmentation, trends
+from ledgerlens.operators.baskets import NON_PRODUCT_CODES
 from ledgerlens.plans.common import CLEAN_LINES_CTE, clean_lines, stored_report
 from ledgerlens.session import cut_lineage
 
@@ -134,6 +135,11 @@ def cancelled_sales(spark: SparkSession, root: str) -> DataFrame:
     return cancellations.cancelled_sales(clean_lines(spark, root))
 
 
+def due_reorders(spark: SparkSession, root: str) -> DataFrame:
+    """Products that each customer buys regularly, when they are due again and how far overdue."""
+    return reorders.due_reorders(clean_lines(spark, root))
+
+
 def repurchase_scores(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each customer's chance to buy again within 56 days, stored with the score of an earlier model on days it had not seen."""
     identified = cut_lineage(cleaning.identified_sales(clean_lines(spark, root)))
@@ -306,3 +312,23 @@ SELECT c.InvoiceNo, c.InvoiceDate, c.StockCode, c.CustomerID, c.Quantity,
 FROM cancelled c LEFT JOIN traced t USING (line)
 """
 )
+
+DUE_REORDERS_SQL = (
+    CLEAN_LINES_CTE
+    + f"""
+, days AS (
+  SELECT CustomerID, upper(regexp_replace(StockCode, '{STRIP_PATTERN}', '', 'g')) AS StockCode, Date, sum(Quantity) AS Quantity
+  FROM clean WHERE TransactionType = 'Sale' AND CustomerID IS NOT NULL GROUP BY ALL
+),
+kept AS (SELECT * FROM days WHERE StockCode NOT IN ({", ".join(f"'{c}'" for c in NON_PRODUCT_CODES)})),
+gaps AS (SELECT *, Date - lag(Date) OVER (PARTITION BY CustomerID, StockCode ORDER BY Date) AS Gap FROM kept),
+typical AS (
+  SELECT CustomerID, StockCode, count(*) AS PurchaseDays, max(Date) AS LastDate, median(CAST(Gap AS DOUBLE)) AS TypicalGap,
+    median(CAST(Quantity AS DOUBLE)) AS TypicalQuantity
+  FROM gaps GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT *, LastDate + CAST(ceil(TypicalGap) AS INTEGER) AS DueDate,
+  CAST((SELECT max(Date) FROM kept) - (LastDate + CAST(ceil(TypicalGap) AS INTEGER)) AS INTEGER) AS DaysOverdue
+FROM typical
+"""
+)

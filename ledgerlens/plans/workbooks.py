@@ -49,9 +49,14 @@ def resent_row_dedup(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.drop_resent_rows(ingest_report(spark, root)["lines"])
 
 
+def export_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Changes in quantities and amounts that each corrected export made."""
+    return workbooks.export_corrections(read_workbook_rows(spark, root), read_workbook_files(spark, root))
+
+
 # Reference SQL (DuckDB).
 
-PARSED_LINES_CTE = f"""
+VALID_VERSIONS_CTE = """
 WITH man AS (SELECT DISTINCT file_name, exported_at, sheet_name, declared_rows FROM workbook_files),
 held AS (
   SELECT file_name, exported_at, sheet_name, count(DISTINCT row_number) AS n FROM workbook_rows GROUP BY ALL
@@ -60,9 +65,12 @@ valid AS (
   SELECT m.file_name, m.exported_at, m.sheet_name FROM man m LEFT JOIN held h USING (file_name, exported_at, sheet_name)
   WHERE coalesce(h.n, 0) = m.declared_rows
 ),
-latest AS (SELECT * FROM valid QUALIFY exported_at = max(exported_at) OVER (PARTITION BY file_name)),
+"""
+
+# Parses the rows of the export versions in a table "chosen".
+TYPED_ROWS_CTE = f"""
 cur AS (
-  SELECT r.* FROM workbook_rows r JOIN latest l USING (file_name, exported_at, sheet_name)
+  SELECT r.* FROM workbook_rows r JOIN chosen l USING (file_name, exported_at, sheet_name)
   WHERE NOT (InvoiceNo IS NULL AND StockCode IS NULL AND Description IS NULL AND Quantity IS NULL
              AND InvoiceDate IS NULL AND UnitPrice IS NULL AND CustomerID IS NULL AND Country IS NULL)
     AND coalesce(regexp_replace(InvoiceNo, '{STRIP_PATTERN}', '', 'g') <> 'InvoiceNo', true)
@@ -108,6 +116,12 @@ good AS (
 )
 """
 
+PARSED_LINES_CTE = (
+    VALID_VERSIONS_CTE
+    + "chosen AS (SELECT * FROM valid QUALIFY exported_at = max(exported_at) OVER (PARTITION BY file_name)),"
+    + TYPED_ROWS_CTE
+)
+
 INGEST_WORKBOOK_EXPORTS_SQL = (
     PARSED_LINES_CTE
     + "SELECT file_name, row_number, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, "
@@ -134,3 +148,30 @@ SELECT Country, CAST(InvoiceDate AS DATE) AS Date, count(*) AS Lines, count(DIST
 FROM good GROUP BY Country, CAST(InvoiceDate AS DATE)
 """
 )
+
+EXPORT_CORRECTIONS_SQL = (
+    VALID_VERSIONS_CTE
+    + "chosen AS (SELECT * FROM valid),"
+    + TYPED_ROWS_CTE
+    + """
+, pairs AS (
+  SELECT * FROM (SELECT file_name, exported_at, lag(exported_at) OVER (PARTITION BY file_name ORDER BY exported_at) AS earlier FROM valid)
+  WHERE earlier IS NOT NULL
+),
+totals AS (
+  SELECT file_name, exported_at, InvoiceNo, StockCode, count(*) AS n, CAST(sum(Quantity) AS BIGINT) AS q,
+    sum(CAST(Quantity * UnitPrice AS DECIMAL(28,4))) AS a
+  FROM good GROUP BY ALL
+),
+newer AS (SELECT p.file_name, p.exported_at, t.InvoiceNo, t.StockCode, n, q, a FROM pairs p JOIN totals t USING (file_name, exported_at)),
+older AS (
+  SELECT p.file_name, p.exported_at, t.InvoiceNo, t.StockCode, n, q, a
+  FROM pairs p JOIN totals t ON t.file_name = p.file_name AND t.exported_at = p.earlier
+)
+SELECT file_name, exported_at, InvoiceNo, StockCode, coalesce(o.n, 0) AS OldLines, coalesce(w.n, 0) AS NewLines,
+  coalesce(o.q, 0) AS OldQuantity, coalesce(w.q, 0) AS NewQuantity,
+  CAST(coalesce(o.a, 0) AS DOUBLE) AS OldAmount, CAST(coalesce(w.a, 0) AS DOUBLE) AS NewAmount
+FROM older o FULL JOIN newer w USING (file_name, exported_at, InvoiceNo, StockCode)
+WHERE (o.n, o.q, o.a) IS DISTINCT FROM (w.n, w.q, w.a)
+"""
+)
