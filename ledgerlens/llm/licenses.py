@@ -3,10 +3,11 @@
 A license text compresses to almost nothing for someone who already holds it.
 Blocks of text that mention licensing are compressed with each known wording as
 a raw dictionary, and wordings are ranked by how much they save. Texts of one
-family save about the same, so all that save anything are then compared word by
-word: a difference in a telling word, like a version or a clause, rules a license
-out. The words of a license that is found are set aside and the rest is searched
-again, so a block can state several.
+family save about the same, and short names save little, so all that save anything
+or whose telling words are there are then compared word by word: a difference in a
+telling word, like a version or a clause, rules a license out. The words of a
+license that is found are set aside and the rest is searched again, so a block can
+state several.
 """
 
 from __future__ import annotations
@@ -40,6 +41,17 @@ BSD_NAMES = (
     "derived from this software without specific prior written permission."
 )
 
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
+)
+MIT_PERSONS = ", and to permit persons to whom the Software is furnished to do so"
+MIT_CONDITION = (
+    ", subject to the following conditions: The above copyright notice and this permission notice shall be included in all "
+    "copies or substantial portions of the Software."
+)
+
 #: Usual notices and text parts of common licenses, by SPDX identifier.
 WORDINGS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -48,7 +60,16 @@ WORDINGS = [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ),
+    ("0BSD", "Released under the Zero-Clause BSD License."),
+    ("0BSD", "Licensed under the 0BSD License."),
     ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-2-Clause", "Released under the 2-Clause BSD License."),
     ("BSD-2-Clause", BSD_START),
     ("BSD-3-Clause", BSD_START + BSD_NAMES),
@@ -59,6 +80,24 @@ WORDINGS = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "CC0"),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    ("EPL-2.0", "Licensed under the Eclipse Public License 2.0."),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    ("EPL-2.0", "EPL-2.0"),
+    ("GPL-2.0", "GPLv2"),
+    ("GPL-3.0", "GPLv3"),
+    ("LGPL-2.1", "LGPLv2.1"),
+    ("LGPL-3.0", "LGPLv3"),
+    ("AGPL-3.0", "AGPLv3"),
     *(
         (name, wording.format(work=work, kind=kind, version=version))
         for name, work, kind, version in [
@@ -82,28 +121,32 @@ WORDINGS = [
         "provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     ("MIT", "Released under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
-        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
+    ("MIT", MIT_GRANT),
+    ("MIT", MIT_GRANT + MIT_PERSONS + MIT_CONDITION),
+    ("MIT-0", MIT_GRANT + MIT_PERSONS + "."),
+    ("MIT-0", "Released under the MIT No Attribution License."),
+    ("MIT-0", "Released under the MIT-0 License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 #: Words that tell licenses of one family apart, besides everything with a digit.
 TELLING = set(
     "advertising affero apache attribution attribution-noncommercial attribution-noderivatives attribution-sharealike bsd by by-nc by-nd "
-    "by-sa by-nc-nd by-nc-sa endorse gnu isc lesser mit mozilla".split()
+    "by-sa by-nc-nd by-nc-sa eclipse endorse gnu isc lesser mit mozilla zero-clause".split()
 )
 #: Lines that may belong to a license text.
 MENTION = (
     r"(?i)licen[cs]e|copyright|creative commons|warrant|permission is hereby|redistribution|free software|permission to use, copy"
     r"|is hereby granted|prior written permission|endorse or promote|list of conditions|materials provided"
-    r"|advertising materials|following acknowledge?ment"
+    r"|advertising materials|following acknowledge?ment|gplv[23]|\bcc0\b|\bepl-2|no copyright|waived all"
 )
 MENTIONED = re.compile(MENTION)
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 WORDING_WORDS = [WORD.findall(wording.lower()) for _, wording in WORDINGS]
+#: Words that turn a notice into its opposite, if they stand in it or closely before it.
+DENIALS, DENIAL_REACH = {"not", "never", "neither", "nor", "cannot", "without"}, 3
+#: Longest notice that can be denied; longer wordings are license texts.
+NOTICE_WORDS = 20
 #: A line that names licenses by identifier, alone or joined by AND, OR and brackets; WITH adds an exception.
 SPDX_PART = r"\(*[a-z0-9](?:[\w.-]*\w)?\+?\)*"
 SPDX_LINE = re.compile(rf"(?i)SPDX-License-Identifier:[ \t]*({SPDX_PART}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_PART})*)")
@@ -112,6 +155,10 @@ SPDX_NAME = re.compile(r"(?i)\bWITH\s+\S+|\b(?:AND|OR)\b(?![\w.-])|([a-z0-9][\w.
 SPDX_VERSIONS = re.compile(r"(?i)-only$|-or-later$")
 #: Lines without a mention that a block may span.
 GAP_LINES = 2
+#: Characters around a mention that belong to it, where its line is longer; more than the longest wording.
+ROOM = 1_500
+#: Length at which a block ends and another begins.
+MOST_CHARACTERS = 6 * ROOM
 #: Share of a wording's words that must be there.
 LEAST_WORDS = 0.8
 
@@ -120,17 +167,36 @@ FOUND_SCHEMA = (
 )
 
 
+def surroundings(text: str, start: int, end: int) -> tuple[int, int]:
+    """The line around a mention, or whole words up to ``ROOM`` characters away where the line is longer."""
+    low, high = max(0, start - ROOM), min(len(text), end + ROOM)
+    before, after = text.rfind("\n", low, start), text.find("\n", end, high)
+    if before < 0 and low:
+        before = text.find(" ", low, start)
+    if after < 0 and high < len(text):
+        after = text.rfind(" ", end, high)
+    return (before + 1 if before >= 0 else low), (after if after >= 0 else high)
+
+
 def mentioning_blocks(text: str) -> list[str]:
-    """Runs of lines that mention licensing, with short gaps filled."""
-    lines = text.split("\n")
+    """Lines that mention licensing, with short gaps between them filled.
+
+    Of very long lines only the surroundings of mentions count. A block that
+    grows far beyond any wording ends, and the next one overlaps it by more than
+    the longest wording, so none is cut in two.
+    """
     blocks: list[list[int]] = []
-    for at, line in enumerate(lines):
-        if MENTIONED.search(line):
-            if blocks and at - blocks[-1][1] <= GAP_LINES + 1:
-                blocks[-1][1] = at
-            else:
-                blocks.append([at, at])
-    return ["\n".join(lines[a : b + 1]) for a, b in blocks]
+    for mention in MENTIONED.finditer(text):
+        start, end = surroundings(text, *mention.span())
+        first, last = blocks[-1] if blocks else (0, 0)
+        if blocks and (start <= last or (start - last <= ROOM and 0 < text.count("\n", last, start) <= GAP_LINES + 1)):
+            if end - first <= MOST_CHARACTERS:
+                blocks[-1][1] = max(last, end)
+                continue
+            overlap = text.find(" ", max(0, mention.start() - ROOM), mention.start())
+            start = min(start, overlap + 1) if overlap >= 0 else start
+        blocks.append([start, end])
+    return [text[start:end] for start, end in blocks]
 
 
 def plain_words(text: str) -> bytes:
@@ -169,6 +235,10 @@ def telling(words: list[str]) -> bool:
     return any(w in TELLING or any(c.isdigit() for c in w) for w in words)
 
 
+#: The telling words of every wording.
+TELLING_WORDS = [{w for w in words if telling([w])} for words in WORDING_WORDS]
+
+
 def telling_added(wanted: list[str], added: list[str]) -> bool:
     """Whether words between those of a wording change the license. "By" does not, nor do item numbers in a text without any."""
     numbered = any(c.isdigit() for w in wanted for c in w)
@@ -181,17 +251,26 @@ def spdx_names(block: str) -> tuple[list[str], str]:
     return [SPDX_VERSIONS.sub("", n) for n in names], SPDX_LINE.sub("\n", block)
 
 
-def closest(given: list[str], tools: list[zstandard.ZstdCompressor]) -> tuple[tuple, slice]:
-    """The result of :func:`identify` for a block's words, and where the license stands in them."""
+def denied(wanted: list[str], given: list[str], added: list[str], place: slice) -> bool:
+    """Whether a notice says that the license does not apply."""
+    before = given[max(0, place.start - DENIAL_REACH) : place.start]
+    return len(wanted) <= NOTICE_WORDS and not DENIALS.isdisjoint(before + added)
+
+
+def closest(given: list[str], tools: list[zstandard.ZstdCompressor]) -> tuple[tuple, slice, bool]:
+    """The result of :func:`identify` for a block's words, where the license stands in them, and whether it is denied."""
     sizes = [len(tool.compress(" ".join(given).encode())) for tool in tools]
     ranked = sorted(range(len(WORDINGS)), key=lambda i: (sizes[i + 1], i))
-    compared = [(i, *word_differences(WORDING_WORDS[i], given)) for i in ranked if i == ranked[0] or sizes[i + 1] < sizes[0]]
+    held = set(given)
+    likely = [i for i in ranked if i == ranked[0] or sizes[i + 1] < sizes[0] or (TELLING_WORDS[i] and TELLING_WORDS[i] <= held)]
+    compared = [(i, *word_differences(WORDING_WORDS[i], given)) for i in likely]
     confirmed = [
         c for c in compared if c[1] >= LEAST_WORDS * len(WORDING_WORDS[c[0]]) and not telling(c[2]) and not telling_added(WORDING_WORDS[c[0]], c[3])
     ]
-    best = max(confirmed, key=lambda c: c[1]) if confirmed else compared[0]
+    best = max(confirmed, key=lambda c: (c[1], -len(c[2]))) if confirmed else compared[0]
     name, saved = WORDINGS[best[0]][0], 1 - sizes[best[0] + 1] / sizes[0]
-    return (name if confirmed else None, name, saved, best[2], best[3]), best[4]
+    refused = bool(confirmed) and denied(WORDING_WORDS[best[0]], given, best[3], best[4])
+    return (name if confirmed else None, name, saved, best[2], best[3]), best[4], refused
 
 
 def identify(block: str, tools: list[zstandard.ZstdCompressor]) -> tuple:
@@ -205,14 +284,18 @@ def identify_all(block: str, tools: list[zstandard.ZstdCompressor]) -> list[tupl
     given, found = WORD.findall(rest.lower()), {name: (name, name, None, [], []) for name in names}
     if found and not given:
         return list(found.values())
+    unnamed = None
     while True:
-        result, place = closest(given, tools)
+        result, place, refused = closest(given, tools)
         if result[0] is None:
-            return list(found.values()) or [result]
-        found.setdefault(result[0], result)
+            return list(found.values()) or [unnamed or result]
+        if refused:
+            unnamed = unnamed or (None, *result[1:])
+        else:
+            found.setdefault(result[0], result)
         given[place] = [""]  # keeps the words on both sides apart
         if not any(given):
-            return list(found.values())
+            return list(found.values()) or [unnamed]
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
@@ -223,7 +306,9 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     known: ``doc_id``, the passage's number and text, the confirmed
     ``license`` or null, the ``nearest`` known license, the share of bytes that
     its wording ``saved``, and the words ``missing`` and ``added``. SPDX
-    identifiers are taken as they stand, without "-only" or "-or-later", and save null. Null and
+    identifiers are taken as they stand, without "-only" or "-or-later", and save null. A
+    notice that denies a license names none. Very long lines give a passage for
+    each place that speaks of licensing. Null and
     empty texts and those that mention no licensing give no row. Repeated rows
     give their passages each.
     """

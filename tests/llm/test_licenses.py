@@ -88,6 +88,61 @@ def test_published_texts():
         assert {r[0] for b in blocks for r in licenses.identify_all(b, tools)} - {None} == names, text
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so"""
+MIT_CONDITION = """, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+MIT_END = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY."""
+NO_CONDITION = ISC.replace(", provided that the above\ncopyright notice and this permission notice appear in all copies", "")
+
+
+def stated(text, tools):
+    return {r[0] for b in licenses.mentioning_blocks(text) for r in licenses.identify_all(b, tools)} - {None}
+
+
+def test_short_names_near_relatives_and_denials():
+    tools = licenses.compressors()
+    for text, names in [
+        (MIT + MIT_CONDITION + MIT_END, {"MIT"}),
+        (MIT + "." + MIT_END, {"MIT-0"}),
+        (NO_CONDITION, {"0BSD"}),
+        ("Licensed under the BSD 3-Clause License.", {"BSD-3-Clause"}),
+        ("Licensed under the Mozilla Public License 2.0.", {"MPL-2.0"}),
+        ("GPLv3", {"GPL-3.0"}),
+        ("License: LGPLv3", {"LGPL-3.0"}),
+        ("Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/", {"Apache-2.0"}),
+        ("The data is released under CC0.", {"CC0-1.0"}),
+        ("Licensed under the Eclipse Public License 2.0.", {"EPL-2.0"}),
+        ("This software is not released under the MIT License.", set()),
+        ("This work is not licensed under the GNU General Public License, version 3.", set()),
+        ("Not released under the MIT License. Licensed under the Apache License, Version 2.0.", {"Apache-2.0"}),
+    ]:
+        assert stated(text, tools) == names, text
+
+
+def test_very_long_lines():
+    tools = licenses.compressors()
+    prose = " ".join(f"word{i % 977} goes{i % 89} on" for i in range(30_000))
+    text = f"{prose} Released under the MIT License. {prose} {' '.join(BSD.split())} {' '.join(BSD_NAMES.split())} {prose}"
+    assert stated(text, tools) == {"MIT", "BSD-3-Clause"}
+    assert all(len(b) <= licenses.MOST_CHARACTERS for b in licenses.mentioning_blocks(text))
+    pages = "\n".join(f"{i} copyright {i % 7}" for i in range(3_000))
+    for cut in range(0, 400, 80):
+        assert stated(f"{pages[cut:8_700 + cut]}\n{MIT}{MIT_CONDITION}\n{pages}", tools) == {"MIT"}
+    often = "your license counts here and now " * 2_000
+    assert stated(f"{often}Licensed under CC BY 4.0. {often}", tools) == {"CC-BY-4.0"}
+    assert all(len(b) <= licenses.MOST_CHARACTERS for b in licenses.mentioning_blocks(often))
+
+
 def test_a_block_can_state_several_licenses():
     tools = licenses.compressors()
     names = ["MIT", "Apache-2.0", "CC-BY-4.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"]
