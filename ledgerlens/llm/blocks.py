@@ -11,12 +11,25 @@ def met_in_blocks(members: DataFrame, key: list[str], identity: str, own: str, m
     each group and pair of blocks is one task, whose own rows are to be
     compared with its met rows; a row may be both. However large a group is, a
     task holds about twice ``most`` rows, or twice that sum of their ``weight``.
+    Own rows have blocks of their own, so that a group with few of them sends
+    its other members to few tasks.
     """
-    blocks = members.groupBy(key).agg(F.ceil((F.count(F.lit(1)) if weight is None else F.sum(weight)) / most).cast("int").alias("blocks"))
+    size = F.lit(1) if weight is None else weight
+    own_size = F.sum(F.when(F.col(own), size).otherwise(0))
+    blocks = members.groupBy(key).agg(
+        F.greatest(F.ceil(own_size / most), F.lit(1)).cast("int").alias("own_blocks"), F.ceil(F.sum(size) / most).cast("int").alias("met_blocks")
+    )
     dealt = members.withColumnRenamed(own, "is_own").join(blocks, key)
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(identity), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    same = F.col("own_block") == F.col("met_block")
-    left = dealt.where("is_own").select("*", F.col("block").alias("own_block"), every.alias("met_block")).withColumns({"own": F.lit(True), "met": same})
-    right = dealt.select("*", every.alias("own_block"), F.col("block").alias("met_block")).where(~same | ~F.col("is_own"))
-    return left.unionByName(right.withColumns({"own": F.lit(False), "met": F.lit(True)})).drop("blocks", "block", "is_own")
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64(identity), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    # An own row meets itself where its two blocks cross; there it is one row that is both.
+    left = dealt.where("is_own").select("*", block("own_blocks").alias("own_block"), every("met_blocks").alias("met_block"))
+    left = left.withColumns({"own": F.lit(True), "met": F.col("met_block") == block("met_blocks")})
+    right = dealt.select("*", every("own_blocks").alias("own_block"), block("met_blocks").alias("met_block"))
+    right = right.where(~F.col("is_own") | (F.col("own_block") != block("own_blocks"))).withColumns({"own": F.lit(False), "met": F.lit(True)})
+    return left.unionByName(right).drop("own_blocks", "met_blocks", "is_own")
