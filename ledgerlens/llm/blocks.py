@@ -4,21 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def met_in_blocks(members: DataFrame, key: list[str], identity: str, own: str, most: int, weight: Column | None = None) -> DataFrame:
+def met_in_blocks(
+    members: DataFrame, key: list[str], identity: str, own: str, most: int, weight: Column | None = None, few_own: bool = False
+) -> DataFrame:
     """Deal each group's members into blocks, so that those marked ``own`` meet all others once.
 
     Returns the members with ``own_block``, ``met_block``, ``own`` and ``met``:
     each group and pair of blocks is one task, whose own rows are to be
     compared with its met rows; a row may be both. However large a group is, a
     task holds about twice ``most`` rows, or twice that sum of their ``weight``.
-    Own rows have blocks of their own, so that a group with few of them sends
-    its other members to few tasks.
+    With ``few_own``, own rows are dealt into as few blocks as hold them, so that
+    a group with few of them sends its other members to few tasks.
     """
     size = F.lit(1) if weight is None else weight
-    own_size = F.sum(F.when(F.col(own), size).otherwise(0))
-    blocks = members.groupBy(key).agg(
-        F.greatest(F.ceil(own_size / most), F.lit(1)).cast("int").alias("own_blocks"), F.ceil(F.sum(size) / most).cast("int").alias("met_blocks")
-    )
+    all_blocks = F.ceil(F.sum(size) / most)
+    own_blocks = F.greatest(F.ceil(F.sum(F.when(F.col(own), size).otherwise(0)) / most), F.lit(1)) if few_own else all_blocks
+    blocks = members.groupBy(key).agg(own_blocks.cast("int").alias("own_blocks"), all_blocks.cast("int").alias("met_blocks"))
     dealt = members.withColumnRenamed(own, "is_own").join(blocks, key)
 
     def block(count: str) -> Column:

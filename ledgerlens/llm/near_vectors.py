@@ -94,7 +94,7 @@ def joined_blocks(visiting: DataFrame, least: float) -> DataFrame:
         )
 
     cell = ["label", "dimensions", "cell"]
-    pairs = met_in_blocks(visiting, cell, "class_id", "home", BLOCK_VECTORS)
+    pairs = met_in_blocks(visiting, cell, "class_id", "home", BLOCK_VECTORS, few_own=True)
     return pairs.groupBy(*cell, "own_block", "met_block").applyInPandas(join, FOUND_SCHEMA)
 
 
