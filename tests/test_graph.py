@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,13 @@ def test_pair_counts_split_large_baskets_like_brute_force(spark):
         assert got == expected
 
 
+def test_equal_baskets_of_a_task_leave_only_sums():
+    baskets_of = pa.array([[0, 1, 2]] * 1000 + [[1, 2]], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array([0] * 1001, pa.int32()), baskets_of], names=["_block", "_codes"])
+    rows = [row for out in baskets._pair_counter(3, 3)(iter([batch])) for row in out.to_pylist()]
+    assert rows == [{"a": 0, "b": [1, 2], "n": [1000, 1000]}, {"a": 1, "b": [2], "n": [1001]}]
+
+
 def test_betweenness_by_joins_matches_the_broadcast_path(spark, bridge):
     rng = np.random.default_rng(4)
     n = 10
