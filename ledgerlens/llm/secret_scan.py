@@ -96,10 +96,11 @@ def unscanned(documents: DataFrame, rows: DataFrame, ledger: DataFrame, names: C
     blobs = space.write("blobs", blobs.select("blob", "row_key", missing.alias("missing"), F.col("known").isNull().alias("new")))
 
     # Texts are large, so most rows that need a scan get it where they are read; copies and known texts are joined.
-    others = rows.join(blobs.where("new").select("row_key"), "row_key", "left_anti").select("row_key")
+    # Rule names and digests are small where they are stored and large in memory, so no such table is broadcast.
+    others = rows.join(blobs.where("new").select("row_key").hint("merge"), "row_key", "left_anti").select("row_key")
     others = others.unionByName(rows.groupBy("row_key").count().where("count > 1").select("row_key"))
     held, direct = split_rows(documents, others, space)
-    todo = blobs.where(F.size("missing") > 0).select("row_key", "missing")
+    todo = blobs.where(F.size("missing") > 0).select("row_key", "missing").hint("merge")
     joined = held.join(todo, "row_key").dropDuplicates(["row_key"])
     return direct.select("blob", "text", names.alias("missing")).unionByName(joined.select("blob", "text", "missing"))
 
@@ -139,7 +140,8 @@ def find_secrets(documents: DataFrame, ledger_folder: str | None = None, rules:
     part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("part")
     every = found.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    joined = rows.select("doc_id", "blob", part).join(every, ["blob", "part"], "left")
+    # Stored, the spans are few enough to be broadcast; repeated for every part, they are not.
+    joined = rows.select("doc_id", "blob", part).join(every.hint("merge"), ["blob", "part"], "left")
     return joined.select("doc_id", F.lower(F.hex("blob")).alias("blob"), F.coalesce(spans, F.array()).alias("spans"))
 
 
