@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.operators import segmentation as seg
@@ -64,3 +65,23 @@ def test_sweep_finds_the_planted_number_of_groups(spark):
     assert [r["k"] for r in rows if r["IsBest"]] == [3]
     assert rows[1]["Silhouette"] == pytest.approx(silhouette_of(points, np.repeat([0, 1, 2], 40)))
     assert rows[0]["Inertia"] > rows[1]["Inertia"] > rows[2]["Inertia"]
+
+
+def test_silhouette_of_many_strips_shuffles_no_distances(spark):
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(150, 3)), 2, axis=0)  # every customer has an equal one
+    labels = np.arange(300) % 7
+    rows = [(i, *map(float, p), int(label)) for i, (p, label) in enumerate(zip(points, labels))]
+    table = spark.createDataFrame(rows, "CustomerID bigint, ScaledRecency double, ScaledFrequency double, ScaledMonetary double, Segment int")
+    both = seg.silhouettes(table.withColumn("Half", table.Segment % 2), ["Segment", "Half"], block_size=40).orderBy("labelling").collect()
+    assert both[0]["Silhouette"] == pytest.approx(silhouette_of(points, labels))
+    assert both[1]["Silhouette"] == pytest.approx(silhouette_of(points, labels % 2))
+
+
+def test_a_strip_of_customers_gives_one_sum_for_each_labelling():
+    points, labels = np.random.default_rng(6).normal(size=(30, 3)), np.repeat([0, 4, 9], 10)
+    everyone = pd.DataFrame(points, columns=seg.FEATURES).assign(_l0=labels, _side=1)
+    score = seg._strip_scorer(["_l0"], [everyone.groupby("_l0")["_side"].sum()])
+    strips = [list(score(iter([everyone[at::2].assign(_side=0), everyone]))) for at in (0, 1)]
+    assert [len(s) for s in strips] == [1, 1]
+    assert sum(s[0]["total"][0] for s in strips) / 30 == pytest.approx(silhouette_of(points, labels))
