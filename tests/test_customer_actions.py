@@ -78,6 +78,22 @@ def test_recommendations_match_adding_up_every_edge(spark):
     assert sorted(map(tuple, out.collect())) == sorted(expected)
 
 
+def test_recommendations_of_blocks_equal_those_of_one_table(spark, monkeypatch):
+    codes = [f"P{i:02}" for i in range(20)]
+    edges = spark.createDataFrame([(a, b, 100 + i) for i, a in enumerate(codes) for b in codes[i + 1 :]], "ProductA string, ProductB string, Weight long")
+    bought = spark.createDataFrame([(c, codes[(c * k) % 20]) for c in range(60) for k in range(1, 6)], "CustomerID long, StockCode string").distinct()
+    labels = spark.createDataFrame([(c, c) for c in codes], "StockCode string, Label string")
+
+    def found():
+        return sorted(map(tuple, recommendations.recommend_products(bought, edges, labels, 3).collect()))
+
+    whole = found()
+    monkeypatch.setattr(recommendations, "COUNTED_CELLS", 20 * 6)
+    monkeypatch.setattr(recommendations, "CUSTOMERS_PER_TASK", 25)
+    assert found() == whole and len(whole) == 180
+
+
+
 def newton(features, outcomes):
     x, w = np.column_stack([np.ones(len(features)), np.log1p(features)]), np.zeros(4)
     for _ in range(50):
