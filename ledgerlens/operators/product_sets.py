@@ -1,8 +1,8 @@
 """Groups of products that are often bought together, and what follows from part of a group.
 
-Sets are found with Spark's FP-growth: invoices are dealt to tasks by their
-products, each with a prefix tree of the baskets that matter to it, so no candidate
-is counted that no invoice holds.
+Single products and pairs are counted directly. Larger sets are found with Spark's
+FP-growth over what pairs leave of the baskets: every two products of a frequent set
+are a frequent pair, so a product needs two partners to be in a larger one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import cut_lineage
+from ledgerlens.operators.baskets import both_orders, pair_counts
+from ledgerlens.session import Workspace, cut_lineage
 
 
 class ProductSets(NamedTuple):
@@ -30,18 +31,24 @@ def frequent_sets(baskets: DataFrame, least_invoices: int = 100, least_per_mille
     and ``least_per_mille`` thousandths of all invoices. ``Products`` are in
     ascending order.
     """
-    items = cut_lineage(baskets.select("InvoiceNo", "StockCode"))
+    space = Workspace(baskets.sparkSession, "product_sets")
+    items = space.write("items", baskets.select("InvoiceNo", "StockCode"))
     number = items.select("InvoiceNo").distinct().count()
     least = max(least_invoices, -(-number * least_per_mille // 1000), 1)
-    # Rare products are in no frequent set, so baskets need not carry them.
-    common = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("StockCode")
-    held = items.join(common, "StockCode", "left_semi").groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items"))
-    held = cut_lineage(held)
+    singles = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("Invoices")).where(F.col("Invoices") >= least)
+    pairs = space.write("pairs", pair_counts(items, min_product_invoices=least).where(F.col("Weight") >= least))
+    partners = both_orders(pairs).groupBy(F.col("ProductA").alias("StockCode")).count().where("count > 1").select("StockCode")
+    held = items.join(partners, "StockCode", "left_semi").groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items"))
+    held = space.write("held", held.where(F.size("items") > 2))
     # Half an invoice less keeps the share from being rounded above the number that it stands for.
     growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, held.count())), minConfidence=1.0)
-    sets = growth.fit(held).freqItemsets.where(F.col("freq") >= least)
-    sets = sets.select(F.array_sort("items").alias("Products"), F.size("items").alias("Size"), F.col("freq").alias("Invoices"))
-    return ProductSets(cut_lineage(sets), number)
+    larger = growth.fit(held).freqItemsets.where((F.col("freq") >= least) & (F.size("items") > 2))
+    sets = (
+        singles.select(F.array("StockCode").alias("Products"), "Invoices")
+        .unionByName(pairs.select(F.array("ProductA", "ProductB").alias("Products"), F.col("Weight").alias("Invoices")))
+        .unionByName(larger.select(F.array_sort("items").alias("Products"), F.col("freq").alias("Invoices")))
+    )
+    return ProductSets(cut_lineage(sets.select("Products", F.size("Products").alias("Size"), "Invoices")), number)
 
 
 def product_rules(found: ProductSets) -> DataFrame:

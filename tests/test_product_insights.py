@@ -52,6 +52,23 @@ def test_sets_and_rules_match_counting_every_subset(spark):
     assert all(rules[k] == pytest.approx(expected[k]) for k in rules)
 
 
+def test_growth_sees_only_products_with_two_frequent_partners(spark, monkeypatch):
+    """Common products that rarely meet would make the search for sets large for nothing."""
+    seen = []
+
+    class Watched(product_sets.FPGrowth):
+        def fit(self, held):
+            seen.extend(p for r in held.collect() for p in r["items"])
+            return super().fit(held)
+
+    monkeypatch.setattr(product_sets, "FPGrowth", Watched)
+    rows = [(f"I{i}", p) for i in range(90) for p in (("a", "b", "c") if i < 30 else (f"common{i % 2}", f"other{i}", f"more{i}"))]
+    found = product_sets.frequent_sets(spark.createDataFrame(rows, "InvoiceNo string, StockCode string"), 30, 1)
+    assert set(seen) == {"a", "b", "c"}
+    sets = {tuple(r["Products"]): r["Invoices"] for r in found.sets.collect()}
+    assert sets["a", "b", "c"] == 30 and sets["common0",] == 30 and len(sets) == 9
+
+
 def test_no_sets_without_baskets(spark):
     found = product_sets.frequent_sets(spark.createDataFrame([], "InvoiceNo string, StockCode string"))
     assert found.sets.collect() == [] and product_sets.product_rules(found).collect() == []
