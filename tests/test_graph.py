@@ -63,6 +63,22 @@ def test_spectrum(bridge):
     assert values == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize("share, directions", [(0.03, 60), (1.0, 400)], ids=["sparse", "complete"])
+def test_spectrum_matches_numpy(spark, monkeypatch, share, directions):
+    monkeypatch.setattr(graph, "MOST_DIRECTIONS", directions)
+    rng, n = np.random.default_rng(4), 200
+    weights = np.triu(rng.integers(100, 900, (n, n)) * (rng.random((n, n)) < share), 1)
+    weights[np.arange(n - 1), np.arange(1, n)] += 100  # in one piece
+    if share == 1:
+        weights = np.triu(np.ones((n, n)), 1)  # one eigenvalue n - 1 times
+    edges = [(f"p{a:03}", f"p{b:03}", int(weights[a, b])) for a, b in zip(*np.nonzero(weights))]
+    both = weights + weights.T
+    root = np.sqrt(both.sum(axis=1))
+    expected = np.linalg.eigvalsh(np.eye(n) - both / root / root[:, None])[:6]
+    found = graph.laplacian_spectrum(graph.normalized_laplacian(spark.createDataFrame(edges, "ProductA string, ProductB string, Weight long")), 6)
+    assert [r["Eigenvalue"] for r in found.orderBy("Position").collect()] == pytest.approx(expected, abs=1e-9)
+
+
 def test_components_with_a_separate_edge(spark):
     edges = spark.createDataFrame(TRIANGLES + [("x", "y", 5)], "ProductA string, ProductB string, Weight bigint")
     comp = {r["StockCode"]: (r["Component"], r["ComponentSize"], r["ComponentRank"]) for r in graph.component_table(edges).collect()}
