@@ -79,6 +79,18 @@ def test_spectrum_matches_numpy(spark, monkeypatch, share, directions):
     assert [r["Eigenvalue"] for r in found.orderBy("Position").collect()] == pytest.approx(expected, abs=1e-9)
 
 
+def test_dense_graphs_take_no_joins_of_neighbours(spark, monkeypatch):
+    rng, n = np.random.default_rng(8), 60
+    edges = [(f"p{a:02}", f"p{b:02}", 100) for a in range(n) for b in range(a + 1, n) if rng.random() < 0.4]
+    table = spark.createDataFrame(edges, "ProductA string, ProductB string, Weight long")
+    joined = sorted(map(tuple, graph.triangles_by_joins(table).collect()))
+    searched = dict(map(tuple, graph.betweenness_by_joins(table).collect()))
+    monkeypatch.setattr(graph, "_brandes", None)
+    monkeypatch.setattr(graph, "triangles_by_joins", None)
+    assert sorted(map(tuple, graph.triangles(table).collect())) == joined
+    assert dict(map(tuple, graph.betweenness(table).collect())) == pytest.approx(searched)
+
+
 def test_components_with_a_separate_edge(spark):
     edges = spark.createDataFrame(TRIANGLES + [("x", "y", 5)], "ProductA string, ProductB string, Weight bigint")
     comp = {r["StockCode"]: (r["Component"], r["ComponentSize"], r["ComponentRank"]) for r in graph.component_table(edges).collect()}
