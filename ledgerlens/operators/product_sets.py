@@ -2,13 +2,16 @@
 
 Single products and pairs are counted directly. Larger sets are found with Spark's
 FP-growth over what pairs leave of the baskets: every two products of a frequent set
-are a frequent pair, so a product needs two partners to be in a larger one.
+are a frequent pair, so a basket only needs the products that form such pairs with two
+others of it that are a frequent pair themselves.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +42,8 @@ def frequent_sets(baskets: DataFrame, least_invoices: int = 100, least_per_mille
     pairs = space.write("pairs", pair_counts(items, min_product_invoices=least).where(F.col("Weight") >= least))
     partners = both_orders(pairs).groupBy(F.col("ProductA").alias("StockCode")).count().where("count > 1").select("StockCode")
     held = items.join(partners, "StockCode", "left_semi").groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items"))
-    held = space.write("held", held.where(F.size("items") > 2))
+    tied = held.where(F.size("items") > 2).select("items").mapInPandas(_tied_products(pairs), "items array<string>")
+    held = space.write("held", tied)
     # Half an invoice less keeps the share from being rounded above the number that it stands for.
     growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, held.count())), minConfidence=1.0)
     larger = growth.fit(held).freqItemsets.where((F.col("freq") >= least) & (F.size("items") > 2))
@@ -51,6 +55,31 @@ def frequent_sets(baskets: DataFrame, least_invoices: int = 100, least_per_mille
     return ProductSets(cut_lineage(sets.select("Products", F.size("Products").alias("Size"), "Invoices")), number)
 
 
+def _tied_products(pairs: DataFrame):
+    """Leave each basket the products that can be in a larger frequent set with others of the basket.
+
+    Every task holds the frequent pairs. An invoice of usual size has few of them, and each
+    is on a fixed share of all invoices, so their number does not grow with the invoices.
+    """
+    partners = defaultdict(set)
+    for a, b in pairs.select("ProductA", "ProductB").toPandas().itertuples(index=False):
+        partners[a].add(b)
+        partners[b].add(a)
+
+    def keep(batches):
+        for batch in batches:
+            kept = []
+            for items in batch["items"]:
+                basket = partners.keys() & set(items)
+                near = {p: partners[p] & basket for p in basket}
+                tied = [p for p, others in near.items() if any(not others.isdisjoint(near[o]) for o in others)]
+                if tied:
+                    kept.append(tied)
+            yield pd.DataFrame({"items": pd.Series(kept, dtype=object)})
+
+    return keep
+
+
 def product_rules(found: ProductSets) -> DataFrame:
     """For each frequent set and each product in it, how often buyers of the others also take that product.
 

@@ -52,6 +52,23 @@ def test_sets_and_rules_match_counting_every_subset(spark):
     assert all(rules[k] == pytest.approx(expected[k]) for k in rules)
 
 
+def test_growth_sees_only_baskets_with_products_that_are_all_partners(spark, monkeypatch):
+    """Four products that pair in a ring have two partners each, but no three of them are a frequent set."""
+    seen = []
+
+    class Watched(product_sets.FPGrowth):
+        def fit(self, held):
+            seen.extend(held.collect())
+            return super().fit(held)
+
+    monkeypatch.setattr(product_sets, "FPGrowth", Watched)
+    rows = [(f"{a}{b}{i}", p) for a, b in ("ab", "bc", "cd", "ad") for i in range(30) for p in (a, b)]
+    rows += [("all", p) for p in "abcd"]
+    found = product_sets.frequent_sets(spark.createDataFrame(rows, "InvoiceNo string, StockCode string"), 30, 1)
+    assert seen == []
+    assert {tuple(r["Products"]): r["Invoices"] for r in found.sets.where("Size > 1").collect()} == {tuple(p): 31 for p in ("ab", "bc", "cd", "ad")}
+
+
 def test_growth_sees_only_products_with_two_frequent_partners(spark, monkeypatch):
     """Common products that rarely meet would make the search for sets large for nothing."""
     seen = []
