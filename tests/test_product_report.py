@@ -58,3 +58,10 @@ def test_graphs_too_large_to_share_are_refused(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "d", 1)], "ProductA string, ProductB string, Weight long")
     with pytest.raises(ValueError, match="betweenness_by_joins"):
         graph.betweenness(edges)
+
+
+def test_community_summary_reads_the_lines_once(spark, small_dir, monkeypatch):
+    reads, read = [], products.lines_with_copies
+    monkeypatch.setattr(products, "lines_with_copies", lambda *args: reads.append(args) or read(*args))
+    products.community_summary(spark, small_dir)
+    assert len(reads) == 1
