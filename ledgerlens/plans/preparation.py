@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import checks, cleaning
 from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, lines_with_copies, raw_lines
-from ledgerlens.session import Workspace, run_folder
+from ledgerlens.session import Workspace, bounded_tasks, run_folder
 from ledgerlens.sources import store
 
 
@@ -34,9 +34,10 @@ def check_clean_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_clean(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, str, int]:
     """Clean the lines, store them clustered in a folder of this run, return the reloaded table."""
-    clean = Workspace(spark, name).write("clean", clean_lines(spark, root))
     path = run_folder(spark, name)
-    store.write_clustered(clean, path)
+    with bounded_tasks(raw_lines(spark, root)):
+        clean = Workspace(spark, name).write("clean", clean_lines(spark, root))
+        store.write_clustered(clean, path)
     expected = clean.count()
     return store.read_table(spark, path), path, expected
 
@@ -51,20 +52,21 @@ def clean_store_lines(spark: SparkSession, root: str, output: str | None = None)
     trimming are reported by the duplicate check but do not fail the job.
     """
     raw = raw_lines(spark, root)
-    # Group identical raw rows once; the audit, the deduplication and the
-    # conservation check all read this table.
-    groups = Workspace(spark, "clean_store_lines").write("copies", cleaning.copies(raw))
-    audit = cleaning.audit_copies(groups).first()
-    expected = audit["RawRows"] - audit["ExactDuplicates"]
-    clean = cleaning.clean_distinct(groups)
-    validation = checks.check_clean(raw, clean, raw_distinct=expected)
-    failed = validation.where(~F.col("Passed") & (F.col("Check") != "no_duplicates")).collect()
-    if failed:
-        raise checks.ValidationError(f"clean table failed: {[r['Check'] for r in failed]}")
-    path = output or run_folder(spark, "clean_store_lines")
-    store.write_clustered(clean, path, replace=output is not None)
-    stored = store.read_table(spark, path)
-    checks.raise_on_failure(checks.check_stored(stored, expected))
+    with bounded_tasks(raw):
+        # Group identical raw rows once; the audit, the deduplication and the
+        # conservation check all read this table.
+        groups = Workspace(spark, "clean_store_lines").write("copies", cleaning.copies(raw))
+        audit = cleaning.audit_copies(groups).first()
+        expected = audit["RawRows"] - audit["ExactDuplicates"]
+        clean = cleaning.clean_distinct(groups)
+        validation = checks.check_clean(raw, clean, raw_distinct=expected)
+        failed = validation.where(~F.col("Passed") & (F.col("Check") != "no_duplicates")).collect()
+        if failed:
+            raise checks.ValidationError(f"clean table failed: {[r['Check'] for r in failed]}")
+        path = output or run_folder(spark, "clean_store_lines")
+        store.write_clustered(clean, path, replace=output is not None)
+        stored = store.read_table(spark, path)
+        checks.raise_on_failure(checks.check_stored(stored, expected))
     return stored
 
 
@@ -84,7 +86,8 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean table as CSV and read it back."""
     clean = clean_lines(spark, root)
     path = run_folder(spark, "csv_round_trip")
-    store.write_clean_csv(clean, path)
+    with bounded_tasks(raw_lines(spark, root)):
+        store.write_clean_csv(clean, path)
     return store.read_clean_csv(spark, path)
 
 
@@ -92,7 +95,8 @@ def clustered_table_write(spark: SparkSession, root: str) -> DataFrame:
     """Store the clean table clustered for lookups and read it back in full."""
     clean = clean_lines(spark, root)
     path = run_folder(spark, "clustered_table_write")
-    store.write_clustered(clean, path)
+    with bounded_tasks(raw_lines(spark, root)):
+        store.write_clustered(clean, path)
     return store.read_table(spark, path)
 
 
@@ -100,7 +104,8 @@ def typed_table_reload(spark: SparkSession, root: str) -> DataFrame:
     """Reload the stored clean table with its declared types, registered as ``clean_lines``."""
     clean = clean_lines(spark, root)
     path = run_folder(spark, "typed_table_reload")
-    store.write_table(clean, path)
+    with bounded_tasks(raw_lines(spark, root)):
+        store.write_table(clean, path)
     return store.read_table(spark, path, view="clean_lines")
 
 
