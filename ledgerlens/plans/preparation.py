@@ -29,7 +29,16 @@ def identified_sales(spark: SparkSession, root: str) -> DataFrame:
 def check_clean_lines(spark: SparkSession, root: str) -> DataFrame:
     """Validation of the clean table against the raw lines."""
     raw = raw_lines(spark, root)
-    return checks.check_clean(raw, cleaning.clean_transactions(raw))
+    with bounded_tasks(raw):
+        groups, expected = _grouped(raw, "check_clean_lines")
+        return checks.check_clean(raw, cleaning.clean_distinct(groups), raw_distinct=expected)
+
+
+def _grouped(raw: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Distinct raw rows with their copies, stored, and the number of raw rows less extra copies."""
+    groups = Workspace(raw.sparkSession, name).write("copies", cleaning.copies(raw))
+    extra = groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0]
+    return groups, raw.count() - extra
 
 
 def _stored_clean(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, str, int]:
