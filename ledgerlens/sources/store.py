@@ -43,8 +43,11 @@ def conform(df: DataFrame) -> DataFrame:
 
 
 def write_clean_csv(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write the clean table as CSV files with a header line."""
-    conform(df).write.mode(_mode(replace)).options(**CSV_OPTIONS).csv(path)
+    """Write the clean table as gzipped CSV files with a header line.
+
+    As plain text, a line takes many times the space that it has in the store.
+    """
+    conform(df).write.mode(_mode(replace)).options(**CSV_OPTIONS, compression="gzip").csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
