@@ -52,7 +52,8 @@ def write_clean_csv(df: DataFrame, path: str, replace: bool = False) -> None:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read clean CSV output with the explicit clean schema, failing on malformed records."""
-    options = dict(CSV_OPTIONS, mode="FAILFAST", emptyValue="")
+    # A missing value is read as this mark, and then as null; a quoted "" stays an empty text.
+    options = dict(CSV_OPTIONS, mode="FAILFAST", emptyValue="", nullValue="\x00missing\x00")
     return spark.read.schema(CLEAN_LINES).options(**options).csv(path)
 
 

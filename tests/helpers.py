@@ -80,3 +80,19 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel=1e-7, abs
 
 def assert_query_matches_sql(spark_df, sf_dir: str, sql: str, **tol):
     assert_same_rows(spark_rows(spark_df), duck(sf_dir, sql), **tol)
+
+
+def lines_folder(spark, path, number: int = 400) -> str:
+    """A data folder with invoice lines made up for the tests: padded, quoted and missing texts, all types, each line twice."""
+    lines = spark.range(number).selectExpr(
+        "if(id % 5 = 0, concat('C', 1000 + id), string(1000 + id)) InvoiceNo",
+        "concat('P', id % 7) StockCode",
+        """element_at(array(' padded ', 'two\\nlines', 'a "quoted", text', '', null), int(id % 5) + 1) Description""",
+        "if(id % 11 = 0, -1L, id % 4 + 1) Quantity",
+        "timestamp_ntz'2024-01-01 09:30:00' + make_interval(0, 0, 0, int(id % 40)) InvoiceDate",
+        "if(id % 13 = 0, 0.0D, id % 9 + 0.25D) UnitPrice",
+        "if(id % 3 = 0, null, id % 50) CustomerID",
+        "if(id % 2 = 0, 'France', 'Spain ') Country",
+    )
+    lines.unionAll(lines).write.parquet(f"{path}/invoice_lines.parquet")
+    return str(path)

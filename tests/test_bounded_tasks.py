@@ -2,6 +2,7 @@ from ledgerlens import session
 from ledgerlens.plans import preparation
 from ledgerlens.session import bounded_tasks
 from ledgerlens.sources import store
+from helpers import lines_folder
 
 
 def test_tasks_do_not_grow_with_the_table(spark, monkeypatch):
@@ -15,10 +16,10 @@ def test_tasks_do_not_grow_with_the_table(spark, monkeypatch):
         assert [spark.conf.get(n, None) for n in names] == before
 
 
-def test_storing_the_clean_table_bounds_its_tasks(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+def test_storing_the_clean_table_bounds_its_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
     seen = []
     write = store.write_clustered
     monkeypatch.setattr(store, "write_clustered", lambda *a, **k: (seen.append(int(spark.conf.get("spark.sql.shuffle.partitions"))), write(*a, **k)))
-    rows = preparation.clean_store_lines(spark, small_dir).count()
-    assert seen[0] * 100 >= rows
+    rows = preparation.clean_store_lines(spark, lines_folder(spark, tmp_path / "data")).count()
+    assert rows == 400 and seen[0] == 40

@@ -1,5 +1,6 @@
 from ledgerlens.operators import checks, cleaning
 from ledgerlens.plans import profiles
+from helpers import lines_folder
 
 
 def test_extra_copies_are_counted_in_full_rows(spark):
@@ -9,8 +10,8 @@ def test_extra_copies_are_counted_in_full_rows(spark):
     assert cleaning.extra_copies(table.limit(0)).first()["extra"] == 0
 
 
-def test_only_hashes_of_the_clean_table_are_shuffled_to_find_copies(spark, small_dir, capsys):
-    clean = profiles._stored_lines(spark, small_dir)
+def test_only_hashes_of_the_clean_table_are_shuffled_to_find_copies(spark, tmp_path, capsys):
+    clean = profiles._stored_lines(spark, lines_folder(spark, tmp_path / "data"))
     checks.check_clean(clean, clean, raw_distinct=clean.count()).explain()
     plan = capsys.readouterr().out
     assert "LeftSemi" in plan and "_hash" in plan
