@@ -10,10 +10,13 @@ number of groups.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import MONEY, exact_sum
+from ledgerlens.operators.cleaning import extra_copies
 from ledgerlens.schema import WEEKDAY_NAMES
 from ledgerlens.session import Workspace, cut_lineage
 
@@ -26,6 +29,11 @@ def _rank(order: list[Column]) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
+def _distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The number of distinct non-null values of a column, as one row (Field, Unique)."""
+    return df.select(column).distinct().agg(F.lit(column).alias("Field"), F.count(column).alias("Unique"))
+
+
 def field_profile(
     df: DataFrame, range_columns: list[str] = RANGE_COLUMNS, mean_columns: list[str] = MEAN_COLUMNS
 ) -> DataFrame:
@@ -55,23 +63,8 @@ def field_profile(
         ]
     )
     basic = stats.select("_rows", F.inline(per_field))
-    # Distinct values: unpivot to (Field, value), group by both, then count per field.
-    def as_text(c: str):
-        # Floating zeros compare equal whatever their sign; their text does not.
-        if df.schema[c].dataType.typeName() in ("double", "float"):
-            return F.when(F.col(c) == 0, F.lit("0.0")).otherwise(F.col(c).cast("string"))
-        return F.col(c).cast("string")
-
-    values = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("Field"), as_text(c).alias("v")) for c in columns])).alias("_p")
-    ).select("_p.Field", "_p.v")
-    unique = (
-        values.where(F.col("v").isNotNull())
-        .groupBy("Field", "v")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("Field")
-        .agg(F.count(F.lit(1)).alias("Unique"))
-    )
+    # Each column is grouped on its own, so a stored table is read column by column.
+    unique = reduce(DataFrame.unionByName, [_distinct_values(df, c) for c in columns])
     return basic.join(unique, "Field", "left").select(
         "Field",
         "Dtype",
@@ -317,7 +310,7 @@ def dataset_overview(clean: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias(name))
         )
 
-    dups = clean.groupBy(*clean.columns).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("Duplicates"))
+    dups = extra_copies(clean).withColumnRenamed("extra", "Duplicates")
     one = (
         base.crossJoin(distinct_count("InvoiceNo", "Invoices"))
         .crossJoin(distinct_count("StockCode", "Products"))

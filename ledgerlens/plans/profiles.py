@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import baskets, checks, profiling, segmentation
-from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, lines_with_copies, stored_report
+from ledgerlens.plans.common import ALL_CLEAN_COLUMNS, CLEAN_LINES_CTE, clean_lines, lines_with_copies, raw_lines, stored_report
 from ledgerlens.schema import CLEAN_LINES
-from ledgerlens.session import Workspace
+from ledgerlens.session import Workspace, bounded_tasks, cut_lineage
 from ledgerlens.sources import store
 
 
 def field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, missing values, distinct values, range and mean of every clean column."""
-    return profiling.field_profile(clean_lines(spark, root))
+    return profiling.field_profile(_stored_lines(spark, root))
 
 
 def type_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -58,13 +58,14 @@ def sales_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
     """The clean table, stored once for a report and reloaded with its types."""
-    return store.conform(Workspace(spark, "clean_lines").write("lines", clean_lines(spark, root)))
+    with bounded_tasks(raw_lines(spark, root)):
+        return store.conform(Workspace(spark, "clean_lines").write("lines", clean_lines(spark, root)))
 
 
 def eda_profile_report_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every table of the exploratory profile of the clean table."""
     clean = _stored_lines(spark, root)
-    countries = profiling.country_summary(clean)
+    countries = cut_lineage(profiling.country_summary(clean))
     return {
         "contract": checks.check_contract(clean, **checks.expected_sizes(lines_with_copies(spark, root))),
         "overview": profiling.dataset_overview(clean),
@@ -79,9 +80,10 @@ def eda_profile_report_tables(spark: SparkSession, root: str) -> dict[str, DataF
 
 def eda_profile_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The dataset overview, after the reloaded table passes its check; all tables of the profile are stored."""
-    tables = eda_profile_report_tables(spark, root)
-    checks.raise_on_failure(tables["contract"])
-    return stored_report(spark, "eda_profile", tables, "overview", output)
+    with bounded_tasks(raw_lines(spark, root)):
+        tables = eda_profile_report_tables(spark, root)
+        checks.raise_on_failure(tables["contract"])
+        return stored_report(spark, "eda_profile", tables, "overview", output)
 
 
 def sales_visual_data_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
